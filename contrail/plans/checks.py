@@ -231,3 +231,23 @@ def json_lines(fact: DataFrame) -> DataFrame:
 
 def data_rows_only(staged: DataFrame) -> DataFrame:
     return staged.where(F.expr(is_data_row_sql()))
+
+
+def json_export_job(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
+                    folder: str | None = None) -> DataFrame:
+    """Write fact rows as JSON lines (NULL fields left out) and read back what was written."""
+    from contrail.sources.tables import export_json, shared_scratch
+
+    out = folder or shared_scratch(spark, "json")
+    export_json(fact_build(spark, root, year, month), out)
+    text = spark.read.text(out)
+    return text.select(F.get_json_object("value", "$.FlightKey").cast("long").alias("FlightKey"), F.col("value").alias("Json"))
+
+
+def wheel_time_quarantine_job(spark: SparkSession, root: str, at: _dt.datetime = DEFAULT_AT,
+                              quarantine: str | None = None) -> DataFrame:
+    """Append unparseable wheel-time rows to a quarantine table (a fresh one by default)."""
+    from contrail.plans.migration import append_quarantine
+    from contrail.sources.tables import shared_scratch
+
+    return append_quarantine(spark, wheel_time_quarantine_report(spark, root, at), quarantine or shared_scratch(spark, "bad-rows"))

@@ -286,3 +286,14 @@ def airport_city_lookup_report(spark: SparkSession, root: str) -> DataFrame:
 def loaded_fact_report(spark: SparkSession, root: str) -> DataFrame:
     """The loaded fact rows themselves."""
     return loaded_fact_rows(with_file_month(staged_rows(spark, root)), month_outcomes(with_file_month(staged_rows(spark, root))))
+
+
+def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:
+    """The restatement stream folded to one current row per flight, in a fresh output folder."""
+    from contrail.sources.tables import shared_scratch
+    from contrail.streaming.revisions import run_latest_revisions
+
+    return run_latest_revisions(
+        spark, root, shared_scratch(spark, "revisions"), shared_scratch(spark, "revisions-ckpt"),
+        file_glob="ontime_revisions.parquet",
+    )
