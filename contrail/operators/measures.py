@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from contrail.schemas import CAUSES
 
-FLOWN = F.col("Cancelled") == F.lit(False)
+
+
+def flown() -> Column:
+    """A flown flight: ``Cancelled`` is false (NULL counts as not flown)."""
+    return F.col("Cancelled") == F.lit(False)
 
 
 def flight_star(
@@ -69,9 +73,9 @@ def ratio(num: Column, den: Column) -> Column:
 
 def on_time_columns(delay: str, tolerance: int = 10, prefix: str = "") -> list[Column]:
     """Flown and on-time counts: flown means ``Cancelled`` is false; the band is two-sided."""
-    on_time = FLOWN & (F.abs(F.col(delay)) <= tolerance)
+    on_time = flown() & (F.abs(F.col(delay)) <= tolerance)
     return [
-        F.count_if(FLOWN).alias(f"{prefix}FlownFlights"),
+        F.count_if(flown()).alias(f"{prefix}FlownFlights"),
         F.count_if(on_time).alias(f"{prefix}OnTimeFlights"),
     ]
 
@@ -151,9 +155,9 @@ def kpi_cards(star: DataFrame) -> DataFrame:
     keys = ["Yr", "Mnth"]
     agg = star.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("Flights"),
-        F.count_if(FLOWN).alias("_flown"),
-        F.count_if(FLOWN & (F.abs("DepDelay") <= 10)).alias("_dep_on"),
-        F.count_if(FLOWN & (F.abs("ArrDelay") <= 10)).alias("_arr_on"),
+        F.count_if(flown()).alias("_flown"),
+        F.count_if(flown() & (F.abs("DepDelay") <= 10)).alias("_dep_on"),
+        F.count_if(flown() & (F.abs("ArrDelay") <= 10)).alias("_arr_on"),
         F.count_if(F.col("Cancelled")).alias("_cancelled"),
         F.count_if(F.col("Diverted")).alias("_diverted"),
     )
@@ -203,12 +207,12 @@ def focus_vs_baseline(star: DataFrame, focus: int | None = None, by: list[str] |
     if focus is None:
         focus = busiest_carrier(star)
     is_focus = F.col("CarrierID") == F.lit(focus)
-    on = FLOWN & (F.abs("ArrDelay") <= 10)
+    on = flown() & (F.abs("ArrDelay") <= 10)
     agg = star.groupBy(*by).agg(
         F.count_if(is_focus).alias("_f_rows"),
-        F.count_if(is_focus & FLOWN).alias("_f_flown"),
+        F.count_if(is_focus & flown()).alias("_f_flown"),
         F.count_if(is_focus & on).alias("_f_on"),
-        F.count_if(FLOWN).alias("_flown"),
+        F.count_if(flown()).alias("_flown"),
         F.count_if(on).alias("_on"),
     )
     focus_share = F.when(F.col("_f_rows") > 0, ratio(F.col("_f_on"), F.col("_f_flown")))
@@ -235,7 +239,7 @@ def delay_distribution(star: DataFrame, by: list[str] | None = None, column: str
     """
     by = by or ["OriginAirportID"]
     v = F.col(column).cast("double")
-    rows = star.where(FLOWN & F.col(column).isNotNull())
+    rows = star.where(flown() & F.col(column).isNotNull())
     agg = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("Values"),
         F.min(v).alias("MinDelay"),
@@ -251,7 +255,7 @@ def approx_delay_quartiles(star: DataFrame, by: list[str] | None = None, column:
     """Quartiles from Spark's quantile sketch: rank error about ``1/accuracy`` of the group."""
     by = by or ["OriginAirportID"]
     v = F.col(column).cast("double")
-    rows = star.where(FLOWN & F.col(column).isNotNull())
+    rows = star.where(flown() & F.col(column).isNotNull())
     agg = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("Values"),
         F.min(v).alias("MinDelay"),
@@ -309,9 +313,9 @@ def monthly_operations_report(star: DataFrame) -> DataFrame:
     agg = star.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("Flights"),
         F.max("AirlineName").alias("AirlineName"),
-        F.count_if(FLOWN).alias("_flown"),
-        F.count_if(FLOWN & (F.abs("DepDelay") <= 10)).alias("_dep_on"),
-        F.count_if(FLOWN & (F.abs("ArrDelay") <= 10)).alias("_arr_on"),
+        F.count_if(flown()).alias("_flown"),
+        F.count_if(flown() & (F.abs("DepDelay") <= 10)).alias("_dep_on"),
+        F.count_if(flown() & (F.abs("ArrDelay") <= 10)).alias("_arr_on"),
         F.count_if(F.col("Cancelled")).alias("_cancelled"),
         F.count_if(F.col("Diverted")).alias("_diverted"),
         *causes,
@@ -332,13 +336,13 @@ def monthly_operations_report(star: DataFrame) -> DataFrame:
 def airport_scorecard(star: DataFrame) -> DataFrame:
     """Per origin airport: volume, punctuality both ways, disruption rates, median delay, rank."""
     key = "OriginAirportID"
-    flown_delay = F.when(FLOWN, F.col("ArrDelay").cast("double"))
+    flown_delay = F.when(flown(), F.col("ArrDelay").cast("double"))
     agg = star.groupBy(key).agg(
         F.max("OriginIATA").alias("IATA"),
         F.count(F.lit(1)).alias("Flights"),
-        F.count_if(FLOWN).alias("_flown"),
-        F.count_if(FLOWN & (F.abs("DepDelay") <= 10)).alias("_dep_on"),
-        F.count_if(FLOWN & (F.abs("ArrDelay") <= 10)).alias("_arr_on"),
+        F.count_if(flown()).alias("_flown"),
+        F.count_if(flown() & (F.abs("DepDelay") <= 10)).alias("_dep_on"),
+        F.count_if(flown() & (F.abs("ArrDelay") <= 10)).alias("_arr_on"),
         F.count_if(F.col("Cancelled")).alias("_cancelled"),
         F.count_if(F.col("Diverted")).alias("_diverted"),
         F.percentile(flown_delay, 0.5).alias("MedianArrDelay"),
@@ -385,7 +389,7 @@ def shock_timeline(fact: DataFrame, threshold: float = 0.85) -> DataFrame:
         F.year("FlightDate").cast("smallint").alias("Yr"), F.month("FlightDate").cast("smallint").alias("Mnth")
     ).agg(
         F.count(F.lit(1)).alias("Flights"),
-        F.count_if(FLOWN).alias("Flown"),
+        F.count_if(flown()).alias("Flown"),
         F.count_if(F.col("Cancelled")).alias("_cancelled"),
     )
     j = prior_year(m, ["Yr", "Mnth"], {"Flights": "FlightsPY"})
@@ -422,7 +426,7 @@ def delay_concentration(fact: DataFrame) -> DataFrame:
 
 def cause_coverage(fact: DataFrame) -> DataFrame:
     """Per month, late arrivals with a usable, zero-filled or missing cause breakdown."""
-    late = fact.where(FLOWN & (F.col("ArrDelay") >= 15))
+    late = fact.where(flown() & (F.col("ArrDelay") >= 15))
     cols = [F.col(c) for c in CAUSES.values()]
     any_pos = F.greatest(*[F.coalesce(c, F.lit(0)) for c in cols]) > 0
     all_zero = F.lit(True)
@@ -443,7 +447,7 @@ def cause_coverage(fact: DataFrame) -> DataFrame:
 
 def top_delayed_routes(fact: DataFrame, k: int = 20, min_flights: int = 30) -> DataFrame:
     """The ``k`` routes with the greatest mean arrival delay among well-flown routes."""
-    rows = fact.where(FLOWN & F.col("ArrDelay").isNotNull())
+    rows = fact.where(flown() & F.col("ArrDelay").isNotNull())
     agg = rows.groupBy("OriginAirportID", "DestAirportID").agg(
         F.count(F.lit(1)).alias("Flights"), F.avg(F.col("ArrDelay").cast("double")).alias("MeanArrDelay")
     ).where(F.col("Flights") >= min_flights)
