@@ -425,7 +425,11 @@ def delay_concentration(fact: DataFrame) -> DataFrame:
 
 
 def cause_coverage(fact: DataFrame) -> DataFrame:
-    """Per month, late arrivals with a usable, zero-filled or missing cause breakdown."""
+    """Per month, late arrivals with a usable, zero-filled or missing cause breakdown.
+
+    ``Mismatched`` counts rows with any cause recorded (not all NULL) whose
+    causes, NULL as 0, do not add up to the arrival delay.
+    """
     late = fact.where(flown() & (F.col("ArrDelay") >= 15))
     cols = [F.col(c) for c in CAUSES.values()]
     any_pos = F.greatest(*[F.coalesce(c, F.lit(0)) for c in cols]) > 0
@@ -441,7 +445,7 @@ def cause_coverage(fact: DataFrame) -> DataFrame:
         F.count_if(all_zero).alias("ZeroFilled"),
         F.count_if(all_null).alias("Missing"),
         F.count_if(~any_pos & ~all_zero & ~all_null).alias("Other"),
-        F.count_if(any_pos & (total != F.col("ArrDelay"))).alias("Mismatched"),
+        F.count_if(~all_null & (total != F.col("ArrDelay"))).alias("Mismatched"),
     )
 
 
