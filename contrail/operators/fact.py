@@ -143,3 +143,9 @@ def tail_sentinels(staged: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """``UNION ALL`` by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def filter_period(df: DataFrame, date_col: str, year: int, month: int) -> DataFrame:
+    """Rows whose date lies in ``[first of month, first of next month)``; NULL dates fall out."""
+    start, end = month_bounds(year, month)
+    return df.where((F.col(date_col) >= start) & (F.col(date_col) < end))

@@ -23,7 +23,7 @@ def flight_star(
     fact: DataFrame,
     dim_date: DataFrame,
     dim_carrier: DataFrame,
-    dim_airport: DataFrame,
+    dim_airport: DataFrame | None,
     dim_airframe: DataFrame | None = None,
     fact_columns: list[str] | None = None,
 ) -> DataFrame:
@@ -40,25 +40,22 @@ def flight_star(
     ]
     d = dim_date.select("FlightDate", "Yr", "Mnth", "DayName", "IsWeekend")
     c = dim_carrier.select("CarrierID", F.col("IATA").alias("CarrierIATA"), "AirlineName")
-    o = dim_airport.select(
-        F.col("AirportID").alias("OriginAirportID"),
-        F.col("IATA").alias("OriginIATA"),
-        F.col("CityName").alias("OriginCityName"),
-    )
-    de = dim_airport.select(
-        F.col("AirportID").alias("DestAirportID"),
-        F.col("IATA").alias("DestIATA"),
-        F.col("CityName").alias("DestCityName"),
-    )
-    star = (
-        fact.select(*fact_columns)
-        .join(F.broadcast(d), "FlightDate", "left")
-        .join(F.broadcast(c), "CarrierID", "left")
-        .join(F.broadcast(o), "OriginAirportID", "left")
-        .join(F.broadcast(de), "DestAirportID", "left")
-    )
-    extra = ["Yr", "Mnth", "DayName", "IsWeekend", "CarrierIATA", "AirlineName",
-             "OriginIATA", "OriginCityName", "DestIATA", "DestCityName"]
+    if dim_airport is not None:
+        o = dim_airport.select(
+            F.col("AirportID").alias("OriginAirportID"),
+            F.col("IATA").alias("OriginIATA"),
+            F.col("CityName").alias("OriginCityName"),
+        )
+        de = dim_airport.select(
+            F.col("AirportID").alias("DestAirportID"),
+            F.col("IATA").alias("DestIATA"),
+            F.col("CityName").alias("DestCityName"),
+        )
+    star = fact.select(*fact_columns).join(F.broadcast(d), "FlightDate", "left").join(F.broadcast(c), "CarrierID", "left")
+    extra = ["Yr", "Mnth", "DayName", "IsWeekend", "CarrierIATA", "AirlineName"]
+    if dim_airport is not None:
+        star = star.join(F.broadcast(o), "OriginAirportID", "left").join(F.broadcast(de), "DestAirportID", "left")
+        extra += ["OriginIATA", "OriginCityName", "DestIATA", "DestCityName"]
     if dim_airframe is not None:
         a = dim_airframe.select("TailNumber", F.col("TotalFlights").alias("AirframeFlights"))
         star = star.join(a, "TailNumber", "left")

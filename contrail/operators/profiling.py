@@ -127,3 +127,24 @@ def carrier_code_reuse(staged: DataFrame, registry: DataFrame) -> DataFrame:
 
 def data_only(staged: DataFrame) -> DataFrame:
     return staged.where(is_data_row())
+
+
+def sort_rows(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows ordered on one or more keys (a global range-partitioned sort)."""
+    return df.orderBy(*by)
+
+
+def top_k(df: DataFrame, k: int, by: list, tie_breakers: list[str]) -> DataFrame:
+    """``TOP k ... ORDER BY``: Spark keeps ``k`` rows per task, never sorting everything."""
+    return df.orderBy(*by, *tie_breakers).limit(k)
+
+
+def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``SELECT DISTINCT`` over the columns."""
+    return df.select(*cols).distinct()
+
+
+def find_rows(df: DataFrame, predicate, cols: list[str] | None = None) -> DataFrame:
+    """Analyst lookup: rows matching a predicate (``LIKE``, equality, ``OR``, ``IS NOT NULL``)."""
+    out = df.where(predicate)
+    return out.select(*cols) if cols else out

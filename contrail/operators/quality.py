@@ -243,3 +243,23 @@ def check_file_shape(lines: DataFrame) -> DataFrame:
     return shaped.groupBy("file_name", "FieldCount", "EndsWithCR", "IsHeader").agg(
         F.count(F.lit(1)).alias("Lines"), F.min("line_no").alias("FirstLineNo")
     )
+
+
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys occurring more than once (``GROUP BY ... HAVING count(*) > 1``)."""
+    return df.groupBy(*keys).count().where(F.col("count") > 1)
+
+
+def cast_strict(rows: DataFrame) -> DataFrame:
+    """The typed projection that fails on a bad value, as a strict load would.
+
+    Raises ``ValueError`` listing the failing values when
+    :func:`strict_cast_failures` finds any; otherwise returns the typed fact.
+    """
+    from contrail.operators.fact import fact_flight_build
+
+    failures = strict_cast_failures(rows)
+    sample = failures.limit(20).collect()
+    if sample:
+        raise ValueError(f"strict typed load fails on {len(sample)}+ values, e.g. {[tuple(r) for r in sample[:5]]}")
+    return fact_flight_build(rows)

@@ -263,3 +263,19 @@ def backfill_job(spark: SparkSession, root: str, warehouse: str | None = None) -
     """Backfill every month of the folder's staged rows into a warehouse (fresh by default)."""
     staged, registry = _inputs(spark, root)
     return backfill_months(spark, staged, registry, _warehouse_folder(spark, warehouse))
+
+
+def period_exists(spark: SparkSession, warehouse: str, year: int, month: int) -> bool:
+    """Whether the stored fact holds any row of the month (its partition folder is non-empty)."""
+    return (year * 100 + month) in stored_months(spark, warehouse)
+
+
+def refresh_hops(spark: SparkSession, warehouse: str) -> None:
+    """Store each airframe's longest and average chain of connected legs in ``dim_airframe``."""
+    from contrail.operators.rotations import continuous_hops
+
+    fact = read_warehouse_table(spark, warehouse, "fact_flight")
+    hops = continuous_hops(fact).select("TailNumber", "MaxContinuousHops", "AvgContinuousHops")
+    path = table_path(warehouse, "dim_airframe")
+    current = read_warehouse_table(spark, warehouse, "dim_airframe")
+    replace_table(materialize(update_from(current, hops, ["TailNumber"])), path)

@@ -54,13 +54,19 @@ def loaded_fact(spark: SparkSession, root: str, keep: list[str] | None = None) -
     return fact.drop("FileMonth")
 
 
-def star(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows with their date, carrier, airport and airframe attributes."""
+def star(spark: SparkSession, root: str, airports: bool = False) -> DataFrame:
+    """Fact rows with their date and carrier attributes, and airport codes when asked.
+
+    Measures use only the carrier's code and name, which the fleet refresh never
+    changes, so the carriers before the refresh serve.  The airport dimension is
+    joined only for jobs that show airport codes.
+    """
     wh = loaded_warehouse(spark, root)
     cols = ["FlightKey", "FlightDate", "CarrierID", "OriginAirportID", "DestAirportID", "TailNumber",
             "DepDelay", "ArrDelay", "Cancelled", "Diverted", *R.CAUSES.values()]
-    # Measures use only the carrier's code and name, which the fleet refresh never changes.
-    return M.flight_star(wh.fact, wh.dim_date, wh.carrier_members, wh.dim_airport, None, cols)
+    if airports:
+        return M.flight_star(wh.fact, wh.dim_date, wh.carrier_members, wh.dim_airport, None, cols)
+    return M.flight_star(wh.fact, wh.dim_date, wh.carrier_members, None, None, cols)
 
 
 # ---------------------------------------------------------------- star and measures
@@ -105,7 +111,7 @@ def kpi_cards_report(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_performers_report(spark: SparkSession, root: str) -> DataFrame:
     """The headline ranking: the ten origin airports with the worst on-time arrival share."""
-    return M.worst_performers(star(spark, root))
+    return M.worst_performers(star(spark, root, airports=True))
 
 
 def focus_vs_baseline_report(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +135,7 @@ def monthly_operations_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_scorecard_report(spark: SparkSession, root: str) -> DataFrame:
-    return M.airport_scorecard(star(spark, root))
+    return M.airport_scorecard(star(spark, root, airports=True))
 
 
 def holiday_calendar_report(spark: SparkSession, root: str) -> DataFrame:
