@@ -49,10 +49,20 @@ def running_total(df: DataFrame, value: Column, name: str, how: str = "sum") ->
     return df.withColumn(name, total).drop("_v", "_inner", "_offset")
 
 
-def sequence_legs(legs: DataFrame) -> DataFrame:
-    """Adds ``LegSeq``: the leg's 1-based position in its tail's rotation."""
+def sequence_legs(legs: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Adds ``LegSeq``: the leg's 1-based position in its tail's rotation.
+
+    The sequenced legs feed self-joins on both sides, so by default they are
+    written once to the shared checkpoint folder: neither side recomputes the
+    windows, and a lost executor does not send the job back to the raw rows.
+    """
     out = running_total(legs, F.lit(1), "LegSeq", "sum")
-    return out.withColumn("LegSeq", F.col("LegSeq").cast("long"))
+    out = out.withColumn("LegSeq", F.col("LegSeq").cast("long"))
+    if checkpoint:
+        from contrail.sources.tables import materialize
+
+        out = materialize(out)
+    return out
 
 
 def neighbour(seq_legs: DataFrame, columns: list[str], step: int, prefix: str) -> DataFrame:

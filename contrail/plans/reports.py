@@ -35,23 +35,38 @@ def carrier_registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "carrier_registry")
 
 
+# Raw columns some reports need beside the typed fact.
+RAW_EXTRAS = ["CancellationCode", "CRSDepTime"]
+
+
+@lru_cache(maxsize=8)
 def loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse after loading every month of the folder's staged rows."""
-    return backfilled_warehouse(staged_rows(spark, root), carrier_registry(spark, root))
+    """The warehouse after loading every month of the folder's staged rows.
+
+    Derived once per session and folder: each table is written to the shared
+    checkpoint folder when first used and read back, so the reports of a
+    session scan compact typed Parquet instead of re-deriving it from raw text,
+    as they would read the stored warehouse in production.
+    """
+    from contrail.sources.tables import materialize
+
+    return backfilled_warehouse(
+        staged_rows(spark, root), carrier_registry(spark, root), keep=RAW_EXTRAS,
+        store=lambda df, name: materialize(df, f"warehouse-{name}"),
+    )
 
 
 def loaded_fact(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    """The loaded fact; ``keep`` carries raw columns of each row's source record."""
-    if not keep:
-        return loaded_warehouse(spark, root).fact
-    batches = with_file_month(staged_rows(spark, root))
-    outcomes = month_outcomes(batches)
-    from contrail.operators.fact import fact_flight_build
+    """The loaded fact; ``keep`` adds raw columns of each row's source record."""
+    from contrail.schemas import FACT_COLUMNS
 
-    months = F.broadcast(outcomes.where(F.col("Outcome") == "loaded").select("FileMonth"))
-    fact = fact_flight_build(batches, keep=["FileMonth", *keep])
-    fact = fact.where(F.col("FlightMonth") == F.col("FileMonth")).join(months, "FileMonth", "left_semi")
-    return fact.drop("FileMonth")
+    wh = loaded_warehouse(spark, root)
+    if not keep:
+        return wh.fact
+    missing = [k for k in keep if k not in RAW_EXTRAS]
+    if missing:
+        raise ValueError(f"raw columns not kept beside the fact: {missing}")
+    return wh.fact_rows.select(*FACT_COLUMNS, *keep)
 
 
 def star(spark: SparkSession, root: str, airports: bool = False) -> DataFrame:
@@ -291,7 +306,7 @@ def airport_city_lookup_report(spark: SparkSession, root: str) -> DataFrame:
 
 def loaded_fact_report(spark: SparkSession, root: str) -> DataFrame:
     """The loaded fact rows themselves."""
-    return loaded_fact_rows(with_file_month(staged_rows(spark, root)), month_outcomes(with_file_month(staged_rows(spark, root))))
+    return loaded_fact(spark, root)
 
 
 def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:

@@ -179,10 +179,11 @@ def new_airframes(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
     return empty_airframe_stats(tails)
 
 
-def loaded_fact_rows(batches: DataFrame, outcomes: DataFrame, outcome: str = "loaded") -> DataFrame:
-    """Fact rows of the months whose outcome is ``outcome``."""
+def loaded_fact_rows(batches: DataFrame, outcomes: DataFrame, outcome: str = "loaded", keep: list[str] | None = None) -> DataFrame:
+    """Fact rows of the months whose outcome is ``outcome``; ``keep`` carries raw columns along."""
     months = months_where(outcomes, F.col("Outcome") == outcome)
-    fact = month_fact_rows(batches).join(months, "FileMonth", "left_semi")
+    fact = fact_flight_build(batches, keep=["FileMonth", *(keep or [])])
+    fact = fact.where(F.col("FlightMonth") == F.col("FileMonth")).join(months, "FileMonth", "left_semi")
     return fact.drop("FileMonth")
 
 
@@ -204,38 +205,40 @@ class Warehouse:
         return self._built[name]
 
 
-def backfilled_warehouse(staged: DataFrame, registry: DataFrame) -> Warehouse:
+def backfilled_warehouse(
+    staged: DataFrame,
+    registry: DataFrame,
+    keep: list[str] | None = None,
+    store=None,
+) -> Warehouse:
     """The warehouse that loading every month in calendar order leaves behind.
 
-    Computed lazily from the staged rows and the carrier registry, without writing;
+    Computed lazily from the staged rows and the carrier registry;
     :func:`contrail.plans.load.backfill_months` writes the same tables.
+    ``keep`` lists raw columns carried beside the fact (in ``fact_rows``).
+    ``store(df, name)``, if given, is applied to each table when first built
+    (for example to write it once and read it back); later tables are then
+    built from the stored ones.
     """
+    from contrail.schemas import FACT_COLUMNS
+
     batches = with_file_month(staged)
+    store = store or (lambda df, name: df)
     wh: Warehouse
 
-    def outcomes() -> DataFrame:
-        return month_outcomes(batches)
-
-    def fact() -> DataFrame:
-        return loaded_fact_rows(batches, wh.outcomes)
-
     def carrier_members() -> DataFrame:
         seed = dim_carrier_seed(registry)
-        return seed.unionByName(new_carriers(batches, wh.outcomes, seed))
-
-    def carriers() -> DataFrame:
-        return update_from(wh.carrier_members, carrier_fleet(wh.fact), ["CarrierID"])
-
-    def airframes() -> DataFrame:
-        return update_from(new_airframes(batches, wh.outcomes), airframe_stats(wh.fact), ["TailNumber"])
+        return store(seed.unionByName(new_carriers(batches, wh.outcomes, seed)), "carrier_members")
 
     wh = Warehouse(
-        outcomes=outcomes,
-        fact=fact,
-        dim_date=lambda: new_dates(batches, wh.outcomes),
-        dim_airport=lambda: new_airports(batches, wh.outcomes),
+        outcomes=lambda: store(month_outcomes(batches), "outcomes"),
+        fact_rows=lambda: store(loaded_fact_rows(batches, wh.outcomes, keep=keep), "fact"),
+        fact=lambda: wh.fact_rows.select(*FACT_COLUMNS),
+        dim_date=lambda: store(new_dates(batches, wh.outcomes), "dim_date"),
+        dim_airport=lambda: store(new_airports(batches, wh.outcomes), "dim_airport"),
         carrier_members=carrier_members,
-        dim_carrier=carriers,
-        dim_airframe=airframes,
+        dim_carrier=lambda: update_from(wh.carrier_members, carrier_fleet(wh.fact), ["CarrierID"]),
+        dim_airframe=lambda: update_from(store(new_airframes(batches, wh.outcomes), "airframe_keys"),
+                                         airframe_stats(wh.fact), ["TailNumber"]),
     )
     return wh

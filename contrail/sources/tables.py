@@ -57,14 +57,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut lineage: write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
-    Used before a table is rewritten from data that was read from it, and where
-    a later step must not recompute an earlier one after an executor is lost.
+    Used before a table is rewritten from data that was read from it, where a
+    result feeds several later steps, and where a later step must not recompute
+    an earlier one after an executor is lost.  Unlike ``DataFrame.checkpoint``
+    the plan runs once, and later reads are columnar and pruned.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_scratch(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
