@@ -113,7 +113,7 @@ def load_months(
     carrier_path = table_path(warehouse, "dim_carrier")
     append_missing(spark, dim_carrier_seed(registry), carrier_path, ["CarrierID"], DIM_CARRIER_SCHEMA)
     carriers = read_or_empty(spark, carrier_path, DIM_CARRIER_SCHEMA)
-    append_rows(materialize(new_carriers(batches, outcomes, carriers)), carrier_path)
+    append_rows(new_carriers(batches, outcomes, carriers), carrier_path)
     append_missing(spark, new_airframes(batches, outcomes), table_path(warehouse, "dim_airframe"), ["TailNumber"], DIM_AIRFRAME_SCHEMA)
 
     fact_path = table_path(warehouse, "fact_flight")
@@ -123,6 +123,8 @@ def load_months(
 
     refresh_statistics(spark, warehouse)
     fact = read_warehouse_table(spark, warehouse, "fact_flight")
+    if months is not None:
+        fact = fact.where(F.col("FlightMonth").isin([int(m) for m in months]))  # prunes to the loaded partitions
     counts = fact.groupBy(F.col("FlightMonth").alias("FileMonth")).agg(F.count(F.lit(1)).alias("FactRows"))
     out = outcomes.join(F.broadcast(counts), "FileMonth", "left")
     return out.select(

@@ -90,11 +90,12 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def append_missing(spark: SparkSession, df: DataFrame, path: str, keys: list[str], schema) -> DataFrame:
     """Insert only rows whose key is absent from the stored table; stored rows never change.
 
-    The new rows are checkpointed before the append so the write does not read
-    the folder it writes to.  Returns the rows added.
+    The stored files are listed when the job is planned, and appended files
+    appear only when the job commits, so the anti join never sees its own
+    output; a retried task reads the same listing.
     """
     existing = read_or_empty(spark, path, schema)
-    new_rows = materialize(df.join(existing.select(*keys), keys, "left_anti"))
+    new_rows = df.join(existing.select(*keys), keys, "left_anti")
     append_rows(new_rows, path)
     return new_rows
 
