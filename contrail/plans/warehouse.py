@@ -11,7 +11,7 @@ Loading months one at a time in calendar order has a simple outcome per month:
 * ``loaded`` otherwise.
 
 Because a month's fact rows only ever come from that month's own files, these
-outcomes do not depend on each other, so every month is judged at once with
+outcomes do not depend on each other, so every month is decided at once with
 one aggregation over the staged rows.  Dimensions keep first-seen attributes,
 which is a ``min`` over ``(month, attributes)`` per key.  The same functions
 back the physical loader in :mod:`contrail.plans.load`.
