@@ -16,6 +16,7 @@ from contrail.operators import quality as qa
 from contrail.plans.reports import carrier_registry, loaded_fact, staged_rows
 from contrail.schemas import COUNT_COLUMNS, FACT_COLUMNS, FLAG_COLUMNS, MINUTE_COLUMNS, STAGED_COLUMNS
 from contrail.sources.staged import month_batch, with_file_month
+from contrail.sources.tables import materialize
 
 # Default quarantine time of the checks that stamp rows, so reruns compare equal.
 DEFAULT_AT = _dt.datetime(2007, 4, 1, 0, 0, 0)
@@ -161,9 +162,12 @@ def quarantine_routing(staged: DataFrame) -> DataFrame:
     rows = with_file_month(staged).withColumn("_date", real_date("FlightDate"))
     rows = rows.withColumn("_key", F.when(F.col("_date").isNotNull(), flight_key("_date")))
     late = F.col("FileMonth").isNull() | (yyyymm("_date") != F.col("FileMonth"))
-    passing = rows.where(year_ok & F.col("_date").isNotNull() & ~late)
+    passing = rows.where(year_ok & F.col("_date").isNotNull() & ~late).select("FileMonth", "_key")
     dups = passing.groupBy("FileMonth", "_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    rows = rows.join(dups.select("FileMonth", "_key", F.lit(True).alias("_dup")), ["FileMonth", "_key"], "left")
+    # Written first, so the join sees the real size of the repeated keys: broadcast when
+    # small, a sort-merge join otherwise; the wide raw rows are not shuffled for a few keys.
+    dups = materialize(dups.select("FileMonth", "_key", F.lit(True).alias("_dup")), "repeated-keys")
+    rows = rows.join(dups, ["FileMonth", "_key"], "left")
     unknown = F.upper(F.rtrim("Tail_Number")) == "UNKNOW"
     bad_measure = F.lit(False)
     for c in MINUTE_COLUMNS:
