@@ -1,12 +1,15 @@
 """The latest restatement of each flight, from a stream of late, out-of-order records.
 
-State is kept per flight key with ``applyInPandasWithState``: the greatest
-(ReleasedAt, SourceFile) seen, the winning values, whether a different record
-ties with it, and the digests of the distinct records seen.  No watermark is
-used, so no revision is ever dropped however late it arrives; the result
-does not depend on arrival order or batch boundaries.  Each micro-batch's
-updated keys are written to their own batch folder (rewritten if the batch
-is replayed), and the final table takes each key's row from its latest batch.
+Exact repeated records are removed first with a streaming ``dropDuplicates``
+on (flight key, record digest); its state is spread over tasks by that pair.
+The remaining records are folded per flight key with
+``applyInPandasWithState`` into a state of constant size: the greatest
+(ReleasedAt, SourceFile), the winning values, whether a different record
+ties with it, and how many distinct records were seen.  No watermark is used,
+so no revision is ever dropped however late it arrives; the result does not
+depend on arrival order or batch boundaries.  Each micro-batch's updated keys
+are written to their own batch folder (rewritten if the batch is replayed),
+and the current table takes each key's row from its latest batch.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ OUTPUT_SCHEMA = (
 )
 STATE_SCHEMA = (
     "released timestamp, source string, digest string, ArrDelay string, Cancelled string, "
-    "Tail_Number string, conflict boolean, seen string"
+    "Tail_Number string, conflict boolean, seen bigint"
 )
 
 
@@ -52,16 +55,12 @@ def revision_records(revisions: DataFrame) -> DataFrame:
 def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         released, source, digest, arr, canc, tail, conflict, seen = state.get
-        seen_set = set(seen.split(",")) if seen else set()
     else:
         released = source = digest = arr = canc = tail = None
-        conflict = False
-        seen_set = set()
+        conflict, seen = False, 0
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            if row.RecordDigest in seen_set:
-                continue
-            seen_set.add(row.RecordDigest)
+            seen += 1
             rank = (row.ReleasedAt, row.SourceFile)
             if released is None or rank > (released, source):
                 released, source, digest = row.ReleasedAt, row.SourceFile, row.RecordDigest
@@ -69,7 +68,7 @@ def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
                 conflict = False
             elif rank == (released, source) and row.RecordDigest != digest:
                 conflict = True
-    state.update((released, source, digest, arr, canc, tail, conflict, ",".join(sorted(seen_set))))
+    state.update((released, source, digest, arr, canc, tail, conflict, seen))
     values = (None, None, None) if conflict else (arr, canc, tail)
     yield pd.DataFrame(
         {
@@ -80,14 +79,19 @@ def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
             "ArrDelay": [values[0]],
             "Cancelled": [values[1]],
             "Tail_Number": [values[2]],
-            "Revisions": [len(seen_set)],
+            "Revisions": [seen],
         }
     )
 
 
 def latest_revisions(records: DataFrame) -> DataFrame:
-    """Stateful fold of a stream of revision records into one current row per flight."""
-    return records.groupBy("FlightKey").applyInPandasWithState(
+    """Stateful fold of a stream of revision records into one current row per flight.
+
+    Each distinct record reaches the fold once: repeats are dropped on
+    (flight key, digest) before it.
+    """
+    distinct = records.dropDuplicates(["FlightKey", "RecordDigest"])
+    return distinct.groupBy("FlightKey").applyInPandasWithState(
         _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 

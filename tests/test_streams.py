@@ -44,3 +44,27 @@ def test_daily_counts_survive_a_restart(spark, tmp_path):
     result = run_daily_counts(spark, str(watched), out, ckpt)
     got = {(str(r["FlightDate"]), r["CarrierID"]): (r["Flights"], r["CancelledFlights"]) for r in result.collect()}
     assert got == {("2007-01-05", 20186): (3, 1), ("2001-01-01", 20186): (1, 0)}
+
+
+def test_latest_revisions_match_brute_force(spark, sf001, tmp_path):
+    from contrail.streaming.revisions import revision_records
+
+    source = read_table(spark, sf001, "ontime_revisions")
+    folder = str(tmp_path / "in")
+    source.repartition(3).write.parquet(folder)
+    got = {r["FlightKey"]: r for r in run_latest_revisions(spark, folder, str(tmp_path / "out"), str(tmp_path / "ckpt")).collect()}
+    records = [r.asDict() for r in revision_records(source).collect()]
+    by_key = {}
+    for r in records:
+        by_key.setdefault(r["FlightKey"], {})[r["RecordDigest"]] = r
+    assert set(got) == set(by_key)
+    for key, distinct in by_key.items():
+        top = max((r["ReleasedAt"], r["SourceFile"]) for r in distinct.values())
+        winners = [r for r in distinct.values() if (r["ReleasedAt"], r["SourceFile"]) == top]
+        g = got[key]
+        assert g["Revisions"] == len(distinct)
+        assert (g["ReleasedAt"], g["SourceFile"]) == top
+        if len(winners) > 1:
+            assert g["State"] == "conflict" and g["ArrDelay"] is None
+        else:
+            assert g["State"] == "latest" and g["ArrDelay"] == winners[0]["ArrDelay"] and g["Tail_Number"] == winners[0]["Tail_Number"]
