@@ -43,7 +43,8 @@ WITH staged AS (
     (TRY_CAST(trim(Cancelled) AS DECIMAL(3,2)) <> 0) AS Cancelled,
     (TRY_CAST(trim(Diverted) AS DECIMAL(3,2)) <> 0) AS Diverted,
     CAST(year(_date) * 100 + month(_date) AS INTEGER) AS FlightMonth,
-    CancellationCode AS RawCancellationCode
+    CancellationCode AS RawCancellationCode,
+    CRSDepTime AS RawCRSDepTime
   FROM keyed
 ), month_stats AS (
   SELECT FileMonth, count(_date) AS dated, count(*) FILTER (WHERE length(_tail) > 10) AS overlong
