@@ -252,3 +252,33 @@ def network_delay_spread(fact: DataFrame, hops: int = 3, congested_minutes: floa
     )
     return agg.select(F.col("Hop").cast("int"), F.when(F.col("Congested"), "congested").otherwise("normal").alias("OriginDay"),
                       "Legs", "MeanDepDelay", "MeanArrDelay", "LateArrivalShare")
+
+
+def fleet_utilisation(fact: DataFrame) -> DataFrame:
+    """Per carrier and month: active tails, legs per tail-day and mean same-day ground time.
+
+    Legs are flown flights with a known tail.  A same-day turn is a leg whose
+    tail next departs from the arrival airport on the same date; its ground
+    time is the scheduled departure minus the scheduled arrival.  Utilisation
+    rises with legs per tail-day and falls with longer turns, for example
+    around a merger when aircraft change hands.
+    """
+    legs = flown_legs(fact)
+    base = legs.groupBy("CarrierID", "FlightMonth").agg(
+        F.count_distinct(TAIL).alias("ActiveTails"),
+        F.count(F.lit(1)).alias("Legs"),
+        F.count_distinct(TAIL, DAY).alias("TailDays"),
+    )
+    pairs = next_leg(fact, carry=["CarrierID", "FlightMonth"])
+    same_day = pairs.where((F.col("NextOrigin") == F.col("DestAirportID")) & (F.col("NextDate") == F.col(DAY)))
+    turns = same_day.groupBy("CarrierID", "FlightMonth").agg(
+        F.count(F.lit(1)).alias("SameDayTurns"),
+        F.avg(F.col("NextSchedDep") - F.col("SchedArrTime")).alias("MeanTurnMinutes"),
+    )
+    out = base.join(turns, ["CarrierID", "FlightMonth"], "left")
+    return out.select(
+        "CarrierID", "FlightMonth", "ActiveTails", "Legs", "TailDays",
+        (F.col("Legs") / F.col("TailDays")).alias("LegsPerTailDay"),
+        F.coalesce("SameDayTurns", F.lit(0)).alias("SameDayTurns"),
+        "MeanTurnMinutes",
+    )

@@ -18,7 +18,7 @@ from contrail.operators import dimensions as dims
 from contrail.operators import measures as M
 from contrail.operators import rotations as R
 from contrail.operators import stats as S
-from contrail.plans.warehouse import Warehouse, backfilled_warehouse, loaded_fact_rows, month_outcomes, with_file_month
+from contrail.plans.warehouse import Warehouse, backfilled_warehouse, with_file_month
 from contrail.functions import is_data_row
 from contrail.sources.staged import read_staged
 from contrail.sources.tables import read_table
@@ -318,3 +318,8 @@ def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:
         spark, root, shared_scratch(spark, "revisions"), shared_scratch(spark, "revisions-ckpt"),
         file_glob="ontime_revisions.parquet",
     )
+
+
+def fleet_utilisation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and month: active tails, legs per tail-day and mean same-day ground time."""
+    return R.fleet_utilisation(loaded_fact(spark, root))

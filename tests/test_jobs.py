@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
-import shutil
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import measures as M

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 import tempfile
 
-from pyspark.sql import functions as F
 
 from contrail.sources.tables import read_table
 from contrail.streaming.landing import run_daily_counts
