@@ -10,6 +10,6 @@
   FROM loaded_fact WHERE TailNumber IS NOT NULL AND Cancelled = false GROUP BY 1
 )
 SELECT t.TailNumber, FirstFlightDate, LastFlightDate, TotalFlights, TotalBlockMinutes, TotalDistance,
-       CASE WHEN n > 0 THEN CAST((200 * b + n) // (2 * n) AS DOUBLE) / 100 END AS AvgBlockMinutesPerCycle,
-       CAST(NULL AS INTEGER) AS MaxContinuousHops, CAST(NULL AS DOUBLE) AS AvgContinuousHops
+       CASE WHEN n > 0 THEN CAST(CAST((200 * b + n) // (2 * n) AS DOUBLE) / 100 AS DECIMAL(10,2)) END AS AvgBlockMinutesPerCycle,
+       CAST(NULL AS INTEGER) AS MaxContinuousHops, CAST(NULL AS DECIMAL(10,2)) AS AvgContinuousHops
 FROM tails t LEFT JOIN s USING (TailNumber)

@@ -7,6 +7,6 @@
   FROM loaded_fact WHERE TailNumber IS NOT NULL GROUP BY 1
 )
 SELECT TailNumber, FirstFlightDate, LastFlightDate, TotalFlights, TotalBlockMinutes, TotalDistance,
-       CAST((200 * TotalBlockMinutes + TotalFlights) // (2 * TotalFlights) AS DOUBLE) / 100 AS AvgBlockMinutesPerCycle,
+       CAST(CAST((200 * TotalBlockMinutes + TotalFlights) // (2 * TotalFlights) AS DOUBLE) / 100 AS DECIMAL(10,2)) AS AvgBlockMinutesPerCycle,
        AssociatedCarriers
 FROM g

@@ -11,5 +11,5 @@
   FROM legs
 ), l AS (SELECT TailNumber, chain, count(*) AS len FROM c GROUP BY 1, 2)
 SELECT TailNumber, CAST(sum(len) AS BIGINT) AS Legs, count(*) AS Chains, CAST(max(len) AS INTEGER) AS MaxContinuousHops,
-       CAST((200 * sum(len) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS AvgContinuousHops
+       CAST(CAST((200 * sum(len) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS DECIMAL(10,2)) AS AvgContinuousHops
 FROM l GROUP BY 1
