@@ -60,8 +60,16 @@ def read_zipped_lines(spark: SparkSession, paths: str | list[str], partitions: i
     return spread.mapInPandas(_expand, LINE_SCHEMA)
 
 
-def read_zipped_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Staged rows from zipped monthly CSV files: expanded, parsed by position, headers dropped."""
+def read_zipped_csv(spark: SparkSession, paths: str | list[str], partitions: int | None = None) -> DataFrame:
+    """Staged rows from zipped monthly CSV files: expanded, parsed by position, headers dropped.
+
+    Expanding an archive is one task (a deflate stream cannot be split), so the
+    expanded lines are hash-partitioned on (file, line) before parsing: one very
+    large archive then spreads its parsing and everything after it over all tasks.
+    """
     from contrail.sources.landing import stage_lines
 
-    return stage_lines(read_zipped_lines(spark, paths)).withColumn("SourceFile", F.col("file_name"))
+    lines = read_zipped_lines(spark, paths)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = lines.repartition(n, "file_name", "line_no")
+    return stage_lines(spread).withColumn("SourceFile", F.col("file_name"))

@@ -81,3 +81,16 @@ def test_file_shapes(spark):
     assert got[(110, True, False)] == (1, 5)
     assert got[(1, False, False)] == (2, 4)
     assert got[(4, False, True)] == (1, 1)
+
+
+def test_zipped_csv_stages_rows(spark):
+    folder = tempfile.mkdtemp(prefix="zipcsv-")
+    name = "otp_2007_01.part-00000.csv"
+    with zipfile.ZipFile(os.path.join(folder, name + ".zip"), "w") as zf:
+        zf.writestr(name, "\n".join([HEADER, data_line(), "", data_line() + "\r", "2 rows selected"]) + "\n")
+    from contrail.sources.archives import read_zipped_csv
+
+    rows = read_zipped_csv(spark, folder).collect()
+    assert sorted(r["line_no"] for r in rows) == [2, 4, 5]
+    assert {r["SourceFile"] for r in rows} == {name}
+    assert all(r["OriginCityName"] == "New York, NY" for r in rows if r["line_no"] != 5)
