@@ -473,3 +473,15 @@ def disrupted_flights(fact: DataFrame) -> DataFrame:
         "FlightKey", "FlightDate", "CarrierID", "OriginAirportID", "Category",
         F.when(F.col("Category") == "cancelled", F.col("CancellationCode")).alias("CancellationCode"),
     )
+
+
+def kpi_card(star: DataFrame, measure: Column, by: list[str] | None = None, name: str = "Value") -> DataFrame:
+    """Current value, the same period a year earlier and the change, for any aggregate measure.
+
+    ``measure`` is an aggregate ``Column`` (measures compose: a ratio of two
+    counts is one measure).  Periods are (Yr, Mnth) plus ``by``.
+    """
+    keys = ["Yr", "Mnth", *(by or [])]
+    cy = star.groupBy(*keys).agg(measure.alias("CY"))
+    j = prior_year(cy, keys, {"CY": "PY"})
+    return j.select(*keys, F.lit(name).alias("Measure"), "CY", "PY", change(F.col("CY"), F.col("PY")).alias("YoY"))

@@ -263,3 +263,13 @@ def cast_strict(rows: DataFrame) -> DataFrame:
     if sample:
         raise ValueError(f"strict typed load fails on {len(sample)}+ values, e.g. {[tuple(r) for r in sample[:5]]}")
     return fact_flight_build(rows)
+
+
+def check_batch(batch: DataFrame, year: int, month: int) -> DataFrame:
+    """Refuse a batch with no real date (50002) or no row in the month (50001); else its summary."""
+    from contrail.operators.dimensions import LoadError
+
+    summary = batch_precheck(batch, year, month).first()
+    if summary["ErrorCode"] is not None:
+        raise LoadError(f"batch {year}-{month:02d} refused", summary["ErrorCode"])
+    return batch_precheck(batch, year, month)

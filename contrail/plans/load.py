@@ -281,3 +281,25 @@ def refresh_hops(spark: SparkSession, warehouse: str) -> None:
     path = table_path(warehouse, "dim_airframe")
     current = read_warehouse_table(spark, warehouse, "dim_airframe")
     replace_table(materialize(update_from(current, hops, ["TailNumber"])), path)
+
+
+def load_period(
+    spark: SparkSession, df: DataFrame, target: str, year: int, month: int, force: bool = False, column: str = "FlightMonth"
+) -> str:
+    """Write one month of a table partitioned by ``column``; returns ``loaded`` or ``skipped``.
+
+    Raises 50001 when ``df`` has no row of the month.  Without ``force`` a month
+    the target already holds is left alone; with it, exactly that partition is
+    replaced.
+    """
+    ym = year * 100 + month
+    rows = df.where(F.col(column) == ym)
+    if rows.isEmpty():
+        raise LoadError(f"no row in {ym}", 50001)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{column}={ym}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not force and fs.exists(p) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p)):
+        return "skipped"
+    replace_partitions(rows, target, column)
+    return "loaded"
