@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,8 +196,15 @@ def quarantine_routing(staged: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=8)
+def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table of a data folder's staged rows, written once per session to the shared folder."""
+    return materialize(quarantine_routing(staged_rows(spark, root)), "quarantine")
+
+
 def quarantine_routing_report(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_routing(staged_rows(spark, root))
+    """Write the quarantine table (every failing row with its first reason) and return it."""
+    return quarantine_table(spark, root)
 
 
 def quarantine_replay(quarantined: DataFrame, fact: DataFrame) -> DataFrame:
@@ -224,7 +232,7 @@ def quarantine_replay(quarantined: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def quarantine_replay_report(spark: SparkSession, root: str) -> DataFrame:
-    replayed = quarantine_replay(quarantine_routing(staged_rows(spark, root)), loaded_fact(spark, root))
+    replayed = quarantine_replay(quarantine_table(spark, root), loaded_fact(spark, root))
     return replayed.select("FlightKey", "FlightDate", "CarrierID", "OriginAirportID", "FlightMonth", "FailedRule")
 
 

@@ -91,12 +91,15 @@ def load_months(
     warehouse: str,
     months: list[int] | None = None,
     force: bool = False,
+    refresh: bool = True,
 ) -> DataFrame:
     """Load the given months (``yyyyMM``; all months with files by default) in one pass.
 
     Returns one row per month with its outcome, error code, repeated keys and
     the month's fact rows afterwards.  Never raises for a bad month; see
-    :func:`load_month` for the raising single-month entry point.
+    :func:`load_month` for the raising single-month entry point.  With
+    ``refresh`` off, airframe and carrier statistics are left for the caller
+    to refresh once after several passes.
     """
     batches = with_file_month(staged)
     if months is not None:
@@ -121,7 +124,8 @@ def load_months(
     if outcomes.where(F.col("Outcome") == "loaded").limit(1).count():
         replace_partitions(rows, fact_path, "FlightMonth")
 
-    refresh_statistics(spark, warehouse)
+    if refresh:
+        refresh_statistics(spark, warehouse)
     fact = read_warehouse_table(spark, warehouse, "fact_flight")
     if months is not None:
         fact = fact.where(F.col("FlightMonth").isin([int(m) for m in months]))  # prunes to the loaded partitions
@@ -203,6 +207,8 @@ def backfill_months(
     outcomes are appended to ``_progress``.  A restart skips recorded months.
     A month's fact partition left by a pass that stopped before recording is
     reloaded with ``force`` so the end state does not depend on where it stopped.
+    Statistics are refreshed once, after the last pass (also on a restart that
+    finds every month recorded, since a stop may have come just before it).
     """
     progress_path = table_path(warehouse, "_progress")
     schema = "FlightMonth int, Outcome string, ErrorCode int, DuplicateKeys bigint"
@@ -216,8 +222,9 @@ def backfill_months(
     pending = [m for m in months if m not in done]
     for i in range(0, len(pending), months_per_pass):
         chunk = pending[i : i + months_per_pass]
-        result = load_months(spark, staged, registry, warehouse, chunk, force=True)
+        result = load_months(spark, staged, registry, warehouse, chunk, force=True, refresh=False)
         append_rows(result.select("FlightMonth", "Outcome", "ErrorCode", "DuplicateKeys"), progress_path)
+    refresh_statistics(spark, warehouse)
     progress = spark.read.schema(schema).parquet(progress_path) if table_exists(spark, progress_path) else spark.createDataFrame([], schema)
     fact = read_warehouse_table(spark, warehouse, "fact_flight")
     counts = fact.groupBy("FlightMonth").agg(F.count(F.lit(1)).alias("FactRows"))
@@ -303,3 +310,16 @@ def load_period(
         return "skipped"
     replace_partitions(rows, target, column)
     return "loaded"
+
+
+def write_warehouse(spark: SparkSession, tables, warehouse: str) -> None:
+    """Store a computed warehouse (for example the derived backfill) in the warehouse layout.
+
+    ``tables`` has ``fact``, ``dim_date``, ``dim_airport``, ``dim_carrier`` and
+    ``dim_airframe``; the fact is partitioned by month.
+    """
+    tables.fact.select(*[f.name for f in FACT_SCHEMA.fields]).write.mode("overwrite").partitionBy("FlightMonth").parquet(
+        table_path(warehouse, "fact_flight"))
+    for name in ["dim_date", "dim_airport", "dim_carrier", "dim_airframe"]:
+        schema = TABLES[name]
+        getattr(tables, name).select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(table_path(warehouse, name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.dimensions import dim_carrier_seed
 from contrail.operators.fact import fact_flight_build
-from contrail.plans.load import load_months, read_warehouse_table, refresh_statistics, table_path
+from contrail.plans.load import read_warehouse_table, refresh_statistics, table_path
 from contrail.operators.dimensions import carrier_candidates, first_seen
 from contrail.schemas import DIM_AIRFRAME_SCHEMA, DIM_AIRPORT_SCHEMA, DIM_CARRIER_SCHEMA, FACT_COLUMNS
 from contrail.sources.tables import append_missing, materialize, replace_partitions
@@ -94,11 +94,18 @@ def _append_new_members(spark: SparkSession, revisions: DataFrame, registry: Dat
 
 
 def upsert_revisions_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Backfill a fresh warehouse from the folder's staged rows, then apply its restatements."""
+    """Apply the folder's restatements to a warehouse.
+
+    Without ``warehouse``, a fresh one is stored from the backfilled warehouse
+    of the folder's staged rows (the same tables a backfill writes).
+    """
+    from contrail.plans.load import write_warehouse
+    from contrail.plans.reports import loaded_warehouse
     from contrail.sources.tables import read_table, shared_scratch
 
-    wh = warehouse or shared_scratch(spark, "warehouse")
-    staged, registry = read_table(spark, root, "ontime_rows"), read_table(spark, root, "carrier_registry")
-    if warehouse is None:
-        load_months(spark, staged, registry, wh)
+    registry = read_table(spark, root, "carrier_registry")
+    wh = warehouse
+    if wh is None:
+        wh = shared_scratch(spark, "warehouse")
+        write_warehouse(spark, loaded_warehouse(spark, root), wh)
     return upsert_revisions(spark, read_table(spark, root, "ontime_revisions"), registry, wh)
