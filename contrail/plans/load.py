@@ -121,10 +121,12 @@ def load_months(
 
     fact_path = table_path(warehouse, "fact_flight")
     rows = loaded_fact_rows(batches, outcomes).select(*[f.name for f in FACT_SCHEMA.fields])
-    if outcomes.where(F.col("Outcome") == "loaded").limit(1).count():
+    wrote = outcomes.where(F.col("Outcome") == "loaded").limit(1).count() > 0
+    if wrote:
         replace_partitions(rows, fact_path, "FlightMonth")
 
-    if refresh:
+    # Statistics depend only on the fact: when no month was written they are already current.
+    if refresh and wrote:
         refresh_statistics(spark, warehouse)
     fact = read_warehouse_table(spark, warehouse, "fact_flight")
     if months is not None:
