@@ -29,9 +29,10 @@ def flight_star(
 ) -> DataFrame:
     """Attach date, carrier, origin, destination and airframe attributes to each fact row.
 
-    Left joins keep every fact row.  Calendar, carrier and airport dimensions are
-    bounded by days, airlines and airports, so they are broadcast; the airframe
-    dimension grows with the fleet and is left to the planner's size check.
+    Left joins keep every fact row.  No join strategy is forced: the dimensions
+    are small stored tables (days, airlines, airports, tails), so Spark's planner
+    sees their real size and broadcasts them below its broadcast threshold, with
+    a sort-merge join beyond it.
     Without ``dim_airframe`` the airframe join is skipped (measures do not use it).
     """
     fact_columns = fact_columns or [
@@ -51,10 +52,10 @@ def flight_star(
             F.col("IATA").alias("DestIATA"),
             F.col("CityName").alias("DestCityName"),
         )
-    star = fact.select(*fact_columns).join(F.broadcast(d), "FlightDate", "left").join(F.broadcast(c), "CarrierID", "left")
+    star = fact.select(*fact_columns).join(d, "FlightDate", "left").join(c, "CarrierID", "left")
     extra = ["Yr", "Mnth", "DayName", "IsWeekend", "CarrierIATA", "AirlineName"]
     if dim_airport is not None:
-        star = star.join(F.broadcast(o), "OriginAirportID", "left").join(F.broadcast(de), "DestAirportID", "left")
+        star = star.join(o, "OriginAirportID", "left").join(de, "DestAirportID", "left")
         extra += ["OriginIATA", "OriginCityName", "DestIATA", "DestCityName"]
     if dim_airframe is not None:
         a = dim_airframe.select("TailNumber", F.col("TotalFlights").alias("AirframeFlights"))
