@@ -325,3 +325,17 @@ def write_warehouse(spark: SparkSession, tables, warehouse: str) -> None:
     for name in ["dim_date", "dim_airport", "dim_carrier", "dim_airframe"]:
         schema = TABLES[name]
         getattr(tables, name).select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(table_path(warehouse, name))
+
+
+def stored_warehouse(spark: SparkSession, warehouse: str):
+    """The tables a load or backfill wrote, as a :class:`~contrail.plans.warehouse.Warehouse` for reports."""
+    from contrail.plans.warehouse import Warehouse
+
+    return Warehouse(
+        fact=lambda: read_warehouse_table(spark, warehouse, "fact_flight"),
+        dim_date=lambda: read_warehouse_table(spark, warehouse, "dim_date"),
+        dim_airport=lambda: read_warehouse_table(spark, warehouse, "dim_airport"),
+        dim_carrier=lambda: read_warehouse_table(spark, warehouse, "dim_carrier"),
+        carrier_members=lambda: read_warehouse_table(spark, warehouse, "dim_carrier"),
+        dim_airframe=lambda: read_warehouse_table(spark, warehouse, "dim_airframe"),
+    )

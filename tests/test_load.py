@@ -76,3 +76,16 @@ def test_backfill_resumes_and_matches_the_derived_warehouse(spark, inputs):
         s = load.read_warehouse_table(spark, wh, name)
         d = getattr(derived, name).select(*s.columns)
         assert sorted(map(tuple, s.collect())) == sorted(map(tuple, d.collect())), name
+
+
+def test_reports_over_stored_tables_match_the_derived_warehouse(spark, inputs):
+    from contrail.operators import measures as M
+
+    staged, registry = inputs
+    wh = tempfile.mkdtemp(prefix="wh-")
+    load.backfill_months(spark, staged, registry, wh, months_per_pass=48)
+    stored = load.stored_warehouse(spark, wh)
+    derived = backfilled_warehouse(staged, registry)
+    a = M.on_time_arrival(M.flight_star(stored.fact, stored.dim_date, stored.dim_carrier, stored.dim_airport))
+    b = M.on_time_arrival(M.flight_star(derived.fact, derived.dim_date, derived.carrier_members, derived.dim_airport))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
