@@ -57,11 +57,14 @@ WITH staged AS (
 ), loaded_fact AS (
   SELECT * EXCLUDE (FileMonth) FROM typed WHERE FileMonth IN (SELECT FileMonth FROM good_months)
 ), airport_roles AS (
-  SELECT s.FileMonth, CASE WHEN regexp_full_match(trim(r.id), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.id) AS INTEGER) END AS AirportID, r.code AS code
-  FROM (SELECT FileMonth, unnest([{'id': OriginAirportID, 'code': Origin}, {'id': DestAirportID, 'code': Dest}]) AS r
+  SELECT s.FileMonth, CASE WHEN regexp_full_match(trim(r.id), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.id) AS INTEGER) END AS AirportID,
+         r.code AS code, r.city AS city
+  FROM (SELECT FileMonth, unnest([{'id': OriginAirportID, 'code': Origin, 'city': OriginCityName},
+                                  {'id': DestAirportID, 'code': Dest, 'city': DestCityName}]) AS r
         FROM staged WHERE FileMonth IN (SELECT FileMonth FROM month_stats WHERE dated > 0)) s
 ), dim_airport AS (
-  SELECT AirportID, arg_min(code, FileMonth) AS IATA
-  FROM (SELECT FileMonth, AirportID, max(code) AS code FROM airport_roles WHERE AirportID IS NOT NULL GROUP BY ALL)
+  SELECT AirportID, arg_min(code, FileMonth) AS IATA, arg_min(city, FileMonth) AS CityName
+  FROM (SELECT FileMonth, AirportID, max(code COLLATE "C") AS code, max(city COLLATE "C") AS city
+        FROM airport_roles WHERE AirportID IS NOT NULL GROUP BY ALL)
   GROUP BY AirportID
 )
