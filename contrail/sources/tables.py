@@ -44,12 +44,19 @@ def shared_scratch(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a local folder only when unset."""
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When none is set, a local folder is made only for a local master (tests,
+    one machine); on a cluster a machine-local folder would not be seen by the
+    other executors, so the job stops and asks for the setting.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="contrail-checkpoints-")
