@@ -51,9 +51,9 @@ def with_file_month(staged: DataFrame) -> DataFrame:
     return staged.withColumn("FileMonth", month_of_file("SourceFile")).where(F.col("FileMonth").isNotNull())
 
 
-def month_fact_rows(batches: DataFrame) -> DataFrame:
+def month_fact_rows(batches: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed fact rows of each batch that fall in the batch's own month (late rows drop out)."""
-    fact = fact_flight_build(batches, keep=["FileMonth"])
+    fact = fact_flight_build(batches, keep=["FileMonth", *(keep or [])])
     return fact.where(F.col("FlightMonth") == F.col("FileMonth"))
 
 
@@ -61,12 +61,15 @@ def month_outcomes(
     batches: DataFrame,
     loaded_months: DataFrame | None = None,
     force: bool = False,
+    month_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Outcome of loading each month of ``batches`` (rows tagged with ``FileMonth``).
 
-    One pass over the rows: a first aggregation per (month, flight key) counts key
-    repeats and the batch measures together, a second rolls them up per month.
-    ``loaded_months`` (column ``FlightMonth``) lists months the stored fact holds.
+    A first aggregation per (month, flight key) counts key repeats, a second rolls
+    them up per month beside the batch measures.  ``loaded_months`` (column
+    ``FlightMonth``) lists months the stored fact holds.  ``month_rows``, the
+    typed in-month rows of :func:`month_fact_rows` if already at hand, saves
+    typing and hashing the rows again.
     """
     data = is_data_row()
     d = real_date("FlightDate")
@@ -76,7 +79,20 @@ def month_outcomes(
         F.when(data, d).alias("_date"),
         F.when(data, warehouse_tail("Tail_Number")).alias("_tail"),
     )
-    typed = (
+    if month_rows is not None:
+        typed = month_rows.select(
+            "FileMonth",
+            "FlightKey",
+            (F.col("CarrierID").isNull() | F.col("OriginAirportID").isNull() | F.col("DestAirportID").isNull()).alias("_missing"),
+            (F.length("TailNumber") > 10).alias("_overlong"),
+        )
+    else:
+        typed = _typed_keys(batches, data, d)
+    return _outcomes(rows, typed, loaded_months, force)
+
+
+def _typed_keys(batches: DataFrame, data, d) -> DataFrame:
+    return (
         batches.where(data)
         .withColumn("_date", d)
         .where(F.col("_date").isNotNull() & (yyyymm("_date") == F.col("FileMonth")))
@@ -90,6 +106,9 @@ def month_outcomes(
             (F.length(warehouse_tail("Tail_Number")) > 10).alias("_overlong"),
         )
     )
+
+
+def _outcomes(rows: DataFrame, typed: DataFrame, loaded_months: DataFrame | None, force: bool) -> DataFrame:
     per_key = typed.groupBy("FileMonth", "FlightKey").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if("_missing").alias("_missing"),
@@ -230,9 +249,14 @@ def backfilled_warehouse(
         seed = dim_carrier_seed(registry)
         return store(seed.unionByName(new_carriers(batches, wh.outcomes, seed)), "carrier_members")
 
+    def fact_rows() -> DataFrame:
+        months = months_where(wh.outcomes, F.col("Outcome") == "loaded")
+        return wh.month_rows.join(months, "FileMonth", "left_semi").drop("FileMonth")
+
     wh = Warehouse(
-        outcomes=lambda: store(month_outcomes(batches), "outcomes"),
-        fact_rows=lambda: store(loaded_fact_rows(batches, wh.outcomes, keep=keep), "fact"),
+        month_rows=lambda: store(month_fact_rows(batches, keep), "month_rows"),
+        outcomes=lambda: store(month_outcomes(batches, month_rows=wh.month_rows), "outcomes"),
+        fact_rows=fact_rows,
         fact=lambda: wh.fact_rows.select(*FACT_COLUMNS),
         dim_date=lambda: store(new_dates(batches, wh.outcomes), "dim_date"),
         dim_airport=lambda: store(new_airports(batches, wh.outcomes), "dim_airport"),
