@@ -83,3 +83,19 @@ def test_flight_key_skips_missing_parts(spark):
 
     text = flight_key_text("_date", carrier="c", flight_number="f", origin="o", sched_dep="t")
     assert df.select(text).first()[0] == "20040715|12345|2400"
+
+
+def test_documented_sample_keys(spark):
+    # Five published sample flights: carrier 19805, flight 1, origin 12478, departure 0900.
+    expected = {
+        "2002-03-01": 1678472184712123097,
+        "2002-03-02": 6922442143256364039,
+        "2002-03-03": 6769692954885338300,
+        "2002-03-04": -5300830154724227395,
+        "2002-03-05": 6574859763725030984,
+    }
+    df = spark.createDataFrame([(d, "19805", "1", "12478", "0900") for d in expected],
+                               "d string, c string, f string, o string, t string").withColumn("_date", real_date("d"))
+    key = flight_key("_date", carrier="c", flight_number="f", origin="o", sched_dep="t")
+    got = {r["d"]: r["k"] for r in df.select("d", key.alias("k")).collect()}
+    assert got == expected
