@@ -114,3 +114,23 @@ def test_time_column_migration_ends_with_the_typed_fact(spark, sf0001):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
     failed_wheels = audit["WheelsOff"]["Failed"] + audit["WheelsOn"]["Failed"]
     assert spark.read.parquet(quarantine).count() <= failed_wheels
+
+
+def test_file_loads_do_not_depend_on_batching(spark, tmp_path):
+    def line(n, date):
+        fields = ["2007", "1", "1", "1", "1", date, "JR", "20186", "JR", "N1", str(n), "10839"] + [""] * 8
+        fields += ["10840"] + [""] * 8 + ["0900"] + [""] * 79
+        return ",".join(fields) + ","
+    # Made-up landing files, loaded once with one file per batch and once all together.
+    watched = tmp_path / "in"
+    watched.mkdir()
+    (watched / "otp_2007_01.part-00000.csv").write_text("\n".join([line(1, "2007-01-05"), line(2, "2006-12-31")]))
+    (watched / "otp_2007_02.part-00000.csv").write_text("\n".join([line(3, "2007-02-01"), line(4, "2007-02-02")]))
+    results = []
+    for per_batch in (1, None):
+        wh, ckpt = str(tmp_path / f"wh{per_batch}"), str(tmp_path / f"ckpt{per_batch}")
+        log = sorted(map(tuple, run_file_loads(spark, str(watched), wh, ckpt, per_batch).collect()))
+        fact = sorted(map(tuple, spark.read.parquet(wh + "/fact_flight").select(*FACT_COLUMNS).collect()))
+        results.append((log, fact))
+    assert results[0] == results[1]
+    assert [r[2] for r in results[0][0]] == [1, 2]
