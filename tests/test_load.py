@@ -89,3 +89,16 @@ def test_reports_over_stored_tables_match_the_derived_warehouse(spark, inputs):
     a = M.on_time_arrival(M.flight_star(stored.fact, stored.dim_date, stored.dim_carrier, stored.dim_airport))
     b = M.on_time_arrival(M.flight_star(derived.fact, derived.dim_date, derived.carrier_members, derived.dim_airport))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_load_job_outputs(spark, sf0001):
+    wh = tempfile.mkdtemp(prefix="wh-")
+    counts = load.monthly_load_job(spark, sf0001, 2003, 1, warehouse=wh)
+    assert counts.columns == ["TableName", "RowsAfter", "FactOutcome"]
+    rows = {r["TableName"]: (r["RowsAfter"], r["FactOutcome"]) for r in counts.collect()}
+    assert set(rows) == {"fact_flight", "dim_date", "dim_airport", "dim_carrier", "dim_airframe"}
+    assert rows["fact_flight"][1] == "loaded" and rows["fact_flight"][0] > 0
+    again = load.fact_month_load_job(spark, sf0001, 2003, 1, warehouse=wh)
+    assert again.columns == ["Outcome", "ErrorCode", "DuplicateKeys", "FactRows"]
+    r = again.first()
+    assert (r["Outcome"], r["ErrorCode"], r["DuplicateKeys"], r["FactRows"]) == ("skipped", None, None, rows["fact_flight"][0])
