@@ -68,7 +68,9 @@ def test_backfill_resumes_and_matches_the_derived_warehouse(spark, inputs):
     load.backfill_months(spark, early, registry, wh, months_per_pass=6)
     out = load.backfill_months(spark, staged, registry, wh, months_per_pass=24)
     again = load.backfill_months(spark, staged, registry, wh)
+    assert out.columns == ["FlightMonth", "Outcome", "FactRows"]
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
+    assert {r["Outcome"] for r in out.collect()} <= {"loaded", "rejected", "error"}
     derived = backfilled_warehouse(staged, registry)
     stored = load.read_warehouse_table(spark, wh, "fact_flight")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, derived.fact.select(*stored.columns).collect()))
