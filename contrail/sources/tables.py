@@ -78,6 +78,37 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one job writes for its own use, deleted when the job's block ends.
+
+    ``with Scratch(spark) as scratch: t = scratch.keep(df, "name")`` cuts lineage as
+    ``materialize`` does.  What the job returns must not read a table kept here.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        for path in self.paths:
+            self._delete(path)
+        self.paths = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and read it back."""
+        path = shared_scratch(self.spark, name)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _delete(self, path: str) -> None:
+        """Remove a folder that this scope wrote."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Truncate and load: the table holds exactly ``df`` afterwards."""
     w = df.write.mode("overwrite")
