@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Values in one row of a distributed array.
 SLOT = 4096
@@ -44,18 +45,45 @@ def summed(rows: DataFrame, size: int, dtype: str) -> np.ndarray:
     return out
 
 
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each value of ``key`` (an integer without nulls), from batches sorted by it."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Batches sorted by ``key`` (an integer without nulls), recut so that no group is split.
+
+    With each batch come the places where its groups begin, and its length at the end.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         keys = batch[key].to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if held and held[-1][key][0].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[-1][key][0].as_py() != keys[0]):
+            yield _cut([*held, batch.slice(0, last)], key)
+            held = []
+        held.append(batch.slice(last))
     if held:
-        yield pa.Table.from_batches(held)
+        yield _cut(held, key)
+
+
+def _cut(parts: list[pa.RecordBatch], key: str) -> tuple[pa.RecordBatch, list[int]]:
+    batch = pa.concat_batches([p for p in parts if p.num_rows])
+    keys = batch[key].to_numpy()
+    return batch, [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+
+
+def dealt(rows: DataFrame, totals: DataFrame, group: str, most: int) -> DataFrame:
+    """Deal the rows of each group out in pairs of blocks, so that every two rows meet in one block.
+
+    ``totals`` (group, total) gives the weight of each group; a block pair holds about
+    ``2 * most`` of it, however large the group is.  Adds ``block``, and ``side``: 0 or 1 where
+    rows of the two sides are to be compared, 0 for all rows where they are one block.
+    A row needs an ``id``.
+    """
+    n = F.greatest(F.lit(1), F.ceil(F.col("total") / most)).cast("int")
+    return (
+        rows.join(totals.select(group, n.alias("n")), group)
+        .withColumn("own", F.expr("cast(pmod(xxhash64(id), n) as int)"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .withColumn("block", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("side", F.expr("int(own > other)"))
+        .drop("n", "own", "other")
+    )

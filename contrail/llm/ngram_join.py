@@ -6,8 +6,9 @@ join finds every link and works in four steps:
 1. Texts with equal sets become one class, known by its smallest id.  The same pass counts
    n-grams in a fixed-size sketch, which gives all tasks one global order, rare first.
 2. Two sets can only reach the threshold if they share one of their rarest n-grams (a
-   known fraction of each set).  Classes that share one, directly or through others, form
-   a candidate group; only ids are joined for this.
+   known fraction of each set).  Classes that share one and whose 32-byte minhash signatures
+   aren't plainly different form a candidate group, also through others.  Two sets of
+   similarity 0.8 fail the signature test with a chance below 1e-9.
 3. Each group is dealt out in pairs of blocks of bounded size.  A task stores the sets of
    its blocks in a prefix tree, common n-grams first, and walks it with each set: sets
    under one node share the overlap counted so far, and a subtree is left as soon as what
@@ -26,26 +27,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import words
-from contrail.llm.arrays import groups, slots, summed
+from contrail.llm.arrays import dealt, slots, summed, whole_groups
 from contrail.llm.components import connected_components
 from contrail.sources.tables import Scratch, materialize
 
 #: log2 of the number of counters that order n-grams by frequency.
 SKETCH_BITS = 18
 
-#: Sets in one block of a candidate group.
-BLOCK = 2000
+#: N-grams in one block of a candidate group, and rows in one block of a shared n-gram.
+BLOCK_NGRAMS, BLOCK_ROWS = 1_000_000, 50_000
+
+#: Minhash values of a signature (half a byte each), and how many of them similar sets agree in.
+SIGNATURE, AGREE = 64, 28
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+_BINS = np.arange(SIGNATURE, dtype=np.uint64) << np.uint64(58)
+
+
+def signature(grams: np.ndarray) -> bytes:
+    """Four bits of the smallest n-gram hash in each of 64 ranges."""
+    low = (np.append(grams, np.uint64(0))[np.searchsorted(grams, _BINS)] & np.uint64(15)).astype(np.uint8)
+    return (low[::2] * 16 + low[1::2]).tobytes()
+
+
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which signatures (rows) agree in enough places."""
+    differ = a ^ b
+    return ((differ & 15) == 0).sum(axis=-1) + ((differ & 240) == 0).sum(axis=-1) >= AGREE
+
+
 def _describe(width: int):
-    """Per text its id, set size and set digest; at a task's end, its counts for the sketch."""
+    """Per text its id, set size, digest and signature; at a task's end, its counts for the sketch."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "size", "digest", "slot", "part"]
+        names = ["id", "size", "digest", "signature", "slot", "part"]
         counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for batch in batches:
             for a, b, data, offsets in words.pieces(batch["text"]):
@@ -53,11 +72,12 @@ def _describe(width: int):
                 counts += np.bincount(_slot(np.concatenate(sets)), minlength=len(counts))
                 digests = [blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 columns = [batch["id"].slice(a, b - a), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())]
+                columns.append(pa.array(map(signature, sets), pa.binary()))
                 yield pa.RecordBatch.from_arrays([*columns, pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
         keys, parts = slots(counts)
         n = len(keys)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(keys, pa.int32()), pa.array(parts, pa.binary())],
+            [*(pa.nulls(n, kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())), pa.array(keys, pa.int32()), pa.array(parts, pa.binary())],
             names,
         )
 
@@ -81,6 +101,34 @@ def _rarest(counts: np.ndarray, width: int, percent: int):
     return run
 
 
+def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows that share an n-gram, edges that connect those with like signatures."""
+    for batch, cuts in whole_groups(batches, "block"):
+        ids = batch["id"].to_numpy()
+        signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        near = np.append(False, alike(signs[1:], signs[:-1]))
+        near[cuts[:-1]] = True
+        broken = np.add.reduceat(~near, cuts[:-1])
+        root = np.repeat(np.array(cuts[:-1]), np.diff(cuts))
+        for k in np.flatnonzero(broken):
+            a, b = cuts[k], cuts[k + 1]
+            if b - a == 2:
+                root[a + 1] = a + 1
+                continue
+            # search outwards from one row at a time; rows already reached are not compared again
+            rest = np.arange(a, b)
+            while len(rest):
+                start, reached, rest = rest[0], [rest[0]], rest[1:]
+                while reached:
+                    row = reached.pop()
+                    root[row] = start
+                    hit = alike(signs[rest], signs[row])
+                    reached += rest[hit].tolist()
+                    rest = rest[~hit]
+        edges = np.unique(np.stack([ids[root], ids])[:, root != np.arange(len(ids))], axis=1)
+        yield pa.RecordBatch.from_pydict({"a": edges[0], "b": edges[1]})
+
+
 class PrefixTree:
     """Sets of ranked tokens, each stored as the path of its tokens in ascending order.
 
@@ -186,23 +234,24 @@ def _compare(counts: np.ndarray, width: int, percent: int):
     """Per block, each set with links: how many texts it is linked with, and its local component."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in groups(batches, "block"):
-            block = block.combine_chunks()
-            ids, copies, side = (block[c].to_numpy() for c in ("id", "copies", "side"))
-            sets = []
-            for _, _, data, offsets in words.pieces(block["text"]):
-                sets += words.shingles(*words.hashed(data, offsets), width)
-            component, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-            for i, near in linked_sets(sets, counts, percent, side if side.any() else None):
-                links[i] = copies[near].sum()
-                met = np.unique(component[np.append(near, i)])
-                if len(met) > 1:
-                    component[np.isin(component, met)] = met[0]
-            some = np.flatnonzero(links)
-            if len(some):
-                smallest = np.full(len(ids), np.iinfo(np.int64).max)
-                np.minimum.at(smallest, component, ids)
-                yield pa.RecordBatch.from_pydict({"id": ids[some], "root": smallest[component[some]], "links": links[some]})
+        for batch, cuts in whole_groups(batches, "block"):
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                block = batch.slice(a, b - a)
+                ids, copies, side = (block[c].to_numpy() for c in ("id", "copies", "side"))
+                sets = []
+                for _, _, data, offsets in words.pieces(block["text"]):
+                    sets += words.shingles(*words.hashed(data, offsets), width)
+                component, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
+                for i, near in linked_sets(sets, counts, percent, side if side.any() else None):
+                    links[i] = copies[near].sum()
+                    met = np.unique(component[np.append(near, i)])
+                    if len(met) > 1:
+                        component[np.isin(component, met)] = met[0]
+                some = np.flatnonzero(links)
+                if len(some):
+                    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+                    np.minimum.at(smallest, component, ids)
+                    yield pa.RecordBatch.from_pydict({"id": ids[some], "root": smallest[component[some]], "links": links[some]})
 
     return run
 
@@ -221,12 +270,15 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     with Scratch(spark) as scratch:
         described = scratch.keep(
-            texts.mapInArrow(_describe(width), "id long, size long, digest binary, slot int, part binary"), "ngram-sets"
+            texts.mapInArrow(_describe(width), "id long, size long, digest binary, signature binary, slot int, part binary"), "ngram-sets"
         )
         counts = summed(described.where("slot is not null").select("slot", "part"), 1 << SKETCH_BITS, "int64")
         sizes = described.where("slot is null").select("id", "size", "digest")
         classes = scratch.keep(
-            sizes.where("id is not null and size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "ngram-classes"
+            described.where("id is not null and size > 0")
+            .groupBy("digest")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")),
+            "ngram-classes",
         )
 
         rare = scratch.keep(
@@ -235,19 +287,14 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
             .select("id", F.explode("grams").alias("gram")),
             "ngram-prefixes",
         )
-        shared = rare.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram", "a")
-        candidates = connected_components(rare.join(shared, "gram").select("a", F.col("id").alias("b")))
-
-        blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
-        dealt = (
-            candidates.join(blocks, "component")
-            .withColumn("own", F.expr("cast(pmod(xxhash64(id), n) as int)"))
-            .withColumn("other", F.explode(F.expr("sequence(0, n - 1)")))
-            .select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"), F.expr("int(own > other)").alias("side"))
-            .join(classes.select("id", "copies"), "id")
-        )
+        shared = rare.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1")
+        meeting = dealt(rare, shared, "gram", BLOCK_ROWS).join(classes.select("id", "signature"), "id").select("block", "id", "signature")
+        candidates = connected_components(
+            meeting.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_meet, "a long, b long")
+        ).join(classes.select("id", "size", "copies"), "id")
+        blocks = dealt(candidates, candidates.groupBy("component").agg(F.sum("size").alias("total")), "component", BLOCK_NGRAMS)
         linked = scratch.keep(
-            texts.join(dealt, "id")
+            texts.join(blocks.select("id", "copies", "block", "side"), "id")
             .repartition("block")
             .sortWithinPartitions("block")
             .mapInArrow(_compare(counts, width, percent), "id long, root long, links long"),
@@ -255,7 +302,7 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
         )
         components = connected_components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
         links = linked.groupBy("id").agg(F.sum("links").alias("links"))
-        found = classes.join(links, "id", "left").join(components, "id", "left")
+        found = classes.select("digest", "id", "copies").join(links, "id", "left").join(components, "id", "left")
         out = sizes.join(found.withColumnRenamed("id", "class"), "digest", "left").select(
             F.col("id").alias(id_column),
             F.col("size").alias("n_shingles"),
