@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.llm.licences import scan_licences
+from contrail.llm.mixing import mix_sources
 from contrail.llm.ngram_join import ngram_jaccard_join
+from contrail.llm.sharding import shard_documents
+from contrail.llm.toxicity import grade_toxicity, train
 from contrail.sources.tables import read_table
 
 
@@ -12,3 +17,35 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among all documents: five-word n-grams, Jaccard similarity of 0.8 or more."""
     joined = ngram_jaccard_join(read_table(spark, root, "documents"))
     return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words taken from every document so that each source reaches its target weight."""
+    docs = read_table(spark, root, "documents")
+    mixed = mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def severity_grades(labels: DataFrame) -> DataFrame:
+    """Grades from labels: 0 clean, 1 toxic, 2 toxic and of bad quality."""
+    return labels.select("doc_id", F.expr("case when toxic = 1 then 2 - coalesce(quality, 1) else toxic end").alias("grade"))
+
+
+def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read_table(spark, root, "documents")
+    return grade_toxicity(docs, train(docs, severity_grades(read_table(spark, root, "labels"))))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licences(read_table(spark, root, "documents"))
+
+
+def byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes, with a checksum of each text."""
+    sharded = shard_documents(read_table(spark, root, "documents"), shards=8)
+    return sharded.select(
+        "doc_id", "size", F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
