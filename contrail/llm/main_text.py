@@ -35,6 +35,12 @@ LABELLED = """
 70 0.1  1 0.0  9 0.0 1 0 0 1
  9 1.0 30 0.0 30 0.0 1 0 0 1
  4 1.0 50 0.0  4 0.0 1 0 0 1
+ 2 1.0  2 1.0  3 1.0 1 0 0 1
+ 3 0.9  2 0.9  2 0.0 1 0 0 1
+ 1 0.0  3 0.0  2 0.0 1 0 0 1
+ 4 0.0  4 0.0  0 0.0 1 0 0 1
+ 3 0.0  2 1.0  0 0.0 1 0 0 1
+ 5 0.0  2 1.0  2 1.0 1 0 1 1
 50 0.0 60 0.0 55 0.0 0 0 0 1
 35 0.1  6 0.0 45 0.0 0 0 0 1
 22 0.0 48 0.1  3 1.0 0 0 0 1

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.decontaminate import find_contamination
+from contrail.llm.embedding_dedup import embedding_links
 from contrail.llm.licences import scan_licences
+from contrail.llm.main_text import extract_main_text
 from contrail.llm.mixing import mix_sources
 from contrail.llm.ngram_join import ngram_jaccard_join
 from contrail.llm.sharding import shard_documents
@@ -26,15 +29,15 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades from labels: 0 clean, 1 toxic, 2 toxic and of bad quality."""
-    return labels.select("doc_id", F.expr("case when toxic = 1 then 2 - coalesce(quality, 1) else toxic end").alias("grade"))
+def toxicity_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Severity grades of labelled documents: 0 clean, 1 toxic."""
+    return read_table(spark, root, "labels").select("doc_id", F.col("toxic").alias("grade"))
 
 
 def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     docs = read_table(spark, root, "documents")
-    return grade_toxicity(docs, train(docs, severity_grades(read_table(spark, root, "labels"))))
+    return grade_toxicity(docs, train(docs, toxicity_labels(spark, root)))
 
 
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +52,18 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    return find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_copies_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies among all embeddings of a label: cosine of 0.98 or more."""
+    return embedding_links(read_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(read_table(spark, root, "pages"))
