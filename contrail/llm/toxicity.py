@@ -121,22 +121,17 @@ def train(docs: DataFrame, graded: DataFrame, id_column: str = "doc_id", text_co
     return fit_ordinal([values[a:b] for a, b in zip(ends[:-1], ends[1:])], rows["grade"].to_numpy().astype(np.int64))
 
 
-def _score(model: OrdinalModel):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, data, offsets in words.pieces(batch["text"]):
-                hashes, first = words.hashed(data, offsets, words.ALPHANUMERIC)
-                features = _features(hashes)
-                heavy = np.flatnonzero(model.weights[features])
-                text = np.searchsorted(first, heavy, side="right") - 1
-                once = np.unique(text.astype(np.int64) << FEATURE_BITS | features[heavy])
-                score = np.bincount(once >> FEATURE_BITS, weights=model.weights[once & ((1 << FEATURE_BITS) - 1)], minlength=b - a)
-                chance = _sigmoid(score - model.thresholds[0])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(a, b - a), pa.array(model.severity(score)), pa.array(chance >= 0.5)], ["id", "severity", "toxic"]
-                )
-
-    return run
+def _scores(model: OrdinalModel, column: pa.Array) -> np.ndarray:
+    """Summed weights of the distinct words of each text."""
+    out = [np.zeros(0)]
+    for a, b, data, offsets in words.pieces(column):
+        hashes, first = words.hashed(data, offsets, words.ALPHANUMERIC)
+        features = _features(hashes)
+        heavy = np.flatnonzero(model.weights[features])
+        text = np.searchsorted(first, heavy, side="right") - 1
+        once = np.unique(text.astype(np.int64) << FEATURE_BITS | features[heavy])
+        out.append(np.bincount(once >> FEATURE_BITS, weights=model.weights[once & ((1 << FEATURE_BITS) - 1)], minlength=b - a))
+    return np.concatenate(out)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -144,5 +139,23 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel, id_column: str = "doc_i
 
     A null or empty text is scored as one without words.
     """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = _scores(model, batch["text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(model.severity(score)), pa.array(score >= model.thresholds[0])], ["id", "severity", "toxic"]
+            )
+
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(_score(model), "id long, severity double, toxic boolean").withColumnRenamed("id", id_column)
+    return texts.mapInArrow(run, "id long, severity double, toxic boolean").withColumnRenamed("id", id_column)
+
+
+def without_toxic(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns kept, that ``grade_toxicity`` doesn't call toxic."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch[text_column]) < model.thresholds[0]))
+
+    return docs.mapInArrow(run, docs.schema)
