@@ -181,7 +181,10 @@ def dim_airport_first_seen(batches: DataFrame, order: str = "FileMonth") -> Data
 
 
 def dim_airport_versions(staged: DataFrame) -> DataFrame:
-    """One row per distinct airport version record, city without its ``, ST`` suffix."""
+    """One row per distinct airport version record, city without its ``, ST`` suffix.
+
+    Records with a code that is missing or doesn't fit its column are left out.
+    """
     fields = ["AirportSeqID", "CityMarketID", "", "CityName", "Wac", "StateFips", "State", "StateName"]
     s = stack_roles(staged.where(is_data_row()), fields)
     city = F.col("CityName")
@@ -190,8 +193,8 @@ def dim_airport_versions(staged: DataFrame) -> DataFrame:
         as_int("CityMarketID").alias("CityMarketID"),
         F.col("Code").alias("IATA"),
         F.when(F.length(city) >= 4, F.expr("left(CityName, length(CityName) - 4)")).alias("CityName"),
-        as_int("Wac").cast("smallint").alias("WAC"),
-        as_int("StateFips").cast("smallint").alias("StateFips"),
+        as_int("Wac").try_cast("smallint").alias("WAC"),
+        as_int("StateFips").try_cast("smallint").alias("StateFips"),
         F.col("State"),
         F.col("StateName"),
     )
@@ -328,26 +331,26 @@ def infer_carriers(batch: DataFrame, dim_carrier: DataFrame, order: str | None =
     return inferred_carrier_rows(new_members(cand, dim_carrier, ["CarrierID"]))
 
 
-def carrier_family(registry: DataFrame, max_depth: int = 8) -> DataFrame:
+def carrier_family(registry: DataFrame) -> DataFrame:
     """Map each registered carrier to the surviving airline its merger chain ends in.
 
-    A carrier with ``MergedInto`` points to the registry carrier with that code and
-    no ``ActiveThrough``; chains are followed by repeated joins over the registry,
-    which is a small reference table.
+    ``MergedInto`` names the next carrier by code: the one still active, or else one
+    that has merged further.  Chains are followed to their end over the registry,
+    a small reference table; a chain that leads back to itself is an error.
     """
-    reg = registry.select("CarrierID", "Code", "MergedInto", "ActiveThrough")
-    survivors = reg.where(F.col("ActiveThrough").isNull()).select(
-        F.col("Code").alias("_code"), F.col("CarrierID").alias("_sid"), F.col("MergedInto").alias("_smerged")
-    )
-    fam = reg.select("CarrierID", F.col("CarrierID").alias("FamilyID"), F.col("MergedInto").alias("_next"))
-    for _ in range(max_depth):
-        step = fam.join(F.broadcast(survivors), F.col("_next") == F.col("_code"), "left")
-        fam = step.select(
-            "CarrierID",
-            F.when(F.col("_sid").isNotNull(), F.col("_sid")).otherwise(F.col("FamilyID")).alias("FamilyID"),
-            F.when(F.col("_sid").isNotNull() & (F.col("_sid") != F.col("FamilyID")), F.col("_smerged")).alias("_next"),
-        )
-    return fam.select("CarrierID", "FamilyID")
+    rows = registry.select("CarrierID", "Code", "MergedInto", "ActiveThrough").collect()
+    by_code = {r["Code"]: r for r in rows if r["ActiveThrough"] is not None and r["MergedInto"] is not None}
+    by_code |= {r["Code"]: r for r in rows if r["ActiveThrough"] is None}
+    family = []
+    for row in rows:
+        seen, last = {row["CarrierID"]}, row
+        while (following := by_code.get(last["MergedInto"])) is not None:
+            if following["CarrierID"] in seen:
+                raise ValueError(f"carrier {row['CarrierID']} merges into itself")
+            seen.add(following["CarrierID"])
+            last = following
+        family.append((row["CarrierID"], last["CarrierID"]))
+    return registry.sparkSession.createDataFrame(family, "CarrierID int, FamilyID int")
 
 
 # ---------------------------------------------------------------- airframes

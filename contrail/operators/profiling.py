@@ -54,34 +54,19 @@ def value_counts(df: DataFrame, exprs: dict[str, F.Column]) -> DataFrame:
     return df.select(pairs).groupBy("Expression", "Value").agg(F.count(F.lit(1)).alias("Rows"))
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct non-NULL values and exact NULL count of every column.
-
-    Rows are unpivoted to (column, value) pairs and a HyperLogLog++ sketch is
-    kept per column: a keyed aggregate with one small state per column and
-    task, which Spark can spill.  Columns whose estimate is below
-    ``exact_below`` are then counted exactly from their distinct pairs, so
-    low-cardinality columns never carry sketch error.
+def approx_distinct_profile(df: DataFrame) -> DataFrame:
+    """Approximate distinct non-NULL values and exact NULL count of every column, in one pass.
+
+    Rows are unpivoted to (column, value) pairs and one theta sketch is kept per
+    column: exact for small sets, within about one percent for large ones.
     """
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("ColumnName"), F.col(c).cast("string").alias("_v")) for c in df.columns
     ])))
-    sketch = pairs.groupBy("ColumnName").agg(
-        F.approx_count_distinct("_v", rsd).alias("_approx"), F.count_if(F.col("_v").isNull()).alias("NullRows")
-    )
-    from contrail.sources.tables import materialize
-
-    sketch = materialize(sketch)
-    small = [r["ColumnName"] for r in sketch.where(F.col("_approx") < exact_below).select("ColumnName").collect()]
-    exact = (
-        pairs.where(F.col("ColumnName").isin(small) & F.col("_v").isNotNull())
-        .distinct()
-        .groupBy("ColumnName")
-        .agg(F.count(F.lit(1)).alias("_exact"))
+    return pairs.groupBy("ColumnName").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("_v", 14)).cast("double").alias("ApproxDistinct"),
+        F.count_if(F.col("_v").isNull()).alias("NullRows"),
     )
-    out = sketch.join(exact, "ColumnName", "left")
-    value = F.when(F.col("ColumnName").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_approx"))
-    return out.select("ColumnName", value.cast("double").alias("ApproxDistinct"), "NullRows")
 
 
 def preview(df: DataFrame, n: int = 5, columns: list[str] | None = None, distinct: bool = False) -> DataFrame:

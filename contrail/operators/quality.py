@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.sources.tables import materialize
 from contrail.functions import as_count, as_flag, as_int, as_minutes, clock_minutes, is_data_row, read_decimal, real_date
 from contrail.operators.dimensions import stack_roles
 from contrail.schemas import CLOCK_COLUMNS, COUNT_COLUMNS, FACT_COLUMNS, FLAG_COLUMNS, MINUTE_COLUMNS
@@ -191,7 +192,7 @@ def wheel_time_quarantine(fact_with_raw: DataFrame, at, start_id: int = 1) -> Da
         .when(on_bad, F.lit("unparseable WheelsOn"))
     )
     rows = fact_with_raw.where(off_bad | on_bad)
-    payload = F.to_json(F.struct(*[F.col(c) for c in FACT_COLUMNS if c != "FlightMonth"], "WheelsOff", "WheelsOn"),
+    payload = F.to_json(F.struct(*[F.col(c) for c in FACT_COLUMNS], "WheelsOff", "WheelsOn"),
                         {"ignoreNullFields": "true"})
     q = rows.select(
         "FlightKey",
@@ -207,10 +208,11 @@ def wheel_time_quarantine(fact_with_raw: DataFrame, at, start_id: int = 1) -> Da
 def sequence_ids(df: DataFrame, name: str, order: list[str], start: int = 1) -> DataFrame:
     """Consecutive ids from ``start`` without a global window.
 
-    Rows are range-partitioned on ``order``; each partition numbers its own rows,
-    and per-partition counts (one row per partition) give the offsets.
+    Rows are range-partitioned on ``order`` and stored with the number of their
+    partition, since a second evaluation could cut the ranges elsewhere.  Each
+    partition numbers its own rows, and per-partition counts give the offsets.
     """
-    parts = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    parts = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), "numbered")
     from pyspark.sql import Window
 
     local = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))

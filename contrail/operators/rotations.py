@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.operators.stats import exact_mean
 from contrail.schemas import CAUSES
 
 TAIL = "TailNumber"
@@ -166,7 +167,7 @@ def continuous_hops(fact: DataFrame) -> DataFrame:
     per_tail = chains.groupBy(TAIL).agg(
         F.sum("_len").alias("Legs"), F.count(F.lit(1)).alias("Chains"), F.max("_len").cast("int").alias("MaxContinuousHops")
     )
-    avg = F.round(F.col("Legs").cast("decimal(38,6)") / F.col("Chains").cast("decimal(38,0)"), 2).cast("decimal(10,2)")
+    avg = exact_mean(F.col("Legs"), F.col("Chains"))
     return per_tail.select(TAIL, F.col("Legs").cast("long"), "Chains", "MaxContinuousHops", avg.alias("AvgContinuousHops"))
 
 

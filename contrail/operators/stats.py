@@ -12,9 +12,14 @@ def half_up(value: F.Column, scale: int = 2, precision: int = 10) -> F.Column:
 
 
 def exact_mean(total: F.Column, count: F.Column, scale: int = 2) -> F.Column:
-    """``total / count`` rounded half up, computed in decimal so no binary float rounding leaks in."""
-    t = total.cast("decimal(38,6)")
-    return half_up(F.try_divide(t, count.cast("decimal(38,0)")), scale)
+    """``total / count`` of whole numbers, rounded half up once.
+
+    The quotient is taken in whole units of the last place, so that no earlier
+    rounding, decimal or binary, can tip it over.
+    """
+    units = F.abs(total.cast("decimal(27,0)")) * F.lit(2 * 10**scale).cast("decimal(9,0)") + count
+    whole = F.call_function("div", units, F.nullif(2 * count, F.lit(0)))
+    return (F.signum(total).cast("int") * whole / F.lit(10**scale)).cast(f"decimal(10,{scale})")
 
 
 def airframe_stats(fact: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ leave part of a month.  One writer is assumed; rerun with ``force`` to repair.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +104,10 @@ def load_months(
     ``refresh`` off, airframe and carrier statistics are left for the caller
     to refresh once after several passes.
     """
+    if months is not None:
+        # a prefix reaches the scan as a pushed filter; the month taken from the whole name doesn't
+        named = [F.col("SourceFile").startswith(f"otp_{m // 100:04d}_{m % 100:02d}") for m in months]
+        staged = staged.where(reduce(or_, named, F.lit(False)))
     batches = with_file_month(staged)
     if months is not None:
         batches = batches.where(F.col("FileMonth").isin([int(m) for m in months]))
@@ -207,8 +214,9 @@ def backfill_months(
 
     Months are loaded in passes of ``months_per_pass``; after each pass its
     outcomes are appended to ``_progress``.  A restart skips recorded months.
-    A month's fact partition left by a pass that stopped before recording is
-    reloaded with ``force`` so the end state does not depend on where it stopped.
+    Months that are already stored stay as they are.  Only those that a pass had
+    started and not recorded when it stopped are reloaded with ``force``, so the end
+    state does not depend on where it stopped.
     Statistics are refreshed once, after the last pass (also on a restart that
     finds every month recorded, since a stop may have come just before it).
     """
@@ -221,11 +229,17 @@ def backfill_months(
     done = set()
     if table_exists(spark, progress_path):
         done = {r["FlightMonth"] for r in spark.read.parquet(progress_path).select("FlightMonth").collect()}
+    started_path = table_path(warehouse, "_started")
+    started = {r["FlightMonth"] for r in read_or_empty(spark, started_path, "FlightMonth int").collect()} - done
     pending = [m for m in months if m not in done]
     for i in range(0, len(pending), months_per_pass):
         chunk = pending[i : i + months_per_pass]
-        result = load_months(spark, staged, registry, warehouse, chunk, force=True, refresh=False)
-        append_rows(result.select("FlightMonth", "Outcome", "ErrorCode", "DuplicateKeys"), progress_path)
+        present = set(stored_months(spark, warehouse))
+        append_rows(spark.createDataFrame([(m,) for m in chunk if m not in present], "FlightMonth int"), started_path)
+        for force in (False, True):
+            if part := [m for m in chunk if (m in started) == force]:
+                result = load_months(spark, staged, registry, warehouse, part, force=force, refresh=False)
+                append_rows(result.select("FlightMonth", "Outcome", "ErrorCode", "DuplicateKeys"), progress_path)
     refresh_statistics(spark, warehouse)
     progress = spark.read.schema(schema).parquet(progress_path) if table_exists(spark, progress_path) else spark.createDataFrame([], schema)
     fact = read_warehouse_table(spark, warehouse, "fact_flight")
@@ -254,20 +268,27 @@ def monthly_load_job(
 ) -> DataFrame:
     """Load one month into a warehouse (a fresh one by default); table counts and the fact outcome.
 
-    A failed or rejected month is reported in ``FactOutcome`` rather than raised.
+    Raises when the month has no files, errs or is rejected; the fact is unchanged then.
     """
     staged, registry = _inputs(spark, root)
     wh = _warehouse_folder(spark, warehouse)
-    return load_month(spark, staged, registry, wh, year, month, force, raise_errors=False)
+    return load_month(spark, staged, registry, wh, year, month, force)
 
 
 def fact_month_load_job(
     spark: SparkSession, root: str, year: int = 2003, month: int = 1, force: bool = False, warehouse: str | None = None
 ) -> DataFrame:
-    """Write one month of the fact (dimensions first) and summarise the fact step."""
+    """Write one month of the fact (dimensions first) and summarise the fact step.
+
+    Raises when the month has no files or no row of its own; a rejected month is reported.
+    """
     staged, registry = _inputs(spark, root)
     wh = _warehouse_folder(spark, warehouse)
-    return fact_month_result(load_months(spark, staged, registry, wh, [year * 100 + month], force))
+    result = load_months(spark, staged, registry, wh, [year * 100 + month], force)
+    row = result.first()
+    if row is None or row["Outcome"] == "error":
+        raise LoadError(f"month {year * 100 + month} has nothing to load", 50002 if row is None else row["ErrorCode"])
+    return fact_month_result(result)
 
 
 def backfill_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

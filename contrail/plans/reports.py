@@ -316,7 +316,7 @@ def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:
 
     return run_latest_revisions(
         spark, root, shared_scratch(spark, "revisions"), shared_scratch(spark, "revisions-ckpt"),
-        file_glob="ontime_revisions.parquet",
+        file_glob="ontime_revisions.parque*",
     )
 
 

@@ -11,5 +11,5 @@
 SELECT FlightMonth, count(*) AS LateArrivals, count(*) FILTER (WHERE anypos) AS WithCauses,
        count(*) FILTER (WHERE allzero) AS ZeroFilled, count(*) FILTER (WHERE allnull) AS Missing,
        count(*) FILTER (WHERE NOT anypos AND NOT allzero AND NOT allnull) AS Other,
-       count(*) FILTER (WHERE NOT allnull AND total <> ArrDelay) AS Mismatched
+       count(*) FILTER (WHERE anypos AND total <> ArrDelay) AS Mismatched
 FROM l GROUP BY 1
