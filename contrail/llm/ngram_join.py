@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from contrail.llm import words
 from contrail.llm.arrays import dealt, slots, summed, whole_groups
 from contrail.llm.components import connected_components
+from contrail.llm.marks import perhaps_listed
 from contrail.sources.tables import Scratch, materialize
 
 #: log2 of the number of counters that order n-grams by frequency.
@@ -289,12 +290,14 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
         )
         shared = rare.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1")
         meeting = dealt(rare, shared, "gram", BLOCK_ROWS).join(classes.select("id", "signature"), "id").select("block", "id", "signature")
-        candidates = connected_components(
+        groups = connected_components(
             meeting.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_meet, "a long, b long")
-        ).join(classes.select("id", "size", "copies"), "id")
+        )
+        candidates = groups.join(classes.select("id", "size", "copies"), "id")
         blocks = dealt(candidates, candidates.groupBy("component").agg(F.sum("size").alias("total")), "component", BLOCK_NGRAMS)
         linked = scratch.keep(
-            texts.join(blocks.select("id", "copies", "block", "side"), "id")
+            perhaps_listed(texts, groups, "id")
+            .join(blocks.select("id", "copies", "block", "side"), "id")
             .repartition("block")
             .sortWithinPartitions("block")
             .mapInArrow(_compare(counts, width, percent), "id long, root long, links long"),

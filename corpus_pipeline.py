@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import toxicity
 from contrail.llm.decontaminate import find_contamination
+from contrail.llm.marks import not_listed
 from contrail.llm.mixing import mix_sources
 from contrail.llm.ngram_join import ngram_jaccard_join
 from contrail.llm.queries import toxicity_labels
@@ -25,13 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     copies = ngram_jaccard_join(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return not_listed(docs, copies, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
     leaks = find_contamination(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return not_listed(docs, materialize(leaks, "leaking-documents"), "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from contrail.llm import toxicity
 from contrail.llm.chat import escape, format_conversations, instruction_template, render_turns, training_digest, unescape
 from contrail.llm.decontaminate import common_words_in_order, find_contamination
 from contrail.llm.licences import scan_licences
+from contrail.llm.marks import not_listed, perhaps_listed
 from contrail.llm.mixing import mix_sources, route, source_targets
 from contrail.llm.ngram_join import ngram_jaccard_join
 from contrail.llm.sharding import shard_documents
@@ -57,6 +58,16 @@ def test_ngram_join_finds_every_link(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == {a: (len(sets[a]), component[a], len(linked[a])) for a in sets}
 
 
+def test_listed_rows_are_told_apart(spark):
+    docs = spark.createDataFrame([(k, "x", k) for k in [None, *range(-500, 500), 7, 7]], "doc_id long, text string, _n long")
+    ids = docs.where("doc_id % 7 = 0").select("doc_id")
+    left = [r.doc_id for r in not_listed(docs, ids, "doc_id").collect()]
+    assert sorted(left, key=str) == sorted([None, *(k for k in range(-500, 500) if k % 7)], key=str)
+    near = [r.doc_id for r in perhaps_listed(docs, ids, "doc_id").collect()]
+    assert {k for k in range(-500, 500) if k % 7 == 0} <= set(near) and near.count(7) == 3 and len(near) < 200
+    assert not_listed(docs, ids.limit(0), "doc_id").count() == docs.count()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ngram_jaccard_join(empty).count() == 0
