@@ -100,10 +100,10 @@ def date_span(batch: DataFrame) -> DataFrame:
 
 def dim_date_build(batch: DataFrame) -> DataFrame:
     """Calendar dimension spanning the batch's valid dates; raises 50002 without one."""
-    span = date_span(batch)
-    if span.where(F.col("MinDate").isNotNull()).isEmpty():
+    span = date_span(batch).first()
+    if span["MinDate"] is None:
         raise LoadError("batch has no valid FlightDate", 50002)
-    return calendar_attributes(day_spine(span))
+    return calendar_attributes(day_spine(batch.sparkSession.createDataFrame([span], "MinDate date, MaxDate date")))
 
 
 def holiday_calendar(dim_date: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -30,11 +30,15 @@ def column_ranges(df: DataFrame, columns: list[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, candidates: dict[str, list[str]]) -> DataFrame:
     """Rows and exact distinct tuples per candidate key; NULL parts compare equal.
 
-    All candidates are counted in one aggregation: each is a distinct count of a
-    struct of its columns (a struct is never NULL, and NULL fields group together).
+    All candidates are counted in one aggregation, each by the SHA-256 digest of its
+    columns, so that 32 bytes a row and candidate are shuffled however wide it is.
     """
+
+    def digest(cols: list[str]) -> F.Column:
+        return F.unhex(F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))
+
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_distinct(F.struct(*cols)).alias(f"{name}|d") for name, cols in candidates.items()]
+    aggs += [F.count_distinct(digest(cols)).alias(f"{name}|d") for name, cols in candidates.items()]
     wide = df.agg(*aggs)
     long = wide.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("Candidate"), F.col("_rows").alias("Rows"), F.col(f"`{n}|d`").alias("DistinctValues"))

@@ -37,18 +37,20 @@ def check_primary_key(batch_fact: DataFrame, stored: DataFrame | None = None, ke
     """Keys occurring more than once in the batch, or once and already stored.
 
     ``DistinctVersions`` counts distinct full rows per key: exact repeats give 1.
-    Distinct rows are formed before the per-key count, so a heavily repeated
-    key aggregates on the map side.
+    Keys are counted alone first; whole rows are compared only for those that repeat.
     """
-    cols = [c for c in batch_fact.columns]
-    versions = batch_fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(key).agg(F.sum("_n").alias("Occurrences"), F.count(F.lit(1)).alias("DistinctVersions"))
+    found = batch_fact.groupBy(key).agg(F.count(F.lit(1)).alias("Occurrences"))
     if stored is None:
-        out = per_key.withColumn("StoredRows", F.lit(0).cast("long"))
-        return out.where(F.col("Occurrences") > 1)
-    stored_counts = stored.groupBy(key).agg(F.count(F.lit(1)).alias("StoredRows"))
-    out = per_key.join(stored_counts, key, "left").withColumn("StoredRows", F.coalesce("StoredRows", F.lit(0)).cast("long"))
-    return out.where((F.col("Occurrences") > 1) | (F.col("StoredRows") > 0))
+        found = found.withColumn("StoredRows", F.lit(0).cast("long"))
+    else:
+        stored_counts = stored.groupBy(key).agg(F.count(F.lit(1)).alias("StoredRows"))
+        found = found.join(stored_counts, key, "left").withColumn("StoredRows", F.coalesce("StoredRows", F.lit(0)).cast("long"))
+    found = materialize(found.where((F.col("Occurrences") > 1) | (F.col("StoredRows") > 0)), "repeated-keys")
+    repeated = found.where(F.col("Occurrences") > 1).select(F.col(key).alias("_key"))
+    rows = batch_fact.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = rows.distinct().groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_versions"))
+    out = found.join(versions, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return out.select(key, "Occurrences", F.coalesce("_versions", F.lit(1)).cast("long").alias("DistinctVersions"), "StoredRows")
 
 
 def check_columns(rules: list[tuple[str, str, str, Column, DataFrame]]) -> DataFrame:
@@ -90,18 +92,18 @@ def null_and_length_check(fact: DataFrame, staged: DataFrame) -> DataFrame:
 def check_foreign_keys(fact: DataFrame, refs: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """Fact rows whose reference has no dimension row, per reference kind and missing value.
 
-    ``refs`` maps a kind to (fact column, dimension, dimension key).  Missing
-    values are found with a ``left_anti`` join per kind, after reducing the fact
-    to counts per distinct value; a NULL value is always missing.
+    ``refs`` maps a kind to (fact column, dimension, dimension key).  One scan reduces
+    the fact to counts per kind and distinct value, and one ``left_anti`` join finds the
+    missing ones; a NULL value is always missing.
     """
-    parts = []
-    for kind, (col, dim, key) in refs.items():
-        counts = fact.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("Rows"))
-        keys = dim.select(F.col(key).alias("_v")).distinct()
-        missing = counts.join(keys, "_v", "left_anti")
-        text = F.date_format("_v", "yyyy-MM-dd") if col == "FlightDate" else F.col("_v").cast("string")
-        parts.append(missing.select(F.lit(kind).alias("Reference"), text.alias("KeyValue"), "Rows"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def pair(kind: str, column: str) -> list[Column]:
+        return [F.lit(kind).alias("Reference"), F.col(column).cast("string").alias("KeyValue")]
+
+    used = fact.select(F.inline(F.array(*[F.struct(*pair(kind, col)) for kind, (col, _, _) in refs.items()])))
+    counts = used.groupBy("Reference", "KeyValue").agg(F.count(F.lit(1)).alias("Rows"))
+    known = reduce(DataFrame.unionByName, [dim.select(*pair(kind, key)) for kind, (_, dim, key) in refs.items()])
+    return counts.join(known, ["Reference", "KeyValue"], "left_anti")
 
 
 def conversion_audit(rows: DataFrame, pairs: dict[str, tuple[str, Column]]) -> DataFrame:
@@ -271,7 +273,8 @@ def check_batch(batch: DataFrame, year: int, month: int) -> DataFrame:
     """Refuse a batch with no real date (50002) or no row in the month (50001); else its summary."""
     from contrail.operators.dimensions import LoadError
 
-    summary = batch_precheck(batch, year, month).first()
-    if summary["ErrorCode"] is not None:
-        raise LoadError(f"batch {year}-{month:02d} refused", summary["ErrorCode"])
-    return batch_precheck(batch, year, month)
+    summary = batch_precheck(batch, year, month)
+    row = summary.first()
+    if row["ErrorCode"] is not None:
+        raise LoadError(f"batch {year}-{month:02d} refused", row["ErrorCode"])
+    return batch.sparkSession.createDataFrame([row], summary.schema)

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import datetime as _dt
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import as_count, as_flag, as_minutes, flight_key, is_data_row, real_date, yyyymm
-from contrail.functions.columns import is_data_row_sql
 from contrail.operators import dimensions as dims
 from contrail.operators import fact as fact_ops
 from contrail.operators import profiling as prof
 from contrail.operators import quality as qa
-from contrail.plans.reports import carrier_registry, loaded_fact, staged_rows
+from contrail.plans.reports import carrier_registry, staged_rows
 from contrail.schemas import COUNT_COLUMNS, FACT_COLUMNS, FLAG_COLUMNS, MINUTE_COLUMNS, STAGED_COLUMNS
 from contrail.sources.staged import month_batch, with_file_month
 from contrail.sources.tables import materialize
@@ -44,7 +42,8 @@ def tail_sentinels_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_precheck_report(spark: SparkSession, root: str, year: int = 2004, month: int = 2) -> DataFrame:
-    return qa.batch_precheck(month_batch(staged_rows(spark, root), year, month), year, month)
+    """The summary of a month's batch; raises when nothing in it can load."""
+    return qa.check_batch(month_batch(staged_rows(spark, root), year, month), year, month)
 
 
 def primary_key_report(spark: SparkSession, root: str) -> DataFrame:
@@ -196,15 +195,9 @@ def quarantine_routing(staged: DataFrame) -> DataFrame:
     )
 
 
-@lru_cache(maxsize=8)
-def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine table of a data folder's staged rows, written once per session to the shared folder."""
-    return materialize(quarantine_routing(staged_rows(spark, root)), "quarantine")
-
-
 def quarantine_routing_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine table (every failing row with its first reason) and return it."""
-    return quarantine_table(spark, root)
+    return materialize(quarantine_routing(staged_rows(spark, root)), "quarantine")
 
 
 def quarantine_replay(quarantined: DataFrame, fact: DataFrame) -> DataFrame:
@@ -213,7 +206,8 @@ def quarantine_replay(quarantined: DataFrame, fact: DataFrame) -> DataFrame:
     The raw row is restored from its JSON payload (an exact round trip of the
     staged columns), a ``/`` in the date becomes ``-``, and the row is typed
     like any other.  A row replays when its key is absent from its own month;
-    one row per key and month replays, so a second replay adds nothing.
+    one row per key and month replays, a late row before one with a repaired date,
+    so a second replay adds nothing.
     """
     from pyspark.sql.types import StringType, StructField, StructType
 
@@ -227,13 +221,11 @@ def quarantine_replay(quarantined: DataFrame, fact: DataFrame) -> DataFrame:
     typed = fact_ops.fact_flight_build(raw, keep=["FailedRule", "RowData"])
     stored = fact.select("FlightKey", "FlightMonth").distinct()
     fresh = typed.join(stored, ["FlightKey", "FlightMonth"], "left_anti")
-    first = fresh.groupBy("FlightKey", "FlightMonth").agg(F.min(F.struct("RowData", *[c for c in fresh.columns if c not in ("FlightKey", "FlightMonth", "RowData")])).alias("_m"))
-    return first.select("FlightKey", "FlightMonth", "_m.*")
-
-
-def quarantine_replay_report(spark: SparkSession, root: str) -> DataFrame:
-    replayed = quarantine_replay(quarantine_table(spark, root), loaded_fact(spark, root))
-    return replayed.select("FlightKey", "FlightDate", "CarrierID", "OriginAirportID", "FlightMonth", "FailedRule")
+    order = ["_repaired", "RowData"]
+    rest = [c for c in fresh.columns if c not in ("FlightKey", "FlightMonth", "RowData")]
+    fresh = fresh.withColumn("_repaired", F.col("FailedRule") == "unparseable FlightDate")
+    first = fresh.groupBy("FlightKey", "FlightMonth").agg(F.min(F.struct(*order, *rest)).alias("_m"))
+    return first.select("FlightKey", "FlightMonth", "_m.*").drop("_repaired")
 
 
 def json_lines(fact: DataFrame) -> DataFrame:
@@ -241,10 +233,6 @@ def json_lines(fact: DataFrame) -> DataFrame:
     return fact.select("FlightKey", F.to_json(F.struct(*fact.columns), {"ignoreNullFields": "true"}).alias("Json"))
 
 
-def data_rows_only(staged: DataFrame) -> DataFrame:
-    return staged.where(F.expr(is_data_row_sql()))
-
-
 def json_export_job(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
                     folder: str | None = None) -> DataFrame:
     """Write fact rows as JSON lines (NULL fields left out) and read back what was written."""

@@ -156,16 +156,15 @@ def refresh_statistics(spark: SparkSession, warehouse: str) -> None:
     theirs.  The new tables are checkpointed before they replace the old ones.
     """
     fact = read_warehouse_table(spark, warehouse, "fact_flight")
-    for name, stats, keys in (
-        ("dim_airframe", airframe_stats(fact), ["TailNumber"]),
-        ("dim_carrier", carrier_fleet(fact), ["CarrierID"]),
-    ):
-        path = table_path(warehouse, name)
-        if not table_exists(spark, path):
-            continue
-        current = read_warehouse_table(spark, warehouse, name)
-        updated = materialize(update_from(current, stats, keys))
-        replace_table(updated, path)
+    refresh_table(spark, warehouse, "dim_airframe", airframe_stats(fact), ["TailNumber"])
+    refresh_table(spark, warehouse, "dim_carrier", carrier_fleet(fact), ["CarrierID"])
+
+
+def refresh_table(spark: SparkSession, warehouse: str, name: str, stats: DataFrame, keys: list[str]) -> None:
+    """Rewrite a stored dimension, if there is one, with new values for the rows that ``stats`` matches."""
+    path = table_path(warehouse, name)
+    if table_exists(spark, path):
+        replace_table(materialize(update_from(read_warehouse_table(spark, warehouse, name), stats, keys)), path)
 
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -302,17 +301,6 @@ def period_exists(spark: SparkSession, warehouse: str, year: int, month: int) ->
     return (year * 100 + month) in stored_months(spark, warehouse)
 
 
-def refresh_hops(spark: SparkSession, warehouse: str) -> None:
-    """Store each airframe's longest and average chain of connected legs in ``dim_airframe``."""
-    from contrail.operators.rotations import continuous_hops
-
-    fact = read_warehouse_table(spark, warehouse, "fact_flight")
-    hops = continuous_hops(fact).select("TailNumber", "MaxContinuousHops", "AvgContinuousHops")
-    path = table_path(warehouse, "dim_airframe")
-    current = read_warehouse_table(spark, warehouse, "dim_airframe")
-    replace_table(materialize(update_from(current, hops, ["TailNumber"])), path)
-
-
 def load_period(
     spark: SparkSession, df: DataFrame, target: str, year: int, month: int, force: bool = False, column: str = "FlightMonth"
 ) -> str:

@@ -17,39 +17,40 @@ from pyspark.sql import functions as F
 from contrail.functions import is_data_row
 from contrail.operators import dimensions as dims
 from contrail.operators import measures as M
+from contrail.operators import network
 from contrail.operators import rotations as R
 from contrail.operators import stats as S
 from contrail.plans.warehouse import Warehouse, backfilled_warehouse, with_file_month
 from contrail.sources.staged import read_staged
-from contrail.sources.tables import read_table
+from contrail.sources.tables import materialize, read_table, table_state
 
 
-@lru_cache(maxsize=32)
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The staged rows of a data folder (the scan is planned once per session and folder)."""
+    """The staged rows of a data folder."""
     return read_staged(spark, root)
 
 
-@lru_cache(maxsize=32)
 def carrier_registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "carrier_registry")
 
 
 # Raw columns some reports need beside the typed fact.
-RAW_EXTRAS = ["CancellationCode", "CRSDepTime"]
+RAW_EXTRAS = ["CancellationCode", "CRSDepTime", *network.DIVERSION_COLUMNS]
 
 
-@lru_cache(maxsize=8)
 def loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse after loading every month of the folder's staged rows.
 
-    Derived once per session and folder: each table is written to the shared
-    checkpoint folder when first used and read back, so the reports of a
+    Derived once per session and state of the folder's tables: each table is written to the
+    shared checkpoint folder when first used and read back, so the reports of a
     session scan compact typed Parquet instead of re-deriving it from raw text,
     as they would read the stored warehouse in production.
     """
-    from contrail.sources.tables import materialize
+    return _warehouse_of(spark, root, *(table_state(spark, root, name) for name in ("ontime_rows", "carrier_registry")))
+
 
+@lru_cache(maxsize=8)
+def _warehouse_of(spark: SparkSession, root: str, *state: tuple[int, int, int]) -> Warehouse:
     return backfilled_warehouse(
         staged_rows(spark, root), carrier_registry(spark, root), keep=RAW_EXTRAS,
         store=lambda df, name: materialize(df, f"warehouse-{name}"),
@@ -304,9 +305,27 @@ def airport_city_lookup_report(spark: SparkSession, root: str) -> DataFrame:
     return dims.airport_city_lookup(dim_airport_report(spark, root))
 
 
-def loaded_fact_report(spark: SparkSession, root: str) -> DataFrame:
-    """The loaded fact rows themselves."""
-    return loaded_fact(spark, root)
+# ---------------------------------------------------------------- route network
+
+
+def delay_cause_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.delay_cause_drilldown(loaded_fact(spark, root))
+
+
+def same_route_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.same_route_benchmark(loaded_fact(spark, root))
+
+
+def network_shape_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.network_shape_change(loaded_fact(spark, root))
+
+
+def diversion_alternates_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.diversion_alternates(loaded_fact(spark, root, keep=network.DIVERSION_COLUMNS))
+
+
+def station_recovery_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.station_recovery(loaded_fact(spark, root))
 
 
 def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:

@@ -262,7 +262,7 @@ def backfilled_warehouse(
         dim_airport=lambda: store(new_airports(batches, wh.outcomes), "dim_airport"),
         carrier_members=carrier_members,
         dim_carrier=lambda: update_from(wh.carrier_members, carrier_fleet(wh.fact), ["CarrierID"]),
-        dim_airframe=lambda: update_from(store(new_airframes(batches, wh.outcomes), "airframe_keys"),
-                                         airframe_stats(wh.fact), ["TailNumber"]),
+        airframe_members=lambda: store(new_airframes(batches, wh.outcomes), "airframe_keys"),
+        dim_airframe=lambda: update_from(wh.airframe_members, airframe_stats(wh.fact), ["TailNumber"]),
     )
     return wh

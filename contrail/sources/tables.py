@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> tuple[int, int, int]:
+    """Files, bytes and time of change of a stored table: equal as long as nobody has rewritten it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{name}.parquet"))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = fs.getContentSummary(p)
+    return held.getFileCount(), held.getLength(), fs.getFileStatus(p).getModificationTime()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     jvm = spark.sparkContext._jvm
