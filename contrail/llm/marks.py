@@ -29,6 +29,11 @@ def perhaps_listed(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return _marked(rows, ids, key).where("_marked").drop("_marked")
 
 
+def surely_unlisted(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows that ``perhaps_listed`` leaves out: none of their keys is in ``ids``."""
+    return _marked(rows, ids, key).where("not _marked").drop("_marked")
+
+
 def not_listed(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose key isn't in ``ids``; a null key is in no list."""
     marked = _marked(rows, ids, key)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from contrail.llm import words
 from contrail.llm.arrays import dealt, slots, summed, whole_groups
 from contrail.llm.components import connected_components
-from contrail.llm.marks import perhaps_listed
+from contrail.llm.marks import perhaps_listed, surely_unlisted
 from contrail.sources.tables import Scratch, materialize
 
 #: log2 of the number of counters that order n-grams by frequency.
@@ -282,14 +282,24 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
             "ngram-classes",
         )
 
+        # only the first text of each class takes part from here; the ids of its copies tell the others
+        # apart, so that nearly no text has to be joined with the classes
+        known = texts.where("id is not null")
+        copies = scratch.keep(
+            described.where("id is not null and size > 0").select("id").join(classes.select("id"), "id", "left_anti"), "ngram-copies"
+        )
+        firsts, doubtful = surely_unlisted(known, copies, "id"), perhaps_listed(perhaps_listed(known, copies, "id"), classes, "id")
+        firsts, doubtful = (rows.mapInArrow(_rarest(counts, width, percent), "id long, grams array<long>") for rows in (firsts, doubtful))
         rare = scratch.keep(
-            texts.mapInArrow(_rarest(counts, width, percent), "id long, grams array<long>")
-            .join(classes.select("id"), "id", "left_semi")
-            .select("id", F.explode("grams").alias("gram")),
+            firsts.unionByName(doubtful.join(classes.select("id"), "id", "left_semi")).select("id", F.explode("grams").alias("gram")),
             "ngram-prefixes",
         )
-        shared = rare.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1")
-        meeting = dealt(rare, shared, "gram", BLOCK_ROWS).join(classes.select("id", "signature"), "id").select("block", "id", "signature")
+        shared = scratch.keep(rare.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1"), "shared-ngrams")
+        meeting = (
+            dealt(perhaps_listed(rare, shared, "gram"), shared, "gram", BLOCK_ROWS)
+            .join(classes.select("id", "signature"), "id")
+            .select("block", "id", "signature")
+        )
         groups = connected_components(
             meeting.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_meet, "a long, b long")
         )
