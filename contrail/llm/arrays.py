@@ -1,17 +1,36 @@
-"""Fixed-size arrays summed over all tasks, and groups read from sorted Arrow batches."""
+"""Fixed-size arrays summed over all tasks, and Arrow batches: their size, and groups read from sorted ones."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Values in one row of a distributed array.
 SLOT = 4096
 
+#: Bytes of rows that a Python task is handed at once.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, jobs hand texts to Python by bytes, not by thousands of rows of any length.
+
+    Tasks then need the same memory for short and long texts.  The session's own limit is put back afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, f"{BATCH_BYTES}b")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def slots(values: np.ndarray) -> tuple[list[int], list[bytes]]:
     """An array cut into numbered rows, all-zero rows left out."""

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import words
-from contrail.llm.arrays import dealt, slots, summed, whole_groups
+from contrail.llm.arrays import dealt, slots, small_batches, summed, whole_groups
 from contrail.llm.components import connected_components
 from contrail.llm.marks import perhaps_listed, surely_unlisted
 from contrail.sources.tables import Scratch, materialize
@@ -269,7 +269,7 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, small_batches(spark):
         described = scratch.keep(
             texts.mapInArrow(_describe(width), "id long, size long, digest binary, signature binary, slot int, part binary"), "ngram-sets"
         )

@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
     leaks = find_contamination(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return not_listed(docs, materialize(leaks, "leaking-documents"), "doc_id")
+    return not_listed(docs, leaks, "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
