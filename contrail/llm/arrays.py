@@ -93,8 +93,9 @@ def dealt(rows: DataFrame, totals: DataFrame, group: str, most: int) -> DataFram
     """Deal the rows of each group out in pairs of blocks, so that every two rows meet in one block.
 
     ``totals`` (group, total) gives the weight of each group; a block pair holds about
-    ``2 * most`` of it, however large the group is.  Adds ``block``, and ``side``: 0 or 1 where
-    rows of the two sides are to be compared, 0 for all rows where they are one block.
+    ``2 * most`` of it, however large the group is.  Adds ``block``, and ``side``: 1 or 2 in a pair
+    of two blocks, where only rows of different sides are to be compared (one side may be empty), and
+    0 for all rows where they are one block.
     A row needs an ``id``.
     """
     n = F.greatest(F.lit(1), F.ceil(F.col("total") / most)).cast("int")
@@ -103,6 +104,6 @@ def dealt(rows: DataFrame, totals: DataFrame, group: str, most: int) -> DataFram
         .withColumn("own", F.expr("cast(pmod(xxhash64(id), n) as int)"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumn("block", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-        .withColumn("side", F.expr("int(own > other)"))
+        .withColumn("side", F.expr("int(own <> other) + int(own > other)"))
         .drop("n", "own", "other")
     )

@@ -209,7 +209,7 @@ class PrefixTree:
 def linked_sets(sets: list[np.ndarray], counts: np.ndarray, percent: int, side: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """For each set that has any, the indexes of the other sets similar to it.
 
-    With ``side``, only sets of different sides are compared, each pair from both ends.
+    With ``side`` (1 or 2), only sets of different sides are compared, each pair from both ends.
     """
     tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
     rank = np.empty(len(tokens), dtype=np.int32)
@@ -217,7 +217,7 @@ def linked_sets(sets: list[np.ndarray], counts: np.ndarray, percent: int, side:
     ends = np.cumsum([0, *map(len, sets)])
     ranked = [np.sort(rank[place[a:b]]) for a, b in zip(ends[:-1], ends[1:])]
     present = np.zeros(len(tokens), dtype=np.uint8)
-    halves = [np.arange(len(sets))] if side is None else [np.flatnonzero(side == 0), np.flatnonzero(side == 1)]
+    halves = [np.arange(len(sets))] if side is None else [np.flatnonzero(side == 1), np.flatnonzero(side == 2)]
     for k, stored in enumerate(halves):
         if not len(stored):
             continue

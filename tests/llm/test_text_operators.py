@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from contrail.llm import toxicity
+from contrail.llm import ngram_join, toxicity
 from contrail.llm.chat import escape, format_conversations, instruction_template, render_turns, training_digest, unescape
 from contrail.llm.decontaminate import common_words_in_order, find_contamination
 from contrail.llm.licences import scan_licences
@@ -58,6 +58,13 @@ def test_ngram_join_finds_every_link(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == {a: (len(sets[a]), component[a], len(linked[a])) for a in sets}
 
 
+def test_links_count_once_however_groups_are_dealt(spark, monkeypatch):
+    texts = [" ".join([*prose(2000 + k // 2, 104), "other"][k % 2 :]) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 150)  # two blocks for each pair of texts
+    assert {r.doc_id: (r.component_id, r.n_links) for r in ngram_jaccard_join(docs).collect()} == {k: (k - k % 2, 1) for k in range(60)}
+
+
 def test_listed_rows_are_told_apart(spark):
     docs = spark.createDataFrame([(k, "x", k) for k in [None, *range(-500, 500), 7, 7]], "doc_id long, text string, _n long")
     ids = docs.where("doc_id % 7 = 0").select("doc_id")
