@@ -6,9 +6,11 @@ join finds every link and works in four steps:
 1. Texts with equal sets become one class, known by its smallest id.  The same pass counts
    n-grams in a fixed-size sketch, which gives all tasks one global order, rare first.
 2. Two sets can only reach the threshold if they share one of their rarest n-grams (a
-   known fraction of each set).  Classes that share one and whose 32-byte minhash signatures
-   aren't plainly different form a candidate group, also through others.  Two sets of
-   similarity 0.8 fail the signature test with a chance below 1e-9.
+   known fraction of each set).  Classes that share one and whose signatures aren't plainly
+   different form a candidate group, also through others.  For small sets the signature is a
+   bitmap of their n-grams, in which similar sets can't differ in more places than in n-grams:
+   none is lost.  Larger ones have 64 minhash values, and two sets of similarity 0.8 fail the
+   test with a chance below 1e-9.
 3. Each group is dealt out in pairs of blocks of bounded size.  A task stores the sets of
    its blocks in a prefix tree, common n-grams first, and walks it with each set: sets
    under one node share the overlap counted so far, and a subtree is left as soon as what
@@ -41,6 +43,9 @@ BLOCK_NGRAMS, BLOCK_ROWS = 1_000_000, 50_000
 #: Minhash values of a signature (half a byte each), and how many of them similar sets agree in.
 SIGNATURE, AGREE = 64, 28
 
+#: Sets with fewer n-grams are told apart by bitmaps of so many bits: their few minhash values agree or differ together.
+SMALL, BITMAP = 256, 256
+
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
@@ -50,15 +55,21 @@ _BINS = np.arange(SIGNATURE, dtype=np.uint64) << np.uint64(58)
 
 
 def signature(grams: np.ndarray) -> bytes:
-    """Four bits of the smallest n-gram hash in each of 64 ranges."""
+    """Four bits of the smallest n-gram hash in each of 64 ranges, then a bitmap of all n-grams."""
     low = (np.append(grams, np.uint64(0))[np.searchsorted(grams, _BINS)] & np.uint64(15)).astype(np.uint8)
-    return (low[::2] * 16 + low[1::2]).tobytes()
+    bits = np.zeros(BITMAP, dtype=np.uint8)
+    bits[(grams % np.uint64(BITMAP)).astype(np.int64)] = 1
+    return (low[::2] * 16 + low[1::2]).tobytes() + np.packbits(bits).tobytes()
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which signatures (rows) agree in enough places."""
+def alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets, given by signatures (rows) and sizes, may be similar."""
     differ = a ^ b
-    return ((differ & 15) == 0).sum(axis=-1) + ((differ & 240) == 0).sum(axis=-1) >= AGREE
+    values, bits = differ[..., : SIGNATURE // 2], differ[..., SIGNATURE // 2 :]
+    agree = ((values & 15) == 0).sum(axis=-1) + ((values & 240) == 0).sum(axis=-1) >= AGREE
+    # n-grams that only one of the sets has: at least so many, and in similar sets at most a share of both sizes
+    apart = np.maximum(np.bitwise_count(bits).sum(axis=-1, dtype=np.int64), np.abs(size_a - size_b))
+    return np.where(np.minimum(size_a, size_b) < SMALL, (100 + percent) * apart <= (100 - percent) * (size_a + size_b), agree)
 
 
 def _describe(width: int):
@@ -102,32 +113,36 @@ def _rarest(counts: np.ndarray, width: int, percent: int):
     return run
 
 
-def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(percent: int):
     """For rows that share an n-gram, edges that connect those with like signatures."""
-    for batch, cuts in whole_groups(batches, "block"):
-        ids = batch["id"].to_numpy()
-        signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-        near = np.append(False, alike(signs[1:], signs[:-1]))
-        near[cuts[:-1]] = True
-        broken = np.add.reduceat(~near, cuts[:-1])
-        root = np.repeat(np.array(cuts[:-1]), np.diff(cuts))
-        for k in np.flatnonzero(broken):
-            a, b = cuts[k], cuts[k + 1]
-            if b - a == 2:
-                root[a + 1] = a + 1
-                continue
-            # search outwards from one row at a time; rows already reached are not compared again
-            rest = np.arange(a, b)
-            while len(rest):
-                start, reached, rest = rest[0], [rest[0]], rest[1:]
-                while reached:
-                    row = reached.pop()
-                    root[row] = start
-                    hit = alike(signs[rest], signs[row])
-                    reached += rest[hit].tolist()
-                    rest = rest[~hit]
-        edges = np.unique(np.stack([ids[root], ids])[:, root != np.arange(len(ids))], axis=1)
-        yield pa.RecordBatch.from_pydict({"a": edges[0], "b": edges[1]})
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, cuts in whole_groups(batches, "block"):
+            ids, sizes = batch["id"].to_numpy(), batch["size"].to_numpy()
+            signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+            near = np.append(False, alike(signs[1:], signs[:-1], sizes[1:], sizes[:-1], percent))
+            near[cuts[:-1]] = True
+            broken = np.add.reduceat(~near, cuts[:-1])
+            root = np.repeat(np.array(cuts[:-1]), np.diff(cuts))
+            for k in np.flatnonzero(broken):
+                a, b = cuts[k], cuts[k + 1]
+                if b - a == 2:
+                    root[a + 1] = a + 1
+                    continue
+                # search outwards from one row at a time; rows already reached are not compared again
+                rest = np.arange(a, b)
+                while len(rest):
+                    start, reached, rest = rest[0], [rest[0]], rest[1:]
+                    while reached:
+                        row = reached.pop()
+                        root[row] = start
+                        hit = alike(signs[rest], signs[row], sizes[rest], sizes[row], percent)
+                        reached += rest[hit].tolist()
+                        rest = rest[~hit]
+            edges = np.unique(np.stack([ids[root], ids])[:, root != np.arange(len(ids))], axis=1)
+            yield pa.RecordBatch.from_pydict({"a": edges[0], "b": edges[1]})
+
+    return run
 
 
 class PrefixTree:
@@ -297,11 +312,11 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
         shared = scratch.keep(rare.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1"), "shared-ngrams")
         meeting = (
             dealt(perhaps_listed(rare, shared, "gram"), shared, "gram", BLOCK_ROWS)
-            .join(classes.select("id", "signature"), "id")
-            .select("block", "id", "signature")
+            .join(classes.select("id", "size", "signature"), "id")
+            .select("block", "id", "size", "signature")
         )
         groups = connected_components(
-            meeting.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_meet, "a long, b long")
+            meeting.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_meet(percent), "a long, b long")
         )
         candidates = groups.join(classes.select("id", "size", "copies"), "id")
         blocks = dealt(candidates, candidates.groupBy("component").agg(F.sum("size").alias("total")), "component", BLOCK_NGRAMS)

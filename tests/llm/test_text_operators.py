@@ -58,6 +58,22 @@ def test_ngram_join_finds_every_link(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == {a: (len(sets[a]), component[a], len(linked[a])) for a in sets}
 
 
+def test_short_texts_right_at_the_threshold_are_linked(spark):
+    """Pairs that share 4 of 5 n-grams, of which a few hundredths look unlike by their smallest hashes."""
+    texts = [" ".join(prose(5000 + k // 2, 9)[: 9 - k % 2]) for k in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.component_id, r.n_links) for r in ngram_jaccard_join(docs).collect()} == {k: (k - k % 2, 1) for k in range(4000)}
+
+
+def test_signatures_keep_similar_sets():
+    rng = np.random.default_rng(1)
+    for size in [*range(5, 400, 5)] * 20:
+        grams = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        a, b = np.sort(grams[size // 10 :]), np.sort(grams[: size - (size // 5 - size // 10)])
+        signs = [np.frombuffer(ngram_join.signature(s), dtype=np.uint8) for s in (a, b)]
+        assert ngram_join.alike(*signs, len(a), len(b), 80)
+
+
 def test_links_count_once_however_groups_are_dealt(spark, monkeypatch):
     texts = [" ".join([*prose(2000 + k // 2, 104), "other"][k % 2 :]) for k in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
