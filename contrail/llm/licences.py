@@ -2,8 +2,8 @@
 
 The automaton holds every run of words that occurs in any template.  A text is streamed through
 it once, which gives at each word the longest run that ends there and occurs in a template
-(the matching statistics).  Long runs that continue each other in one template are
-chained; the share of the template that they cover is the template's score.
+(the matching statistics).  Long runs that follow each other closely, and in the order of one
+template, are chained; the share of the template that its best chain covers is its score.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ NOTICES = {
 #: A run counts for a notice from this many words; a notice is found if runs cover this share of it.
 RUN, COVERED = 3, 0.8
 
+#: Words that may stand between two runs of one notice.
+BETWEEN = 20
+
 
 def _tokens(text: str) -> list[int]:
     data = np.frombuffer(text.encode(), dtype=np.uint8)
@@ -51,8 +54,9 @@ def _tokens(text: str) -> list[int]:
 class LicenceAutomaton:
     """Suffix automaton of several token sequences.
 
-    ``places[state]`` gives, for each notice that holds the state's runs, where one ends, and
-    ``ends[state]`` the phrases that end wherever those runs do.
+    ``places[state]`` gives every place (notice, words up to there) where a notice holds the end of
+    the state's runs, with the length of the longest one there, and ``ends[state]`` the phrases that
+    end wherever those runs do.
     """
 
     def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
@@ -61,19 +65,22 @@ class LicenceAutomaton:
         self.n_phrases = len(phrases)
         self.next: list[dict[int, int]] = [{}]
         self.length, self.link = [0], [-1]
-        self.places: list[dict[int, int]] = [{}]
+        self.places: list[dict[tuple[int, int], int]] = [{}]
         whole = {}
         for number, tokens in enumerate(self.templates):
             state = 0
             for at, token in enumerate(tokens):
                 state = self._extend(state, token)
                 if number >= self.n_phrases:
-                    self.places[state].setdefault(number, at + 1)
+                    self.places[state][number, at + 1] = self.length[state]
             whole[number] = state
         by_length = sorted(range(1, len(self.next)), key=self.length.__getitem__)
         for state in reversed(by_length):
-            for number, at in self.places[state].items():
-                self.places[self.link[state]].setdefault(number, at)
+            for place in self.places[state]:
+                self.places[self.link[state]][place] = self.length[self.link[state]]
+        for state in by_length:
+            longer = {place: length for place, length in self.places[self.link[state]].items() if length >= RUN}
+            self.places[state] = longer | self.places[state]
         self.ends: list[list[int]] = [[] for _ in self.next]
         for number in range(self.n_phrases):
             self.ends[whole[number]].append(number)
@@ -131,13 +138,14 @@ class LicenceAutomaton:
 
     def scan(self, tokens: np.ndarray) -> tuple[list[tuple[int, str]], dict[str, float]]:
         """Phrases found (first word, label), and for each notice's label the share covered."""
-        phrases, covered = [], {}
+        phrases, shares = [], {}
+        chains: dict[int, list[tuple[int, int, int]]] = {}  # per notice: word of the text, words of the notice, those covered
         known = np.searchsorted(self.vocabulary, tokens)
         known[known == len(self.vocabulary)] = 0
         known = np.where(self.vocabulary[known] == tokens, known, len(self.vocabulary))
         joined = np.flatnonzero(self.pairs[known[:-1], known[1:]]) if len(tokens) > 1 else []
         if not len(joined):
-            return phrases, covered
+            return phrases, shares
         # only stretches in which all neighbours are neighbours in a template can hold a run of two
         cuts = np.flatnonzero(np.diff(joined) > 1) + 1
         for stretch in np.split(joined, cuts):
@@ -145,16 +153,19 @@ class LicenceAutomaton:
             found = list(self.matches(tokens[begin:end].tolist()))
             for at, state, length in found:
                 phrases += [(begin + at + 1 - len(self.templates[n]), self.labels[n]) for n in self.ends[state]]
-                for number, end_at in self.places[state].items():
-                    if length >= RUN:
-                        done, total = covered.get(number, (0, 0))
-                        start = max(end_at - length, done)  # the chain only goes forward in the template
-                        if end_at > start:
-                            covered[number] = end_at, total + end_at - start
-        shares: dict[str, float] = {}
-        for number, (_, total) in covered.items():
-            label = self.labels[number]
-            shares[label] = max(shares.get(label, 0.0), total / len(self.templates[number]))
+                if length < RUN:
+                    continue
+                here = begin + at
+                for (number, done), longest in self.places[state].items():
+                    if min(length, longest) < RUN:
+                        continue
+                    # the best chain that ends here: this run alone, or after one that ends earlier in both texts
+                    near = [c for c in chains.get(number, ()) if here - c[0] <= RUN + BETWEEN]
+                    total = max((c + min(RUN, here - a, done - b) for a, b, c in near if a < here and b < done), default=RUN)
+                    total = max(total, RUN)
+                    chains[number] = [*near, (here, done, total)]
+                    label = self.labels[number]
+                    shares[label] = max(shares.get(label, 0.0), total / len(self.templates[number]))
         return phrases, shares
 
 

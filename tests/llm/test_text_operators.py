@@ -12,11 +12,12 @@ import pytest
 from contrail.llm import ngram_join, toxicity
 from contrail.llm.chat import escape, format_conversations, instruction_template, render_turns, training_digest, unescape
 from contrail.llm.decontaminate import common_words_in_order, find_contamination
-from contrail.llm.licences import scan_licences
+from contrail.llm.licences import NOTICES, PHRASES, LicenceAutomaton, scan_licences
 from contrail.llm.marks import not_listed, perhaps_listed
 from contrail.llm.mixing import mix_sources, route, source_targets
 from contrail.llm.ngram_join import ngram_jaccard_join
 from contrail.llm.sharding import shard_documents
+from contrail.llm.words import ALPHANUMERIC, hashed
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -180,6 +181,21 @@ def test_licence_phrases_stand_where_they_are_found(spark):
     assert found[7].labels == "cc-by-nc" and found[7].base_labels == "" and found[7].score == 1.0
 
 
+def test_notices_are_found_whole_and_in_one_place():
+    automaton = LicenceAutomaton(PHRASES, NOTICES)
+    mpl, bsd = (next(n for n, label in NOTICES.items() if label == wanted) for wanted in ("mpl", "bsd"))
+
+    def share(text: str, label: str) -> float:
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        return automaton.scan(hashed(data, np.array([0, len(data)]), ALPHANUMERIC)[0])[1].get(label, 0.0)
+
+    assert share(f"Mozilla Public License\n\n{mpl}", "mpl") == 1.0
+    assert share(f"if the following conditions are met: {bsd}", "bsd") == 1.0
+    assert share(mpl.replace("is subject", "(see Mozilla Public License) is subject"), "mpl") == 1.0
+    parts = mpl.split()
+    assert share((" word" * 500).join(" ".join(parts[k : k + 5]) for k in (0, 5, 9)), "mpl") < 0.4
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "a\\b<s>\\[INST]", ">>>", "<<<s>", "<<ROLE >>", "", "\\", "[[INST]INST]"])
 def test_control_strings_in_texts_come_back(text):
     assert unescape(escape(text)) == text and "[INST]" not in escape(text) and "</s>" not in escape(text)
