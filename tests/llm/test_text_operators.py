@@ -139,6 +139,18 @@ def test_benchmark_items_are_found_inside_documents(spark, rows):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1000 + k, k) for k in range(5)]
 
 
+def test_short_items_of_a_large_benchmark_are_found(spark):
+    """Items of ten words, some of them frequent ones only, stand in documents as they are or with two words changed."""
+    rng = np.random.default_rng(3)
+    text = [[f"w{k}" for k in np.minimum(rng.zipf(1.3, 60), 30_000)] for _ in range(3000)]
+    items = [[f"w{k}" for k in np.minimum(rng.zipf(1.3, 10), 30_000)] for _ in range(3000)]
+    held = [[*i[:3], "new", *i[4:6], "other", *i[7:]] if k % 2 else i for k, i in enumerate(items)]
+    docs = [(k, " ".join(t[:25] + h + t[25:])) for k, (t, h) in enumerate(zip(text, held))]
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert {(k, k) for k in range(3000)} - found == set()
+
+
 def test_paraphrases_need_the_answer(spark, rows):
     item = prose(700, 40)
     changed = [w if k % 3 else f"other{k}" for k, w in enumerate(item)]
