@@ -1,6 +1,8 @@
 """Turn a table of documents into a clean, mixed and sharded training corpus.
 
 Each stage takes (spark, documents so far, folder of the other tables) and returns documents.
+Ids of documents may be null or repeated, so the first stage numbers the rows that it keeps; the
+number is stored with them, and later stages decide and join by it.  The last stage leaves it out.
 """
 
 from __future__ import annotations
@@ -18,34 +20,50 @@ from contrail.llm.sharding import shard_documents
 from contrail.sources.tables import materialize, read_table
 
 
+#: The column that tells rows apart.
+ROW = "row_number"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with stored row numbers, unless it has them already."""
+    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that are more likely toxic than clean."""
-    return toxicity.without_toxic(docs, toxicity.train(docs, toxicity_labels(spark, root)))
+    clean = toxicity.without_toxic(docs, toxicity.train(docs, toxicity_labels(spark, root)))
+    return clean.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = ngram_jaccard_join(docs).where("doc_id <> component_id").select("doc_id")
-    return not_listed(docs, copies, "doc_id")
+    """Keep one row of each group of near copies: that with the smallest id, one without an id only if all are."""
+    docs = numbered(docs)
+    linked = ngram_jaccard_join(docs, ROW).where("n_links > 0").select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = linked.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    copies = materialize(linked.select(ROW).join(kept.select(ROW), ROW, "left_anti"), "copies")
+    return not_listed(docs, copies, ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
-    leaks = find_contamination(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return not_listed(docs, leaks, "doc_id")
+    docs = numbered(docs)
+    leaks = find_contamination(docs, read_table(spark, root, "benchmark"), ROW).select(ROW).distinct()
+    return not_listed(docs, leaks, ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
-    mixed = mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources")))
-    copies = mixed.where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    docs = numbered(docs)
+    mixed = mix_sources(docs.select(ROW, "text", F.array("source").alias("sources")), id_column=ROW)
+    copies = mixed.where("copies > 0").select(ROW, "copies")
+    repeated = docs.join(copies, ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Deal the documents out to eight shards of near equal bytes."""
-    return shard_documents(docs, shards=8)
+    return shard_documents(docs.drop(ROW), shards=8)
 
 
 STAGES = [
