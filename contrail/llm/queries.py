@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.centroids import cluster_vectors
 from contrail.llm.decontaminate import find_contamination
 from contrail.llm.embedding_dedup import embedding_links
+from contrail.llm.exact_copies import exact_copies
 from contrail.llm.licences import scan_licences
 from contrail.llm.main_text import extract_main_text
 from contrail.llm.mixing import mix_sources
 from contrail.llm.ngram_join import ngram_jaccard_join
 from contrail.llm.sharding import shard_documents
+from contrail.llm.token_alignment import align_tokenizers
 from contrail.llm.toxicity import grade_toxicity, train
 from contrail.sources.tables import read_table
 
@@ -67,3 +72,23 @@ def near_copies_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(read_table(spark, root, "pages"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in 16 clusters around moving centroids, in whole numbers."""
+    return cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document.
+
+    ``tokenizers`` is the folder of their files, by default that in TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(read_table(spark, root, "documents"), *files)
+
+
+def copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that are equal but for white space, and which of them stays."""
+    return exact_copies(read_table(spark, root, "documents"))
