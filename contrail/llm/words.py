@@ -15,6 +15,9 @@ import pyarrow as pa
 #: Texts are taken in pieces of about so many bytes; a longer document is a piece of its own.
 PIECE_BYTES = 1 << 20
 
+#: Bytes that are hashed at once, however long a text or a word is.
+WINDOW = 1 << 17
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -29,15 +32,16 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tr
 _RNG = np.random.default_rng(20)
 _CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 0x9E3779B97F4A7C13
+_BACK = pow(_STEP, -1, 1 << 64)
 _PLACES = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd step and of its inverse, modulo 2**64."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the odd step and of its inverse, modulo 2**64, for the places of one window."""
     out = []
-    for base in (_STEP, pow(_STEP, -1, 1 << 64)):
-        steps = np.full(size, base, dtype=np.uint64)
+    for base in (_STEP, _BACK):
+        steps = np.full(WINDOW, base, dtype=np.uint64)
         steps[0] = 1
         out.append(np.cumprod(steps, dtype=np.uint64))
     return out[0], out[1]
@@ -69,6 +73,8 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         end = min(max(end, row + 1), len(column))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    # workers live on after a task; what Arrow holds for reuse would add up in them
+    pa.default_memory_pool().release_unused()
 
 
 def hashed(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +91,22 @@ def hashed(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = SPACED)
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), first
-    size = 1 << max(PIECE_BYTES.bit_length(), int(len(data)).bit_length())
-    up, down = _powers(size)
-    values = np.where(members, _CODES, np.uint64(0))[low]
-    values *= up[: len(values)]
-    return mixed(np.add.reduceat(values, starts) * down[starts]), first
+    up, down = _powers()
+    codes = np.where(members, _CODES, np.uint64(0))
+    sums = np.zeros(len(starts), dtype=np.uint64)
+    for a in range(0, len(low), WINDOW):
+        window = codes[low[a : a + WINDOW]]
+        window *= up[: len(window)]
+        x, y = np.searchsorted(starts, (a, a + len(window)))
+        heads = starts[x:y] - a
+        far, back = np.uint64(pow(_STEP, a, 1 << 64)), np.uint64(pow(_BACK, a, 1 << 64))
+        if x and (begun := window[: heads[0] if y > x else None]).size:
+            # the rest of a word from an earlier window
+            sums[x - 1 : x] += begun.sum(dtype=np.uint64, keepdims=True) * far * places[-1:]
+        if y > x:
+            places = down[heads] * back
+            sums[x:y] = np.add.reduceat(window, heads) * far * places
+    return mixed(sums), first
 
 
 def shingles(words: np.ndarray, first: np.ndarray, width: int) -> Iterator[np.ndarray]:
