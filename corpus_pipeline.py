@@ -20,8 +20,8 @@ from contrail.llm.sharding import shard_documents
 from contrail.sources.tables import materialize, read_table
 
 
-#: The column that tells rows apart.
-ROW = "row_number"
+#: The column that tells rows apart, named so that no column of documents is taken for it.
+ROW = "_corpus_pipeline_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -56,9 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
     docs = numbered(docs)
     mixed = mix_sources(docs.select(ROW, "text", F.array("source").alias("sources")), id_column=ROW)
-    copies = mixed.where("copies > 0").select(ROW, "copies")
-    repeated = docs.join(copies, ROW).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    times = mixed.where("copies > 0").select(ROW, F.sequence(F.lit(1), "copies").alias("_corpus_pipeline_copies"))
+    return docs.join(times, ROW).select(*docs.columns, F.explode("_corpus_pipeline_copies").alias("_corpus_pipeline_copy")).drop("_corpus_pipeline_copy")
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
