@@ -62,10 +62,11 @@ def approx_distinct_profile(df: DataFrame) -> DataFrame:
     """Approximate distinct non-NULL values and exact NULL count of every column, in one pass.
 
     Rows are unpivoted to (column, value) pairs and one theta sketch is kept per
-    column: exact for small sets, within about one percent for large ones.
+    column: exact for small sets, within about one percent for large ones.  Sketches leave
+    out empty text, which is a value here, so that each value goes in behind a fixed character.
     """
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("ColumnName"), F.col(c).cast("string").alias("_v")) for c in df.columns
+        F.struct(F.lit(c).alias("ColumnName"), F.concat(F.lit("="), F.col(c).cast("string")).alias("_v")) for c in df.columns
     ])))
     return pairs.groupBy("ColumnName").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("_v", 14)).cast("double").alias("ApproxDistinct"),

@@ -155,26 +155,30 @@ def integral_measures_check(rows: DataFrame, columns: list[str] | None = None) -
     ])))
 
 
+def strict_conversions() -> dict[str, Column]:
+    """Raw columns of a strict load and their typed values: NULL where the raw value isn't NULL is a failure."""
+    typed: dict[str, Column] = {"FlightDate": real_date("FlightDate")}
+    for c in ["DOT_ID_Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID", "DestAirportID"]:
+        typed[c] = as_int(c)
+    for c in [*MINUTE_COLUMNS, "DivAirportLandings"]:
+        typed[c] = as_minutes(c)
+    for c in ["Cancelled", "Diverted"]:
+        typed[c] = as_flag(c)
+    for raw in CLOCK_COLUMNS.values():
+        typed[raw] = clock_minutes(raw)
+    typed["Tail_Number"] = F.when(F.length("Tail_Number") <= 10, F.col("Tail_Number"))
+    return typed
+
+
 def strict_cast_failures(rows: DataFrame) -> DataFrame:
     """Every non-NULL raw value a strict typed projection would reject, with its row count.
 
     All columns are checked in one scan: failing values are unpivoted to
     (column, text) pairs and counted; an empty result means the strict load passes.
     """
-    rules: dict[str, Column] = {"FlightDate": real_date("FlightDate").isNull()}
-    for c in ["DOT_ID_Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID", "DestAirportID"]:
-        rules[c] = as_int(c).isNull()
-    for c in MINUTE_COLUMNS:
-        rules[c] = read_decimal(c).try_cast("smallint").isNull()
-    rules["DivAirportLandings"] = read_decimal("DivAirportLandings").try_cast("smallint").isNull()
-    for c in ["Cancelled", "Diverted"]:
-        rules[c] = read_decimal(c, 3, 2).isNull()
-    for raw in CLOCK_COLUMNS.values():
-        rules[raw] = clock_minutes(raw).isNull()
-    rules["Tail_Number"] = F.length("Tail_Number") > 10
     fails = F.array(*[
-        F.when(F.col(c).isNotNull() & bad, F.struct(F.lit(c).alias("ColumnName"), F.col(c).alias("RawText")))
-        for c, bad in rules.items()
+        F.when(F.col(c).isNotNull() & typed.isNull(), F.struct(F.lit(c).alias("ColumnName"), F.col(c).alias("RawText")))
+        for c, typed in strict_conversions().items()
     ])
     exploded = rows.select(F.explode(F.filter(fails, lambda x: x.isNotNull())).alias("_f")).select("_f.*")
     return exploded.groupBy("ColumnName", "RawText").agg(F.count(F.lit(1)).alias("Rows"))
@@ -254,21 +258,6 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def cast_strict(rows: DataFrame) -> DataFrame:
-    """The typed projection that fails on a bad value, as a strict load would.
-
-    Raises ``ValueError`` listing the failing values when
-    :func:`strict_cast_failures` finds any; otherwise returns the typed fact.
-    """
-    from contrail.operators.fact import fact_flight_build
-
-    failures = strict_cast_failures(rows)
-    sample = failures.limit(20).collect()
-    if sample:
-        raise ValueError(f"strict typed load fails on {len(sample)}+ values, e.g. {[tuple(r) for r in sample[:5]]}")
-    return fact_flight_build(rows)
-
-
 def check_batch(batch: DataFrame, year: int, month: int) -> DataFrame:
     """Refuse a batch with no real date (50002) or no row in the month (50001); else its summary."""
     from contrail.operators.dimensions import LoadError

@@ -9,17 +9,21 @@ order leaves behind, derived in one pass from the staged rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions import is_data_row
+from contrail.functions import is_data_row, real_date
 from contrail.operators import dimensions as dims
 from contrail.operators import measures as M
 from contrail.operators import network
 from contrail.operators import rotations as R
 from contrail.operators import stats as S
+from contrail.operators.forecast import late_arrival_forecast
+from contrail.operators.key_search import minimal_keys
+from contrail.operators.versions import fact_version_diff, flight_airport_history
 from contrail.plans.warehouse import Warehouse, backfilled_warehouse, with_file_month
 from contrail.sources.staged import read_staged
 from contrail.sources.tables import materialize, read_table, table_state
@@ -342,3 +346,52 @@ def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:
 def fleet_utilisation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier and month: active tails, legs per tail-day and mean same-day ground time."""
     return R.fleet_utilisation(loaded_fact(spark, root))
+
+
+# ---------------------------------------------------------------- forecasts and versions
+
+
+def late_arrival_report(spark: SparkSession, root: str, split: dt.date = dt.date(2006, 1, 1)) -> DataFrame:
+    """The chance of a late arrival for every flight from ``split`` on, learned from earlier ones."""
+    return late_arrival_forecast(loaded_fact(spark, root), split)
+
+
+def flight_airport_history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight with the code and city its airports had on that day."""
+    return flight_airport_history(loaded_fact(spark, root), dims.airport_history_scd2(staged_rows(spark, root)))
+
+
+#: Source columns that may identify a flight.
+KEY_CANDIDATES = ["FlightDate", "DOT_ID_Reporting_Airline", "Flight_Number_Reporting_Airline", "Tail_Number",
+                  "OriginAirportID", "DestAirportID", "CRSDepTime", "CRSArrTime"]
+
+
+def minimal_flight_keys_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest set of source columns that identifies a flight; exactly repeated records count once."""
+    from contrail.schemas import STAGED_COLUMNS
+
+    rows = staged_rows(spark, root).where(is_data_row() & real_date("FlightDate").isNotNull())
+    source = [c for c in STAGED_COLUMNS if c != "SourceFile"]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*source), {"ignoreNullFields": "false"}), 256)).alias("_digest")
+    return minimal_keys(rows.select(digest, *KEY_CANDIDATES).distinct(), KEY_CANDIDATES)
+
+
+def fact_version_diff_report(spark: SparkSession, root: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Flights that differ between two stored fact tables.
+
+    By default those of the loaded fact and of the same fact after the folder's restatements.
+    """
+    from contrail.plans.load import table_path, write_warehouse
+    from contrail.plans.revisions import upsert_revisions
+    from contrail.schemas import FACT_COLUMNS
+    from contrail.sources.tables import replace_table, shared_scratch
+
+    if old is None:
+        old = shared_scratch(spark, "fact")
+        replace_table(loaded_fact(spark, root), old, ["FlightMonth"])
+    if new is None:
+        warehouse = shared_scratch(spark, "warehouse")
+        write_warehouse(spark, loaded_warehouse(spark, root), warehouse)
+        upsert_revisions(spark, read_table(spark, root, "ontime_revisions"), carrier_registry(spark, root), warehouse)
+        new = table_path(warehouse, "fact_flight")
+    return materialize(fact_version_diff(*[spark.read.parquet(p).select(*FACT_COLUMNS) for p in (old, new)]), "fact-differences")

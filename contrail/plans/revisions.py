@@ -10,6 +10,8 @@ write never reads the folder it replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,34 +42,55 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return per_key.select("FlightKey", "_row.*", (F.col("_versions") > 1).alias("IsConflict"))
 
 
-def upsert_revisions(spark: SparkSession, revisions: DataFrame, registry: DataFrame, warehouse: str) -> DataFrame:
-    """Apply restatements to the stored fact; one row per revised key with its action.
+def planned_actions(winners: DataFrame, fact: DataFrame) -> DataFrame:
+    """The winners with what each does to ``fact``: ``Action`` inserted, updated, unchanged or conflict.
 
-    New airports, carriers and tails reach the dimensions first; airframe and
-    carrier statistics are refreshed afterwards.  Applying the same revisions
-    again finds every winner unchanged.
+    A flight's key holds its date, so only the winners' months are read.  Of these, rows are cut
+    down to revised keys before whole rows are compared.
     """
-    winners = materialize(winning_revisions(revisions))
-    fact = read_warehouse_table(spark, warehouse, "fact_flight")
-    stored = fact.select("FlightKey", F.struct(*FACT_COLUMNS).alias("_stored"))
-    j = winners.join(stored, "FlightKey", "left")
-    new_row = F.struct(*FACT_COLUMNS)
+    months = [r["FlightMonth"] for r in winners.select("FlightMonth").distinct().collect()]
+    stored = fact.where(F.col("FlightMonth").isin(months)).join(winners.select("FlightKey"), "FlightKey", "left_semi")
+    stored = stored.select("FlightKey", F.struct(*FACT_COLUMNS).alias("_stored"))
     action = (
         F.when(F.col("IsConflict"), F.lit("conflict"))
         .when(F.col("_stored").isNull(), F.lit("inserted"))
-        .when(F.col("_stored") == new_row, F.lit("unchanged"))
+        .when(F.col("_stored") == F.struct(*FACT_COLUMNS), F.lit("unchanged"))
         .otherwise(F.lit("updated"))
     )
-    actions = materialize(j.withColumn("Action", action))
+    return winners.join(stored, "FlightKey", "left").withColumn("Action", action).drop("_stored")
 
-    _append_new_members(spark, revisions, registry, warehouse)
+
+def changed_months(actions: DataFrame) -> list[int]:
+    """Months in which a flight was inserted or updated; at most as many as the calendar has."""
     changed = actions.where(F.col("Action").isin("inserted", "updated"))
-    months = changed.select("FlightMonth").distinct()
-    kept = fact.join(F.broadcast(months), "FlightMonth", "left_semi").join(changed.select("FlightKey"), "FlightKey", "left_anti")
-    rebuilt = materialize(kept.select(*FACT_COLUMNS).unionByName(changed.select(*FACT_COLUMNS)))
-    if not rebuilt.isEmpty():
+    return sorted(r["FlightMonth"] for r in changed.select("FlightMonth").distinct().collect())
+
+
+def upsert_revisions(
+    spark: SparkSession, revisions: DataFrame, registry: DataFrame, warehouse: str,
+    before_write: Callable[[list[int]], None] | None = None,
+) -> DataFrame:
+    """Apply restatements to the stored fact; one row per revised key with its action.
+
+    New airports, carriers and tails reach the dimensions first; airframe and
+    carrier statistics are refreshed afterwards.  Applying the same revisions
+    again finds every winner unchanged.  ``before_write`` is told the months that
+    are about to be rewritten.
+    """
+    winners = materialize(winning_revisions(revisions))
+    fact = read_warehouse_table(spark, warehouse, "fact_flight")
+    actions = materialize(planned_actions(winners, fact))
+    months = changed_months(actions)
+    if before_write:
+        before_write(months)
+
+    _append_new_members(spark, revisions, registry, warehouse)
+    if months:
+        changed = actions.where(F.col("Action").isin("inserted", "updated"))
+        kept = fact.where(F.col("FlightMonth").isin(months)).join(changed.select("FlightKey"), "FlightKey", "left_anti")
+        rebuilt = materialize(kept.select(*FACT_COLUMNS).unionByName(changed.select(*FACT_COLUMNS)))
         replace_partitions(rebuilt, table_path(warehouse, "fact_flight"), "FlightMonth")
-    refresh_statistics(spark, warehouse)
+        refresh_statistics(spark, warehouse)
     return actions.select(
         "FlightKey", "Action", "FlightMonth",
         F.when(~F.col("IsConflict"), F.col("ReleasedAt")).alias("ReleasedAt"),
