@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import as_int, hash_key, is_data_row, real_date, warehouse_tail
@@ -10,11 +10,11 @@ from contrail.schemas import DIM_AIRFRAME_SCHEMA, DIM_CARRIER_SCHEMA
 
 
 class LoadError(Exception):
-    """A load step refused its batch; ``code`` carries the error number, if any."""
+    """A load step refused its batch; ``code`` carries the error number, if any, and ``outcome`` its summary row."""
 
-    def __init__(self, message: str, code: int | None = None):
+    def __init__(self, message: str, code: int | None = None, outcome: Row | None = None):
         super().__init__(message if code is None else f"{code}: {message}")
-        self.code = code
+        self.code, self.outcome = code, outcome
 
 
 # ---------------------------------------------------------------- role stacking

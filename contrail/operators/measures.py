@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.schemas import CAUSES
-
+from contrail.sources.tables import materialize
 
 
 def flown() -> Column:
@@ -193,27 +193,23 @@ def all_carriers_cancelled(star: DataFrame, by: list[str] | None = None, carrier
     )
 
 
-def busiest_carrier(star: DataFrame) -> int | None:
-    """Carrier with the most fact rows, ties to the lowest id: a single value."""
-    top = star.groupBy("CarrierID").count().orderBy(F.desc("count"), F.asc("CarrierID")).first()
-    return None if top is None else top["CarrierID"]
-
-
 def focus_vs_baseline(star: DataFrame, focus: int | None = None, by: list[str] | None = None) -> DataFrame:
     """On-time arrival share of a focus carrier beside the all-carrier baseline, in one pass."""
     by = by or ["Yr", "Mnth"]
+    on = flown() & (F.abs("ArrDelay") <= 10)
+    # flights are counted once, by carrier; the rest works on these few rows
+    counts = materialize(star.groupBy(*by, "CarrierID").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(flown()).alias("_flown"), F.count_if(on).alias("_on")
+    ), "carrier-months")
     if focus is None:
-        focus = busiest_carrier(star)
+        busiest = counts.groupBy("CarrierID").agg(F.sum("_rows").alias("_rows")).orderBy(F.desc("_rows"), F.asc("CarrierID")).first()
+        focus = None if busiest is None else busiest["CarrierID"]
     is_focus = F.col("CarrierID") == F.lit(focus)
-    on = flown() & (F.abs("ArrDelay") <= 10)
-    agg = star.groupBy(*by).agg(
-        F.count_if(is_focus).alias("_f_rows"),
-        F.count_if(is_focus & flown()).alias("_f_flown"),
-        F.count_if(is_focus & on).alias("_f_on"),
-        F.count_if(flown()).alias("_flown"),
-        F.count_if(on).alias("_on"),
+    agg = counts.groupBy(*by).agg(
+        F.sum(F.when(is_focus, F.col("_flown"))).alias("_f_flown"), F.sum(F.when(is_focus, F.col("_on"))).alias("_f_on"),
+        F.sum("_flown").alias("_flown"), F.sum("_on").alias("_on"),
     )
-    focus_share = F.when(F.col("_f_rows") > 0, ratio(F.col("_f_on"), F.col("_f_flown")))
+    focus_share = ratio(F.col("_f_on"), F.col("_f_flown"))
     base = ratio(F.col("_on"), F.col("_flown"))
     return agg.select(*by, focus_share.alias("FocusShare"), base.alias("BaselineShare"), (focus_share - base).alias("Difference"))
 
@@ -271,18 +267,26 @@ ENTITY_KEYS = {
 }
 
 
-def worst_performers(star: DataFrame, entity: str = "origin", k: int = 10, min_flown: int = 1) -> DataFrame:
+def worst_performers(
+    flights: DataFrame, entity: str = "origin", k: int = 10, min_flown: int = 1, airports: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` entities with the lowest on-time arrival share; rank 1 is the worst.
 
-    A top-k: Spark keeps ``k`` rows per task and merges them, no full sort.
+    A top-k: Spark keeps ``k`` rows per task and merges them, no full sort.  ``flights`` holds the
+    code of each entity, or ``airports`` (AirportID, IATA) gives the origins' codes: then only the
+    ``k`` rows of the result are joined.
     """
     keys = ENTITY_KEYS[entity]
     label = {"origin": "OriginIATA", "carrier": "CarrierIATA", "route": "OriginIATA"}[entity]
-    agg = star.groupBy(*keys).agg(F.max(label).alias("IATA"), *on_time_columns("ArrDelay"))
+    code = F.max(label) if airports is None else F.lit(None).cast("string")
+    agg = flights.groupBy(*keys).agg(code.alias("IATA"), *on_time_columns("ArrDelay"))
     agg = agg.withColumn("OnTimeShare", ratio(F.col("OnTimeFlights"), F.col("FlownFlights")))
     agg = agg.where((F.col("FlownFlights") >= min_flown) & F.col("OnTimeShare").isNotNull())
     top = agg.orderBy(F.asc("OnTimeShare"), *[F.asc(k_) for k_ in keys]).limit(k)
     w = Window.orderBy(F.asc("OnTimeShare"), *[F.asc(k_) for k_ in keys])
+    if airports is not None:
+        codes = airports.select(F.col("AirportID").alias("OriginAirportID"), "IATA")
+        top = codes.join(F.broadcast(top.drop("IATA")), "OriginAirportID", "right")
     return top.select(F.row_number().over(w).cast("int").alias("Rank"), *keys, "IATA", "FlownFlights", "OnTimeShare")
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import as_int, as_minutes
 from contrail.operators.measures import flown, ratio
 from contrail.schemas import CAUSES
+from contrail.sources.tables import materialize
 
 ROUTE = ["OriginAirportID", "DestAirportID"]
 
@@ -123,7 +126,9 @@ def station_recovery(fact: DataFrame) -> DataFrame:
     in_day = Window.partitionBy(airport, "FlightDate").orderBy(F.asc_nulls_first("SchedDepTime"), "FlightKey")
     legs = fact.select(airport, "FlightDate", "SchedDepTime", "FlightKey", disrupted.alias("_bad"), normal.alias("_normal"))
     legs = legs.withColumn("_at", F.row_number().over(in_day).cast("long")).withColumn("_normal_at", F.when(F.col("_normal"), F.col("_at")))
-    legs = legs.withColumn("_next", F.min("_normal_at").over(in_day.rowsBetween(1, Window.unboundedFollowing)))
+    # in reverse order the frame grows by one row at a time; one that shrinks is computed anew for every row
+    backwards = Window.partitionBy(airport, "FlightDate").orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, -1)
+    legs = legs.withColumn("_next", F.min("_normal_at").over(backwards))
     same_day = F.when(F.col("_bad"), F.col("_next") - F.col("_at"))
     open_at = F.when(F.col("_bad") & F.col("_next").isNull(), F.col("_at"))
     days = legs.groupBy(airport, "FlightDate").agg(
@@ -133,7 +138,8 @@ def station_recovery(fact: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy(airport).orderBy("FlightDate")
     days = days.withColumn("_before", F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
-    following = F.min(F.col("_before") + F.col("_first")).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    later_days = Window.partitionBy(airport).orderBy(F.desc("FlightDate")).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.min(F.col("_before") + F.col("_first")).over(later_days)
     days = days.withColumn("_reach", following - F.col("_before"))
     later = F.when(F.col("_reach").isNotNull(), F.col("_open"))
     agg = days.groupBy(airport).agg(
@@ -143,3 +149,50 @@ def station_recovery(fact: DataFrame) -> DataFrame:
         F.greatest(F.max("_most"), F.max(F.col("_reach") - F.col("_open_first"))).alias("MaxLegs"),
     )
     return agg.select(airport, "Disruptions", "Recovered", ratio(F.col("_total"), F.col("Recovered")).alias("MeanLegs"), "MaxLegs")
+
+
+def exposed_departures(legs: DataFrame, minutes: int) -> DataFrame:
+    """Adds ``Exposed``: whether another aircraft whose leg is a ``_seed`` reached the airport up to ``minutes`` before the departure.
+
+    Arrivals and departures of an airport are put in one order by time, in blocks of as many
+    minutes; an arrival also counts in the next block.  A window then sees only the events of an
+    hour or so, however busy the airport is, and no pair of flights is formed.
+    """
+    departures = legs.select(F.col("OriginAirportID").alias("_airport"), F.col("_left").alias("_time"), F.struct(*legs.columns).alias("_leg"),
+                             F.lit(None).cast("string").alias("_tail"), F.expr(f"_left div {minutes}").alias("_block"))
+    arrivals = legs.where("_seed").select(
+        F.col("DestAirportID").alias("_airport"), F.col("_reached").alias("_time"), F.lit(None).cast(departures.schema["_leg"].dataType).alias("_leg"),
+        F.col("TailNumber").alias("_tail"), F.explode(F.sequence(F.expr(f"_reached div {minutes}"), F.expr(f"_reached div {minutes} + 1"))).alias("_block"),
+    )
+    before = Window.partitionBy("_airport", "_block").orderBy("_time").rangeBetween(-minutes, -1)
+    seen = departures.unionByName(arrivals).withColumn("_first", F.min("_tail").over(before)).withColumn("_last", F.max("_tail").over(before))
+    other = (F.col("_first") != F.col("_leg.TailNumber")) | (F.col("_last") != F.col("_leg.TailNumber"))
+    return seen.where("_leg is not null").select("_leg.*", F.coalesce(other, F.lit(False)).alias("Exposed"))
+
+
+def network_delay_spread(fact: DataFrame, hops: int = 3, late: int = 30, minutes: int = 60) -> DataFrame:
+    """Do delays spread through airports, from one aircraft to others?
+
+    A departure is exposed when another aircraft came in ``late`` or more minutes behind schedule at
+    its airport up to ``minutes`` before the scheduled departure.  At hop 1 any late arrival counts;
+    at each further hop only those of flights that were themselves exposed at the hop before.  Per hop
+    and exposure: departures, their mean delay and the share leaving 15 or more minutes late.  Where
+    delays spread, exposed departures stay worse than others hop after hop.
+
+    Takes flown flights with a known tail, schedule and delays.  Times are local, and a scheduled
+    arrival before the departure is on the next day.
+    """
+    day = F.datediff("FlightDate", F.lit("1970-01-01")) * 1440
+    lands = F.col("SchedArrTime") + F.when(F.col("SchedArrTime") < F.col("SchedDepTime"), 1440).otherwise(0) + F.col("ArrDelay")
+    legs = fact.where(flown()).select(
+        "FlightKey", "TailNumber", "OriginAirportID", "DestAirportID", "DepDelay", (F.col("ArrDelay") >= late).alias("_late"),
+        (day + F.col("SchedDepTime")).cast("long").alias("_left"), (day + lands).cast("long").alias("_reached"),
+    ).dropna()
+    legs, found = legs.withColumn("_seed", F.col("_late")), []
+    for hop in range(1, hops + 1):
+        legs = materialize(exposed_departures(legs, minutes), "exposed-departures")
+        found.append(legs.groupBy("Exposed").agg(
+            F.count(F.lit(1)).alias("Departures"), F.avg("DepDelay").alias("MeanDepDelay"), F.avg((F.col("DepDelay") >= 15).cast("int")).alias("LateShare")
+        ).select(F.lit(hop).alias("Hop"), "*"))
+        legs = legs.withColumn("_seed", F.col("_late") & F.col("Exposed")).drop("Exposed")
+    return reduce(DataFrame.unionByName, found)

@@ -224,37 +224,6 @@ def delay_chain_roots(fact: DataFrame) -> DataFrame:
     return j.select("FlightKey", TAIL, "RootFlightKey", (F.col("LegSeq") - F.col("_root")).cast("int").alias("Depth"), "RootCause")
 
 
-def network_delay_spread(fact: DataFrame, hops: int = 3, congested_minutes: float = 30.0) -> DataFrame:
-    """Does congestion at an airport travel outward along aircraft rotations?
-
-    An airport-day is congested when its flown departures average at least
-    ``congested_minutes`` of delay.  For every leg leaving an airport-day, the
-    legs 1..``hops`` positions later in the same tail's rotation are followed
-    (equi-joins on the leg position).  Per hop and origin condition: legs,
-    mean departure and arrival delay and the share arriving 15 or more late.
-    If congestion spreads, the congested rows stay above the normal ones for
-    several hops.
-    """
-    legs = sequence_legs(flown_legs(fact).select("FlightKey", TAIL, DAY, "SchedDepTime", "OriginAirportID",
-                                                "DepDelay", "ArrDelay"))
-    days = legs.groupBy("OriginAirportID", DAY).agg(F.avg("DepDelay").alias("_mean"))
-    days = days.withColumn("Congested", F.coalesce(F.col("_mean") >= congested_minutes, F.lit(False)))
-    roots = legs.join(days.select("OriginAirportID", DAY, "Congested"), ["OriginAirportID", DAY], "left")
-    roots = roots.select(F.col(TAIL).alias("_t"), F.col("LegSeq").alias("_s"), "Congested")
-    roots = roots.withColumn("Hop", F.explode(F.sequence(F.lit(0), F.lit(hops))))
-    roots = roots.withColumn("_target", F.col("_s") + F.col("Hop"))
-    later = legs.select(F.col(TAIL).alias("_lt"), F.col("LegSeq").alias("_ls"), "DepDelay", "ArrDelay")
-    j = roots.join(later, (F.col("_t") == F.col("_lt")) & (F.col("_target") == F.col("_ls")))
-    agg = j.groupBy("Hop", "Congested").agg(
-        F.count(F.lit(1)).alias("Legs"),
-        F.avg("DepDelay").alias("MeanDepDelay"),
-        F.avg("ArrDelay").alias("MeanArrDelay"),
-        F.avg(F.when(F.col("ArrDelay").isNotNull(), (F.col("ArrDelay") >= 15).cast("double"))).alias("LateArrivalShare"),
-    )
-    return agg.select(F.col("Hop").cast("int"), F.when(F.col("Congested"), "congested").otherwise("normal").alias("OriginDay"),
-                      "Legs", "MeanDepDelay", "MeanArrDelay", "LateArrivalShare")
-
-
 def fleet_utilisation(fact: DataFrame) -> DataFrame:
     """Per carrier and month: active tails, legs per tail-day and mean same-day ground time.
 

@@ -15,7 +15,7 @@ from contrail.operators import quality as qa
 from contrail.plans.reports import carrier_registry, staged_rows
 from contrail.schemas import COUNT_COLUMNS, FACT_COLUMNS, FLAG_COLUMNS, MINUTE_COLUMNS, STAGED_COLUMNS
 from contrail.sources.staged import month_batch, with_file_month
-from contrail.sources.tables import materialize
+from contrail.sources.tables import materialize, replace_table, shared_scratch
 
 # Default quarantine time of the checks that stamp rows, so reruns compare equal.
 DEFAULT_AT = _dt.datetime(2007, 4, 1, 0, 0, 0)
@@ -148,13 +148,14 @@ def carrier_code_reuse_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quarantine
 
-RAW_MEASURES = MINUTE_COLUMNS + FLAG_COLUMNS + COUNT_COLUMNS
+#: Reasons that quarantine a row beside its place in the fact.
+LOADED_ANYWAY = ["unknown tail", "unparseable measure"]
 
 
-def quarantine_routing(staged: DataFrame) -> DataFrame:
-    """Every staged row that fails a load rule, with its first failing reason.
+def routed_rows(staged: DataFrame) -> DataFrame:
+    """Every staged row with the first load rule that it fails, ``FailedRule``, and its flight key.
 
-    Rows that fail only the tail or measure rules still load (``InFact``).  The
+    Rows that fail only the tail or measure rules still load.  The
     duplicate rule counts keys per file month with an aggregation joined back,
     so a heavily repeated key is counted map-side.
     """
@@ -184,20 +185,30 @@ def quarantine_routing(staged: DataFrame) -> DataFrame:
         .when(F.coalesce(unknown, F.lit(False)), F.lit("unknown tail"))
         .when(bad_measure, F.lit("unparseable measure"))
     )
-    out = rows.withColumn("FailedRule", rule).where(F.col("FailedRule").isNotNull())
+    return rows.withColumn("FailedRule", rule)
+
+
+def quarantine_routing(staged: DataFrame) -> DataFrame:
+    """The staged rows that fail a load rule, with their first failing reason; see :func:`routed_rows`."""
+    out = routed_rows(staged).where(F.col("FailedRule").isNotNull())
     payload = F.to_json(F.struct(*[F.col(c) for c in STAGED_COLUMNS]), {"ignoreNullFields": "true"})
     return out.select(
         "SourceFile",
         "FailedRule",
-        F.col("FailedRule").isin("unknown tail", "unparseable measure").alias("InFact"),
+        F.col("FailedRule").isin(*LOADED_ANYWAY).alias("InFact"),
         F.col("_key").alias("FlightKey"),
         payload.alias("RowData"),
     )
 
 
-def quarantine_routing_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the quarantine table (every failing row with its first reason) and return it."""
-    return materialize(quarantine_routing(staged_rows(spark, root)), "quarantine")
+def quarantine_routing_report(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write every failing row to the quarantine and every row that may load to the fact; returns the quarantine."""
+    warehouse = warehouse or shared_scratch(spark, "warehouse")
+    staged = staged_rows(spark, root)
+    may_load = routed_rows(staged).where(F.col("FailedRule").isNull() | F.col("FailedRule").isin(*LOADED_ANYWAY))
+    replace_table(fact_ops.fact_flight_build(may_load), f"{warehouse}/fact_flight", ["FlightMonth"])
+    replace_table(quarantine_routing(staged), f"{warehouse}/quarantine")
+    return spark.read.parquet(f"{warehouse}/quarantine")
 
 
 def quarantine_replay(quarantined: DataFrame, fact: DataFrame) -> DataFrame:
@@ -236,7 +247,7 @@ def json_lines(fact: DataFrame) -> DataFrame:
 def json_export_job(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
                     folder: str | None = None) -> DataFrame:
     """Write fact rows as JSON lines (NULL fields left out) and read back what was written."""
-    from contrail.sources.tables import export_json, shared_scratch
+    from contrail.sources.tables import export_json
 
     out = folder or shared_scratch(spark, "json")
     export_json(fact_build(spark, root, year, month), out)
@@ -248,6 +259,5 @@ def wheel_time_quarantine_job(spark: SparkSession, root: str, at: _dt.datetime =
                               quarantine: str | None = None) -> DataFrame:
     """Append unparseable wheel-time rows to a quarantine table (a fresh one by default)."""
     from contrail.plans.migration import append_quarantine
-    from contrail.sources.tables import shared_scratch
 
     return append_quarantine(spark, wheel_time_quarantine_report(spark, root, at), quarantine or shared_scratch(spark, "bad-rows"))

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from contrail.operators.dimensions import LoadError, dim_carrier_seed
 from contrail.operators.stats import airframe_stats, carrier_fleet, update_from
 from contrail.plans.warehouse import (
-    loaded_fact_rows,
+    month_fact_rows,
     month_outcomes,
+    months_where,
     new_airframes,
     new_airports,
     new_carriers,
@@ -116,18 +117,20 @@ def load_months(
 
     present = stored_months(spark, warehouse)
     loaded = spark.createDataFrame([(m,) for m in present], "FlightMonth int")
-    outcomes = materialize(month_outcomes(batches, loaded, force))
+    typed = materialize(month_fact_rows(batches), "month-rows")
+    outcomes = materialize(month_outcomes(batches, loaded, force, month_rows=typed))
 
     append_missing(spark, new_dates(batches, outcomes), table_path(warehouse, "dim_date"), ["FlightDate"], DIM_DATE_SCHEMA)
     append_missing(spark, new_airports(batches, outcomes), table_path(warehouse, "dim_airport"), ["AirportID"], DIM_AIRPORT_SCHEMA)
     carrier_path = table_path(warehouse, "dim_carrier")
-    append_missing(spark, dim_carrier_seed(registry), carrier_path, ["CarrierID"], DIM_CARRIER_SCHEMA)
+    if not outcomes.where("DimensionsRan").isEmpty():  # carriers follow the calendar, which a batch without dates stops
+        append_missing(spark, dim_carrier_seed(registry), carrier_path, ["CarrierID"], DIM_CARRIER_SCHEMA)
     carriers = read_or_empty(spark, carrier_path, DIM_CARRIER_SCHEMA)
     append_rows(new_carriers(batches, outcomes, carriers), carrier_path)
     append_missing(spark, new_airframes(batches, outcomes), table_path(warehouse, "dim_airframe"), ["TailNumber"], DIM_AIRFRAME_SCHEMA)
 
     fact_path = table_path(warehouse, "fact_flight")
-    rows = loaded_fact_rows(batches, outcomes).select(*[f.name for f in FACT_SCHEMA.fields])
+    rows = typed.join(months_where(outcomes, F.col("Outcome") == "loaded"), "FileMonth", "left_semi").select(*FACT_SCHEMA.fieldNames())
     wrote = outcomes.where(F.col("Outcome") == "loaded").limit(1).count() > 0
     if wrote:
         replace_partitions(rows, fact_path, "FlightMonth")
@@ -279,14 +282,17 @@ def fact_month_load_job(
 ) -> DataFrame:
     """Write one month of the fact (dimensions first) and summarise the fact step.
 
-    Raises when the month has no files or no row of its own; a rejected month is reported.
+    Raises when the month has no files, no row of its own, or is rejected; the fact is unchanged
+    then, and the exception carries the summary as ``outcome``.
     """
     staged, registry = _inputs(spark, root)
     wh = _warehouse_folder(spark, warehouse)
     result = load_months(spark, staged, registry, wh, [year * 100 + month], force)
     row = result.first()
-    if row is None or row["Outcome"] == "error":
-        raise LoadError(f"month {year * 100 + month} has nothing to load", 50002 if row is None else row["ErrorCode"])
+    if row is None or row["ErrorCode"] is not None:
+        raise LoadError(f"month {year * 100 + month} has nothing to load", 50002 if row is None else row["ErrorCode"], row)
+    if row["Outcome"] in ("rejected", "error"):
+        raise LoadError(f"month {year * 100 + month} rejected: {row['DuplicateKeys']} repeated keys", outcome=row)
     return fact_month_result(result)
 
 

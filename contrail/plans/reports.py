@@ -131,7 +131,7 @@ def kpi_cards_report(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_performers_report(spark: SparkSession, root: str) -> DataFrame:
     """The headline ranking: the ten origin airports with the worst on-time arrival share."""
-    return M.worst_performers(star(spark, root, airports=True))
+    return M.worst_performers(loaded_fact(spark, root), airports=loaded_warehouse(spark, root).dim_airport)
 
 
 def focus_vs_baseline_report(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +252,7 @@ def delay_chain_roots_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def network_delay_spread_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.network_delay_spread(loaded_fact(spark, root))
+    return network.network_delay_spread(loaded_fact(spark, root))
 
 
 # ---------------------------------------------------------------- dimensions

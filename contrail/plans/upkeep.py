@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators.dimensions import dim_carrier_seed, infer_carriers
 from contrail.operators.rotations import continuous_hops
@@ -94,9 +95,12 @@ def replay_quarantine(spark: SparkSession, root: str, warehouse: str | None = No
         warehouse = shared_scratch(spark, "warehouse")
         replace_table(checks.quarantine_routing(reports.staged_rows(spark, root)), table_path(warehouse, "quarantine"))
         replace_table(reports.loaded_fact(spark, root).select(*columns), table_path(warehouse, "fact_flight"), ["FlightMonth"])
-    quarantined = spark.read.parquet(table_path(warehouse, "quarantine"))
+    quarantined = materialize(spark.read.parquet(table_path(warehouse, "quarantine")).withColumn("_row", F.monotonically_increasing_id()), "quarantined")
     replayed = materialize(checks.quarantine_replay(quarantined, read_warehouse_table(spark, warehouse, "fact_flight")), "replayed")
     append_rows(replayed.select(*columns), table_path(warehouse, "fact_flight"), ["FlightMonth"])
-    rest = quarantined.join(replayed.select("FailedRule", "RowData"), ["FailedRule", "RowData"], "left_anti").select(*quarantined.columns)
+    # of equal rows only one was replayed, so only one leaves the quarantine
+    same = ["FailedRule", "RowData"]
+    gone = quarantined.join(replayed.select(*same), same, "left_semi").groupBy(*same).agg(F.min("_row").alias("_row")).select("_row")
+    rest = quarantined.join(gone, "_row", "left_anti").drop("_row")
     replace_table(materialize(rest, "still-quarantined"), table_path(warehouse, "quarantine"))
     return replayed.select("FlightKey", "FlightDate", "CarrierID", "OriginAirportID", "FlightMonth", "FailedRule")

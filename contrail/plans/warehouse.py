@@ -198,14 +198,6 @@ def new_airframes(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
     return empty_airframe_stats(tails)
 
 
-def loaded_fact_rows(batches: DataFrame, outcomes: DataFrame, outcome: str = "loaded", keep: list[str] | None = None) -> DataFrame:
-    """Fact rows of the months whose outcome is ``outcome``; ``keep`` carries raw columns along."""
-    months = months_where(outcomes, F.col("Outcome") == outcome)
-    fact = fact_flight_build(batches, keep=["FileMonth", *(keep or [])])
-    fact = fact.where(F.col("FlightMonth") == F.col("FileMonth")).join(months, "FileMonth", "left_semi")
-    return fact.drop("FileMonth")
-
-
 class Warehouse:
     """Tables of a warehouse.  Each is built on first use, so a job that needs
     only the fact never plans the dimensions."""

@@ -97,6 +97,10 @@ def test_file_loads_process_each_file_once(spark, tmp_path):
     assert (out[names[0]]["DataLines"], out[names[0]]["FactRows"]) == (3, 2)
     assert (out[names[1]]["DataLines"], out[names[1]]["FactRows"]) == (2, 1)
     assert spark.read.parquet(wh + "/fact_flight").count() == 3
+    # made up: a file of a header alone still gives its row
+    (watched / "otp_2007_03.csv").write_text("Year,Quarter\n")
+    out = {r["file_name"]: r for r in run_file_loads(spark, str(watched), wh, ckpt).collect()}
+    assert len(out) == 3 and (out["otp_2007_03.csv"]["DataLines"], out["otp_2007_03.csv"]["FactRows"]) == (0, 0)
     run_file_loads(spark, str(watched), wh, ckpt)
     assert spark.read.parquet(wh + "/fact_flight").count() == 3
 

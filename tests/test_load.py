@@ -104,3 +104,25 @@ def test_load_job_outputs(spark, sf0001):
     assert again.columns == ["Outcome", "ErrorCode", "DuplicateKeys", "FactRows"]
     r = again.first()
     assert (r["Outcome"], r["ErrorCode"], r["DuplicateKeys"], r["FactRows"]) == ("skipped", None, None, rows["fact_flight"][0])
+
+
+def test_fact_load_raises_when_it_rejects_a_month(spark, inputs, tmp_path):
+    staged, registry = inputs
+    month = staged.where(F.col("SourceFile").startswith("otp_2003_03"))
+    long_tail = month.withColumn("Tail_Number", F.lit("N1234567890"))  # made-up defect: too long for its column
+    for name, rows in (("repeated", month.unionByName(month)), ("long", long_tail)):
+        rows.write.parquet(str(tmp_path / name / "ontime_rows.parquet"))
+        registry.write.parquet(str(tmp_path / name / "carrier_registry.parquet"))
+        wh = str(tmp_path / name / "warehouse")
+        with pytest.raises(LoadError, match="rejected") as err:
+            load.fact_month_load_job(spark, str(tmp_path / name), 2003, 3, warehouse=wh)
+        assert err.value.code is None and err.value.outcome["FlightMonth"] == 200303
+        assert (err.value.outcome["DuplicateKeys"] > 0) == (name == "repeated") and load.stored_months(spark, wh) == []
+
+
+def test_a_batch_without_dates_adds_no_carriers(spark, inputs, tmp_path):
+    staged, registry = inputs
+    undated = staged.where(F.col("SourceFile").startswith("otp_2003_03")).withColumn("FlightDate", F.lit("soon"))
+    with pytest.raises(LoadError) as err:
+        load.load_month(spark, undated, registry, str(tmp_path), 2003, 3)
+    assert err.value.code == 50002 and load.read_warehouse_table(spark, str(tmp_path), "dim_carrier").count() == 0

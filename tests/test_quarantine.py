@@ -7,7 +7,8 @@ import json
 from pyspark.sql import functions as F
 
 from contrail.operators.fact import fact_flight_build
-from contrail.plans.checks import json_lines, quarantine_replay, quarantine_routing
+from contrail.plans.checks import json_lines, quarantine_replay, quarantine_routing, quarantine_routing_report
+from contrail.plans.upkeep import replay_quarantine
 from contrail.schemas import FACT_COLUMNS, STAGED_COLUMNS
 
 
@@ -78,3 +79,20 @@ def test_json_lines_round_trip(spark, sf0001):
     parsed = lines.select(F.from_json("Json", fact.schema).alias("r")).select("r.*")
     assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, fact.select(*FACT_COLUMNS).collect()))
     assert lines.where(F.col("Json").contains(":null")).count() == 0
+
+
+def test_replay_takes_one_of_equal_rows_and_keeps_the_others(spark, tmp_path):
+    late = staged_row(FlightDate="2004-01-31", Flight_Number_Reporting_Airline="3")
+    quarantine_routing(frame(spark, [late] * 3)).write.parquet(str(tmp_path / "quarantine"))
+    for replayed, left in ((1, 2), (0, 2)):
+        assert replay_quarantine(spark, "", str(tmp_path)).count() == replayed
+        assert spark.read.parquet(str(tmp_path / "quarantine")).count() == left
+        assert spark.read.parquet(str(tmp_path / "fact_flight")).count() == 1
+
+
+def test_routing_job_writes_what_may_load_to_the_fact(spark, tmp_path):
+    rows = [staged_row(), staged_row(Flight_Number_Reporting_Airline="5", Tail_Number="UNKNOW"), staged_row(Year="Year"),
+            *[staged_row(Flight_Number_Reporting_Airline="6")] * 2]
+    frame(spark, rows).write.parquet(str(tmp_path / "ontime_rows.parquet"))
+    assert quarantine_routing_report(spark, str(tmp_path), str(tmp_path / "warehouse")).count() == 4
+    assert sorted(r.FlightNumber for r in spark.read.parquet(str(tmp_path / "warehouse" / "fact_flight")).collect()) == [1, 5]
