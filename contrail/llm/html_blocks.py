@@ -6,7 +6,7 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"(?:\b(?:class|id|role))\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 #: Elements that don't end the block of text around them.
@@ -19,6 +19,9 @@ HIDDEN = frozenset("script style noscript template svg math iframe object canvas
 RAW = frozenset("script style title textarea iframe noscript template svg".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements that hold one block and end with it.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+
 #: Elements and words in class, id or role names that mark the surroundings of an article.
 SURROUNDINGS = frozenset("nav footer aside form header menu dialog".split())
 SURROUNDING_NAMES = frozenset(
@@ -37,12 +40,14 @@ class Block(NamedTuple):
     heading: bool
 
 
-def _surrounds(name: str, attributes: str) -> bool:
-    if name in SURROUNDINGS:
+def _surrounds(name: str, attributes: str, article: bool) -> bool:
+    """Whether an element marks an article's surroundings; a header inside an article is the article's own."""
+    own = {"header"} if article else set()
+    if name in SURROUNDINGS - own:
         return True
     if name in ("body", "html", "main") or "=" not in attributes:
         return False
-    return any(part in SURROUNDING_NAMES for value in _NAMES.findall(attributes) for part in re.split(r"[^a-z]+", value.lower()))
+    return any(part in SURROUNDING_NAMES - own for value in _NAMES.findall(attributes) for part in re.split(r"[^a-z]+", value.lower()))
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -94,22 +99,23 @@ def text_blocks(html: str) -> list[Block]:
             end()
             link = link and name == "a"
             heading = not closing and len(name) == 2 and name[0] == "h" and name[1].isdigit()
-        if name in VOID or name == "p" or len(name) == 2 and name[0] == "h" and name != "hr":
-            if not closing and name not in VOID and _surrounds(name, tag[3]):
-                open_.append((name, open_[-1][1] if open_ else False, True))
-            elif closing and open_ and open_[-1][0] == name:
-                open_.pop()
-        elif name in INLINE:
+        if name in INLINE or name == "hr" or name in VOID:
             continue
+        if open_ and open_[-1][0] in PARAGRAPHS and (not closing or name == open_[-1][0]):
+            open_.pop()  # the next block ends a paragraph or heading, closed or not
+            if closing:
+                continue
+        article, surrounding = open_[-1][1:] if open_ else (False, False)
+        if name in PARAGRAPHS:
+            if not closing and _surrounds(name, tag[3], article):
+                open_.append((name, article, True))
         elif closing:
             for k in range(len(open_) - 1, -1, -1):
                 if open_[k][0] == name:
                     del open_[k:]
                     break
         else:
-            article, surrounding = open_[-1][1:] if open_ else (False, False)
-            inner = name == "header" and article  # an article's own title block
-            open_.append((name, article or name in ("article", "main"), surrounding or (_surrounds(name, tag[3]) and not inner)))
+            open_.append((name, article or name in ("article", "main"), surrounding or _surrounds(name, tag[3], article)))
     add(html[at:])
     end()
     return blocks

@@ -152,7 +152,7 @@ class LicenceAutomaton:
             begin, end = int(stretch[0]), int(stretch[-1]) + 2
             found = list(self.matches(tokens[begin:end].tolist()))
             for at, state, length in found:
-                phrases += [(begin + at + 1 - len(self.templates[n]), self.labels[n]) for n in self.ends[state]]
+                phrases += [(begin + at + 1 - len(self.templates[n]), self.labels[n]) for n in self.ends[state] if length >= len(self.templates[n])]
                 if length < RUN:
                     continue
                 here = begin + at

@@ -17,7 +17,8 @@ from contrail.llm.html_blocks import Block, text_blocks
 
 FEATURES = ("words", "density", "words before", "density before", "words after", "density after", "article", "surrounding", "heading")
 
-#: Labelled blocks: the features in this order, then 1 for main text.
+#: Labelled blocks: the features in this order, then 1 for main text.  Outside an article element a
+#: block of few words is text between paragraphs and a caption or teaser between links.
 LABELLED = """
  1 1.0  0 0.0  1 1.0 0 1 0 0
  6 0.9  1 1.0  8 0.0 0 1 0 0
@@ -41,20 +42,64 @@ LABELLED = """
  4 0.0  4 0.0  0 0.0 1 0 0 1
  3 0.0  2 1.0  0 0.0 1 0 0 1
  5 0.0  2 1.0  2 1.0 1 0 1 1
+14 0.0  2 1.0  3 1.0 1 0 0 1
 50 0.0 60 0.0 55 0.0 0 0 0 1
 35 0.1  6 0.0 45 0.0 0 0 0 1
+40 0.0  2 1.0  2 1.0 0 0 0 1
+45 0.0  0 0.0 40 0.0 0 0 0 1
+60 0.0  3 0.0 50 0.0 0 0 0 1
+30 0.0  1 0.0  0 0.0 0 0 0 1
+50 0.0  0 0.0  0 0.0 0 0 0 1
+25 0.0  4 0.0  2 1.0 0 0 0 1
+26 0.0  3 1.0 40 0.0 0 0 0 1
+ 4 0.0  2 1.0 45 0.0 0 0 1 1
+ 2 0.0  2 1.0 22 0.0 0 0 1 1
+ 6 0.0  3 1.0 16 0.0 0 0 1 1
+ 3 0.0  2 1.0 20 0.0 0 0 0 1
+22 0.0  3 1.0  2 1.0 0 0 0 1
+24 0.0  2 1.0  0 0.0 0 0 0 1
+40 0.0 50 0.0  0 0.0 0 0 0 1
+23 0.0 30 0.0  0 0.0 0 0 0 1
+30 0.0 40 0.0  2 0.0 0 0 0 1
+40 0.0 45 0.0  6 1.0 0 0 0 1
+28 0.0  3 0.0  8 1.0 0 0 0 1
+35 0.0  7 1.0  9 1.0 0 0 0 1
+20 0.0  2 0.0  3 0.0 0 0 0 1
+19 0.0  1 1.0 25 0.0 0 0 0 1
+ 4 0.0 20 0.0  2 1.0 0 0 0 1
+ 6 0.0 18 0.0 22 0.0 0 0 0 1
+ 3 0.0  0 0.0 30 0.0 0 0 1 1
+ 4 0.0  0 0.0 30 0.0 0 0 0 1
+ 3 0.0  3 1.0 35 0.0 0 0 0 1
 22 0.0 48 0.1  3 1.0 0 0 0 1
  6 0.0  2 1.0 40 0.0 0 0 1 1
  7 0.0 30 0.0 35 0.0 0 0 1 1
 12 0.0 40 0.0 30 0.0 0 0 0 1
+ 3 0.0 45 0.0 30 0.0 0 0 0 1
+ 2 0.0 25 0.0 60 0.0 0 0 0 1
+ 5 0.0 35 0.1 28 0.0 0 0 0 1
+ 8 0.0  5 0.0 50 0.0 0 0 0 1
  2 1.0  2 1.0  2 1.0 0 0 0 0
  5 0.8  3 1.0  4 1.0 0 0 0 0
+ 3 1.0 40 0.0 35 0.0 0 0 0 0
 18 0.9 12 0.9 40 0.0 0 0 0 0
 40 0.8 30 0.7 30 0.9 0 0 0 0
  3 0.0  2 1.0  2 1.0 0 0 0 0
+12 0.0  3 1.0  2 1.0 0 0 0 0
+15 0.0  2 1.0  4 1.0 0 0 0 0
+ 8 0.0 12 1.0 20 1.0 0 0 0 0
+16 0.0  6 1.0  9 1.0 0 0 0 0
+ 5 0.0 25 1.0 30 1.0 0 0 0 0
+ 2 1.0 24 0.0  2 1.0 0 0 0 0
+ 3 1.0 50 0.0  3 1.0 0 0 0 0
+ 2 1.0  3 1.0 40 0.0 0 0 0 0
+ 1 1.0 30 0.0  0 0.0 0 0 0 0
+ 3 1.0  2 1.0  4 0.0 0 0 0 0
+ 9 1.0 22 0.0 24 0.0 0 0 0 0
  4 0.0  3 1.0  0 0.0 0 0 0 0
  2 0.0  3 0.0  2 0.0 0 0 0 0
  5 0.0  4 0.0  0 0.0 0 0 0 0
+ 4 0.0  3 1.0  2 1.0 0 0 1 0
 """
 
 
@@ -73,7 +118,8 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):
     if best is None:
         return int(labels.mean() >= 0.5)
     _, feature, limit, low = best
-    return feature, limit, grow_tree(rows[low], labels[low], depth - 1), grow_tree(rows[~low], labels[~low], depth - 1)
+    below, above = grow_tree(rows[low], labels[low], depth - 1), grow_tree(rows[~low], labels[~low], depth - 1)
+    return below if below == above else (feature, limit, below, above)
 
 
 def trained_tree():

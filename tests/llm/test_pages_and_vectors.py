@@ -7,7 +7,7 @@ from glob import glob
 import numpy as np
 
 from contrail.llm.embedding_dedup import embedding_links
-from contrail.llm.main_text import extract_main_text
+from contrail.llm.main_text import extract_main_text, main_text, trained_tree
 from contrail.llm.warc import derive_records, digest, write_warc
 
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header><nav><ul><li><a href=x>Home</a></ul></nav>
@@ -63,3 +63,38 @@ def test_embedding_links_match_all_cosines(spark):
 
 def test_no_embeddings(spark):
     assert embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+LONG = "This paragraph tells the story in full and needs more than a few words to do so, as the text of an article does. "
+
+
+def test_unclosed_elements_and_an_articles_own_header():
+    tree = trained_tree()
+    pages = {
+        "<article><p>One two<p class='share'>Share this<p>Three four</article>": "One two Three four",
+        "<article><h2 class='related'>More<p>Three four</article>": "Three four",
+        "<article><div class='post-header'><h1>Title</h1></div><p>Text</article><div class='site-header'>Menu of the site</div>": "Title Text",
+        '<article><p>a <i class="x>b</i> c</p><p>d</article>': "a b c d",
+        "<article><p>a &lt;b&gt; &amp;amp; <!-- c --> d<br>e</article>": "a <b> &amp; d e",
+    }
+    for html, text in pages.items():
+        assert main_text(html, tree) == text
+
+
+def test_neighbours_decide_where_no_element_marks_the_article():
+    """Pages labelled by hand, with blocks that the training table doesn't hold."""
+    tree, links = trained_tree(), "<li><a href=x>News today</a><li><a href=y>Sports</a><li><a href=z>Weather map</a>"
+    article = f"<h1>A storm</h1><p>{LONG}<p>It passed.<p>{LONG * 2}<p>Nobody was hurt that night.<p>{LONG}"
+    text = f"A storm {LONG}It passed. {LONG * 2}Nobody was hurt that night. {LONG}".strip()
+    pages = {
+        f"<ul>{links}</ul><div>{article}</div><ul>{links}</ul>": text,
+        f"<table><tr><td><a href=a>Home</a><td><a href=b>Shop</a></table><div><div>{article}</div></div><p><a href=c>Imprint</a>": text,
+        f"<ul>{links}<li>Today in the region<li><a href=q>Jobs</a></ul><div><p>{LONG}</div>": LONG.strip(),
+        f"<p>{LONG}<p>{LONG * 3}": (LONG * 4).strip(),
+        f"<p>{LONG}<p>{LONG}<p><a href=x>Read the next part of this series</a>": (LONG * 2).strip(),
+    }
+    for html, expected in pages.items():
+        assert main_text(html, tree) == expected
+    # the same block between paragraphs and between links
+    assert "It passed." in main_text(f"<p>{LONG}<p>It passed.<p>{LONG}", tree)
+    assert "It passed." not in main_text(f"<ul>{links}<li>It passed.{links}</ul>", tree)

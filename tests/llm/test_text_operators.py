@@ -225,3 +225,13 @@ def test_templates_that_rewrite_history_are_marked():
     turns = [("user", "a"), ("assistant", "b"), ("user", "c")]
     assert not render_turns(turns, instruction_template).rewrites
     assert render_turns(turns, lambda t: f"{len(t)} turns: " + instruction_template(t)).rewrites
+
+
+def test_phrases_count_only_where_all_their_words_stand():
+    found = LicenceAutomaton(PHRASES, {}).scan(hashed(*_bytes("a public license and the general public license"), ALPHANUMERIC)[0])
+    assert found == ([(5, "gpl")], {})
+
+
+def _bytes(text: str):
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    return data, np.array([0, len(data)])
