@@ -22,8 +22,11 @@ from contrail.sources.tables import Scratch, materialize
 #: Vectors that the rotations are fitted on at most, chosen by the hash of their id.
 FIT_ROWS = 10_000
 
-#: Rotations learned from different starts, and vectors in one block of a table's bucket.
-ROTATIONS, BLOCK_ROWS = 4, 1_000
+#: Tables that codes are looked up in at least.  Short vectors have few pieces a code, and so get more rotations.
+TABLES = 16
+
+#: Vectors in one block of a table's bucket.
+BLOCK_ROWS = 1_000
 
 PIECE_BITS = 16
 
@@ -45,6 +48,15 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return axes @ rotation
 
 
+def rotations_for(dimension: int) -> int:
+    """How many rotations fill the tables: four for 64 dimensions, more for fewer.
+
+    Codes of fewer than 32 dimensions hold more chance, which twice the tables make up for.
+    """
+    pieces = max(1, dimension // PIECE_BITS)
+    return max(4, -(-TABLES // pieces) * (2 if dimension < 2 * PIECE_BITS else 1))
+
+
 def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
     """Unit vectors in double precision; shorter ones are padded with zeros."""
     lengths = np.diff(column.offsets.to_numpy())
@@ -102,7 +114,7 @@ def _compare(dimension: int, cosine: float):
     return run
 
 
-def embedding_links(vectors: DataFrame, cosine: float = 0.98, rotations: int = ROTATIONS) -> DataFrame:
+def embedding_links(vectors: DataFrame, cosine: float = 0.98, rotations: int | None = None) -> DataFrame:
     """Link vectors of one label whose cosine reaches the threshold.
 
     ``vectors`` has vec_id, embedding (array of numbers) and label.  Returns one row per vector:
@@ -127,7 +139,7 @@ def embedding_links(vectors: DataFrame, cosine: float = 0.98, rotations: int = R
         sample = classes.select("vector").orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).toArrow()["vector"].combine_chunks()
         fitted = _matrix(sample, dimension) if len(sample) else np.zeros((0, dimension))
         mean = fitted.mean(axis=0) if len(fitted) else np.zeros(dimension)
-        learned = [learn_rotation(fitted, seed) for seed in range(rotations)]
+        learned = [learn_rotation(fitted, seed) for seed in range(rotations or rotations_for(dimension))]
         coded = scratch.keep(
             classes.select("id", "label", "copies", "vector").mapInArrow(
                 _encode(learned, mean), f"id long, label {dict(classes.dtypes)['label']}, copies long, vector array<double>, codes array<int>"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 from hashlib import sha1
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from contrail.llm.html_blocks import text_blocks
 
-_COLUMNS = ("record_id", "target_uri", "date", "http_headers", "payload")
+_COLUMNS = ("record_id", "target_uri", "date", "http_headers")
+
+_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 
 def digest(content: bytes) -> str:
@@ -25,9 +28,22 @@ def _one_line(value: str | None) -> str:
     return " ".join((value or "").split())
 
 
+def page_text(payload: bytes, headers: str) -> str:
+    """A payload as text, in the charset that its headers or its first kilobyte name, else UTF-8."""
+    named = _CHARSET.search(headers) or _CHARSET.search(payload[:1024].decode("latin-1"))
+    try:
+        return payload.decode(named[1] if named else "utf-8", "replace")
+    except LookupError:
+        return payload.decode("utf-8", "replace")
+
+
 def _record(kind: str, source: dict, content_type: str, content: str, payload_digest: str) -> dict:
-    """A record that refers to its source; its id follows from the source's, so reruns agree."""
-    own = f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{source['record_id']} {kind}')}>"
+    """A record that refers to its source; its id follows from the source's, so reruns agree.
+
+    A source without an id is known by its address, date and payload.
+    """
+    origin = source["record_id"] or f"{source['target_uri']} {source['date']} {payload_digest}"
+    own = f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{origin} {kind}')}>"
     block = content.encode("utf-8", "surrogatepass")
     head = {
         "WARC-Type": kind,
@@ -52,12 +68,12 @@ def _derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 500):
             records = []
             for source in batch.slice(start, 500).to_pylist():
-                payload = source["payload"] or ""
-                of_payload = digest(payload.encode("utf-8", "surrogatepass"))
+                payload = source["payload"] or b""
+                of_payload = source["payload_digest"] or digest(payload)
                 headers = [line.strip() for line in (source["http_headers"] or "").splitlines() if line.strip()]
-                text = "\n".join(block.text for block in text_blocks(payload))
+                text = "\n".join(block.text for block in text_blocks(page_text(payload, source["http_headers"] or "")))
                 fields = [f"source-header: {line}" for line in headers]
-                fields += [f"source-payload-digest: {of_payload}", f"source-length: {len(payload.encode('utf-8', 'surrogatepass'))}"]
+                fields += [f"source-payload-digest: {of_payload}", f"source-length: {len(payload)}"]
                 conversion = _record("conversion", source, "text/plain; charset=utf-8", text, of_payload)
                 fields.append(f"conversion: {conversion['record_id']}")
                 records += [_record("metadata", source, "application/warc-fields", "\r\n".join(fields) + "\r\n", of_payload), conversion]
@@ -70,12 +86,14 @@ _SCHEMA = pa.schema([(c, pa.string()) for c in ("record_id", "type", "refers_to"
 def derive_records(responses: DataFrame) -> DataFrame:
     """A metadata and a conversion record for every response.
 
-    ``responses`` has record_id, target_uri, date, http_headers and payload, all text.  The metadata
+    ``responses`` has record_id, target_uri, date, http_headers and payload: bytes as captured, or
+    text, which counts as UTF-8.  A ``payload_digest`` that it has is kept, else computed.  The metadata
     record lists the source's HTTP headers, digest and length and names the conversion record, which
     holds all text of the page.  Both refer to the response by its id.  Nulls count as
     empty and leave their header out; a null id gives records that refer to nothing.
     """
-    rows = responses.select(*(F.col(c).cast("string") for c in _COLUMNS))
+    known = F.col("payload_digest").cast("string") if "payload_digest" in responses.columns else F.lit(None).cast("string").alias("payload_digest")
+    rows = responses.select(*(F.col(c).cast("string") for c in _COLUMNS), F.col("payload").cast("binary"), known)
     return rows.mapInArrow(_derive, ", ".join(f"{name} string" for name in _SCHEMA.names))
 
 

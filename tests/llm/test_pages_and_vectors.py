@@ -5,6 +5,7 @@ from __future__ import annotations
 from glob import glob
 
 import numpy as np
+import pytest
 
 from contrail.llm.embedding_dedup import embedding_links
 from contrail.llm.main_text import extract_main_text, main_text, trained_tree
@@ -98,3 +99,27 @@ def test_neighbours_decide_where_no_element_marks_the_article():
     # the same block between paragraphs and between links
     assert "It passed." in main_text(f"<p>{LONG}<p>It passed.<p>{LONG}", tree)
     assert "It passed." not in main_text(f"<ul>{links}<li>It passed.{links}</ul>", tree)
+
+
+def test_payloads_keep_their_bytes_and_given_digests(spark):
+    page = "<p>Größe</p>".encode("latin-1")
+    rows = [(None, "http://a", "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=ISO-8859-1", page, None), (None, "http://b", None, page, "sha1:GIVEN"), (None, "http://c", None, None, None)]
+    columns = "record_id string, target_uri string, http_headers string, payload binary, payload_digest string"
+    found = derive_records(spark.createDataFrame(rows, columns).selectExpr("*", "'2024-01-01T00:00:00Z' AS date")).collect()
+    assert len({r.record_id for r in found}) == 6
+    assert {r.target_uri: r.payload_digest for r in found} == {"http://a": digest(page), "http://b": "sha1:GIVEN", "http://c": digest(b"")}
+    assert next(r for r in found if r.target_uri == "http://a" and r.type == "conversion").record.endswith("\r\n\r\nGröße")
+
+
+@pytest.mark.parametrize("dimension", [8, 16])
+def test_short_vectors_are_found_too(spark, dimension):
+    rng = np.random.default_rng(dimension)
+    base = rng.standard_normal((400, dimension))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.standard_normal((400, dimension))
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    pairs = np.concatenate([base, 0.9801 * base + np.sqrt(1 - 0.9801**2) * aside])
+    rows = [(k, v.tolist(), k % 400) for k, v in enumerate(pairs)]
+    found = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links > 0").count()
+    assert found >= 0.98 * len(rows)
