@@ -23,6 +23,7 @@ from contrail.operators import rotations as R
 from contrail.operators import stats as S
 from contrail.operators.forecast import late_arrival_forecast
 from contrail.operators.key_search import minimal_keys
+from contrail.operators.names import name_variants
 from contrail.operators.versions import fact_version_diff, flight_airport_history
 from contrail.plans.warehouse import Warehouse, backfilled_warehouse, with_file_month
 from contrail.sources.staged import read_staged
@@ -395,3 +396,11 @@ def fact_version_diff_report(spark: SparkSession, root: str, old: str | None = N
         upsert_revisions(spark, read_table(spark, root, "ontime_revisions"), carrier_registry(spark, root), warehouse)
         new = table_path(warehouse, "fact_flight")
     return materialize(fact_version_diff(*[spark.read.parquet(p).select(*FACT_COLUMNS) for p in (old, new)]), "fact-differences")
+
+
+def place_names_report(spark: SparkSession, root: str) -> DataFrame:
+    """The spelling to use for every airport city, within its state, and every carrier."""
+    airports = dims.stack_roles(staged_rows(spark, root).where(is_data_row()), ["CityName", "State"])
+    cities = airports.groupBy(F.lit("city").alias("Kind"), F.upper(F.trim("State")).alias("Area"), F.col("CityName").alias("Name")).agg(F.count("*").alias("Rows"))
+    carriers = carrier_registry(spark, root).groupBy(F.lit("carrier").alias("Kind"), F.lit("").alias("Area"), F.col("CarrierName").alias("Name")).agg(F.count("*").alias("Rows"))
+    return name_variants(cities.unionByName(carriers))
