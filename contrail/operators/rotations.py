@@ -224,6 +224,34 @@ def delay_chain_roots(fact: DataFrame) -> DataFrame:
     return j.select("FlightKey", TAIL, "RootFlightKey", (F.col("LegSeq") - F.col("_root")).cast("int").alias("Depth"), "RootCause")
 
 
+def buffer_what_if(fact: DataFrame, buffers: tuple[int, ...] = (5, 10, 15, 20, 30)) -> DataFrame:
+    """Late-aircraft minutes that extra ground time before every leg would have saved, per carrier and year.
+
+    A leg saves what it inherited, but at most the buffer plus what the leg before it saved, if the
+    aircraft went on from where it had landed.  For the leg at position i that is
+    ``i * buffer - max(j * buffer - inherited(j))`` over all legs j up to i, where a leg that starts
+    anew also counts as ``(j - 1) * buffer``.  So a running maximum is enough: within each day, then
+    over one row per tail and day.
+    """
+    legs = sequence_legs(flown_legs(fact).select("FlightKey", TAIL, DAY, "SchedDepTime", "CarrierID", "OriginAirportID", "DestAirportID", "LateAircraftDelay"))
+    legs = neighbour(legs, ["DestAirportID"], -1, "_p_").withColumn("_inherited", F.greatest(F.coalesce("LateAircraftDelay", F.lit(0)), F.lit(0)).cast("long"))
+    connected = F.coalesce(F.col("_p_DestAirportID") == F.col("OriginAirportID"), F.lit(False))
+    in_day = Window.partitionBy(TAIL, DAY).orderBy("LegSeq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(TAIL).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    spent = {b: F.greatest(F.col("LegSeq") * b - F.col("_inherited"), F.when(~connected, (F.col("LegSeq") - 1) * b)) for b in buffers}
+    legs = legs.withColumns({f"_in{b}": F.max(v).over(in_day) for b, v in spent.items()})
+    days = legs.groupBy(TAIL, DAY).agg(*[F.max(f"_in{b}").alias(f"_day{b}") for b in buffers])
+    days = days.select(TAIL, DAY, *[F.max(f"_day{b}").over(earlier).alias(f"_before{b}") for b in buffers])
+    saved = F.inline(F.array(*[
+        F.struct(F.lit(b).alias("Buffer"), (F.col("LegSeq") * b - F.greatest(f"_in{b}", f"_before{b}")).alias("_saved")) for b in buffers
+    ]))
+    rows = legs.join(days, [TAIL, DAY]).select("CarrierID", F.year(DAY).cast("smallint").alias("Yr"), "_inherited", saved)
+    agg = rows.groupBy("Buffer", "CarrierID", "Yr").agg(
+        F.count(F.lit(1)).alias("Legs"), F.sum("_inherited").alias("InheritedMinutes"), F.sum("_saved").alias("SavedMinutes")
+    )
+    return agg.withColumn("SavedShare", F.when(F.col("InheritedMinutes") != 0, F.col("SavedMinutes") / F.col("InheritedMinutes")))
+
+
 def fleet_utilisation(fact: DataFrame) -> DataFrame:
     """Per carrier and month: active tails, legs per tail-day and mean same-day ground time.
 

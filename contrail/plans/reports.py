@@ -256,6 +256,10 @@ def network_delay_spread_report(spark: SparkSession, root: str) -> DataFrame:
     return network.network_delay_spread(loaded_fact(spark, root))
 
 
+def buffer_what_if_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.buffer_what_if(loaded_fact(spark, root))
+
+
 # ---------------------------------------------------------------- dimensions
 
 

@@ -84,3 +84,22 @@ def test_overnight_turnaround_is_overstated_by_a_day(spark):
             (2, "N1", d + dt.timedelta(days=1), 6 * 60, 8 * 60, 2, 3, False, 1, 0, 0, 0, 0, 0, 0, None)]
     out = R.turnarounds(R.next_leg(spark.createDataFrame(rows, FACT))).collect()
     assert [(r["FlightKey"], r["TurnMinutes"]) for r in out] == [(1, 1740)]
+
+
+def test_buffers_save_what_a_walk_along_the_rotation_saves(spark):
+    rows = legs(n=600)
+    day = dt.date(2010, 1, 1)  # a made-up connected rotation whose savings are known
+    rows += [(9000 + k, "KNOWN", day, 60 * k, 0, 1, 1, False, 77, 0, 0, 0, 0, 0, 0, lad) for k, lad in enumerate((25, 40, 12, 0, 30))]
+    expected = {}
+    for buffer in (5, 10, 15, 20, 30):
+        for tail in ordered(rows).values():
+            saved, landed = 0, None
+            for r in tail:
+                inherited = max(r[15] or 0, 0)
+                saved = min(inherited, buffer + (saved if landed == r[5] else 0))
+                landed = r[6]
+                total = expected.setdefault((buffer, r[8], r[2].year), [0, 0, 0])
+                for k, value in enumerate((1, inherited, saved)):
+                    total[k] += value
+    got = {(r.Buffer, r.CarrierID, r.Yr): [r.Legs, r.InheritedMinutes, r.SavedMinutes] for r in R.buffer_what_if(spark.createDataFrame(rows, FACT)).collect()}
+    assert got == expected and got[10, 77, 2010] == [5, 107, 52]
