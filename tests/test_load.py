@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.dimensions import LoadError
 from contrail.plans import load
+from contrail.plans.repair import repair_job
 from contrail.plans.warehouse import backfilled_warehouse
 from contrail.sources.tables import read_table
 
@@ -126,3 +127,30 @@ def test_a_batch_without_dates_adds_no_carriers(spark, inputs, tmp_path):
     with pytest.raises(LoadError) as err:
         load.load_month(spark, undated, registry, str(tmp_path), 2003, 3)
     assert err.value.code == 50002 and load.read_warehouse_table(spark, str(tmp_path), "dim_carrier").count() == 0
+
+
+def test_rejected_months_are_repaired_and_others_left_alone(spark, inputs, tmp_path):
+    staged, registry = inputs
+    march, april = (staged.where(F.col("SourceFile").startswith(f"otp_2003_{m}")) for m in ("03", "04"))
+    # made-up defects: every row of March twice, and five flights once more with another destination
+    clean = march.dropDuplicates(["FlightDate", "DOT_ID_Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID", "CRSDepTime"])
+    other = clean.where("FlightDate like '2003-03-%' and DestAirportID is not null").orderBy("FlightDate", "CRSDepTime", "OriginAirportID").limit(5)
+    rows = clean.unionByName(clean).unionByName(other.withColumn("DestAirportID", F.lit("99999"))).unionByName(april)
+    rows.write.parquet(str(tmp_path / "ontime_rows.parquet"))
+    registry.write.parquet(str(tmp_path / "carrier_registry.parquet"))
+    rows, wh = read_table(spark, str(tmp_path), "ontime_rows"), str(tmp_path / "warehouse")
+    outcomes = {r.FlightMonth: r.Outcome for r in load.backfill_months(spark, rows, registry, wh).collect()}
+    assert outcomes[200303] == "rejected"
+    before = [r for r in fact_rows(spark, wh) if r[-1] == 200304]
+
+    first = repair_job(spark, str(tmp_path), wh).collect()
+    (march_row,) = [r for r in first if r.FlightMonth == 200303]
+    assert march_row.BatchRows == march_row.RepeatsRemoved + march_row.Quarantined + march_row.FactRows
+    assert march_row.Quarantined >= 10 and march_row.FactRows > 0
+    after, aside = fact_rows(spark, wh), spark.read.parquet(wh + "/month_quarantine")
+    assert len([r for r in after if r[-1] == 200303]) == march_row.FactRows == len({r[0] for r in after if r[-1] == 200303})
+    assert outcomes.get(200304) != "loaded" or [r for r in after if r[-1] == 200304] == before
+    held = sorted(map(str, aside.collect()))
+    assert aside.where("FailedRule = 'repeated key'").count() >= 10
+    assert sorted(map(tuple, repair_job(spark, str(tmp_path), wh).collect())) == sorted(map(tuple, first))
+    assert fact_rows(spark, wh) == after and sorted(map(str, spark.read.parquet(wh + "/month_quarantine").collect())) == held
