@@ -388,8 +388,8 @@ def fact_version_diff_report(spark: SparkSession, root: str, old: str | None = N
     """
     from contrail.plans.load import table_path, write_warehouse
     from contrail.plans.revisions import upsert_revisions
-    from contrail.schemas import FACT_COLUMNS
-    from contrail.sources.tables import replace_table, shared_scratch
+    from contrail.schemas import FACT_SCHEMA
+    from contrail.sources.tables import read_or_empty, replace_table, shared_scratch
 
     if old is None:
         old = shared_scratch(spark, "fact")
@@ -399,7 +399,7 @@ def fact_version_diff_report(spark: SparkSession, root: str, old: str | None = N
         write_warehouse(spark, loaded_warehouse(spark, root), warehouse)
         upsert_revisions(spark, read_table(spark, root, "ontime_revisions"), carrier_registry(spark, root), warehouse)
         new = table_path(warehouse, "fact_flight")
-    return materialize(fact_version_diff(*[spark.read.parquet(p).select(*FACT_COLUMNS) for p in (old, new)]), "fact-differences")
+    return materialize(fact_version_diff(*[read_or_empty(spark, p, FACT_SCHEMA) for p in (old, new)]), "fact-differences")
 
 
 def place_names_report(spark: SparkSession, root: str) -> DataFrame:

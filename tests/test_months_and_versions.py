@@ -163,6 +163,14 @@ def test_fact_differences_equal_a_multiset_difference(spark):
     assert fact_version_diff(old.limit(0), old).count() == 300
 
 
+def test_a_stored_version_may_be_empty(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("old", "new")]
+    for path, rows in zip(paths, ([], [{"FlightKey": 1, "FlightMonth": 200401}])):
+        facts(spark, rows).write.partitionBy("FlightMonth").parquet(path)
+    found = reports.fact_version_diff_report(spark, "", *paths).collect()
+    assert [tuple(r) for r in found] == [(1, 200401, "added", None)]
+
+
 def test_flights_get_the_airport_version_of_their_day(spark):
     day = dt.date(2004, 1, 1)
     versions = []
