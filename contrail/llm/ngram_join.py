@@ -7,10 +7,10 @@ join finds every link and works in four steps:
    n-grams in a fixed-size sketch, which gives all tasks one global order, rare first.
 2. Two sets can only reach the threshold if they share one of their rarest n-grams (a
    known fraction of each set).  Classes that share one and whose signatures aren't plainly
-   different form a candidate group, also through others.  For small sets the signature is a
-   bitmap of their n-grams, in which similar sets can't differ in more places than in n-grams:
-   none is lost.  Larger ones have 64 minhash values, and two sets of similarity 0.8 fail the
-   test with a chance below 1e-9.
+   different form a candidate group, also through others.  A signature counts the set's n-grams
+   in equal ranges of hashes.  The counts of two sets can't differ by more than the n-grams that
+   only one of them has, so that no similar pair is lost.  Many n-grams are shared by just the
+   same classes, as those of a common passage; these classes meet once.
 3. Each group is dealt out in pairs of blocks of bounded size.  A task stores the sets of
    its blocks in a prefix tree, common n-grams first, and walks it with each set: sets
    under one node share the overlap counted so far, and a subtree is left as soon as what
@@ -37,39 +37,31 @@ from contrail.sources.tables import Scratch, materialize
 #: log2 of the number of counters that order n-grams by frequency.
 SKETCH_BITS = 18
 
-#: N-grams in one block of a candidate group, and rows in one block of a shared n-gram.
+#: N-grams in one block of a candidate group, and rows in one block of a shared n-gram (long texts weigh more).
 BLOCK_NGRAMS, BLOCK_ROWS = 1_000_000, 50_000
 
-#: Minhash values of a signature (half a byte each), and how many of them similar sets agree in.
-SIGNATURE, AGREE = 64, 28
-
-#: Sets with fewer n-grams are told apart by bitmaps of so many bits: their few minhash values agree or differ together.
-SMALL, BITMAP = 256, 256
+#: log2 of the ranges in a signature, at least and at most.  Sets of over 2**16 n-grams are told apart less well.
+RANGE_BITS, MOST_RANGE_BITS = 5, 12
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-_BINS = np.arange(SIGNATURE, dtype=np.uint64) << np.uint64(58)
-
-
 def signature(grams: np.ndarray) -> bytes:
-    """Four bits of the smallest n-gram hash in each of 64 ranges, then a bitmap of all n-grams."""
-    low = (np.append(grams, np.uint64(0))[np.searchsorted(grams, _BINS)] & np.uint64(15)).astype(np.uint8)
-    bits = np.zeros(BITMAP, dtype=np.uint8)
-    bits[(grams % np.uint64(BITMAP)).astype(np.int64)] = 1
-    return (low[::2] * 16 + low[1::2]).tobytes() + np.packbits(bits).tobytes()
+    """How many n-grams of a set have hashes in each of 2**k equal ranges, about 8 to 16 in one."""
+    bits = min(max(RANGE_BITS, (len(grams) // 16).bit_length()), MOST_RANGE_BITS)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets, given by signatures (rows) and sizes, may be similar."""
-    differ = a ^ b
-    values, bits = differ[..., : SIGNATURE // 2], differ[..., SIGNATURE // 2 :]
-    agree = ((values & 15) == 0).sum(axis=-1) + ((values & 240) == 0).sum(axis=-1) >= AGREE
+    """Which sets, given by signatures (rows) and sizes, may be similar: false only for those that can't be."""
+    ranges = min(a.shape[-1], b.shape[-1])
+    a, b = (x if x.shape[-1] == ranges else x.reshape(*x.shape[:-1], ranges, -1).sum(axis=-1, dtype=np.int32) for x in (a, b))
     # n-grams that only one of the sets has: at least so many, and in similar sets at most a share of both sizes
-    apart = np.maximum(np.bitwise_count(bits).sum(axis=-1, dtype=np.int64), np.abs(size_a - size_b))
-    return np.where(np.minimum(size_a, size_b) < SMALL, (100 + percent) * apart <= (100 - percent) * (size_a + size_b), agree)
+    apart = (np.maximum(a, b) - np.minimum(a, b)).sum(axis=-1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * (size_a + size_b)
 
 
 def _describe(width: int):
@@ -102,41 +94,46 @@ def _rarest(counts: np.ndarray, width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in words.pieces(batch["text"]):
-                first = []
+                first, sizes = [], []
                 for s in words.shingles(*words.hashed(data, offsets), width):
                     keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     first.append(s[np.argsort(counts[_slot(s)], kind="stable")[:keep]])
+                    sizes.append(len(s))
                 ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
                 grams = pa.ListArray.from_arrays(ends, np.concatenate(first).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(a, b - a), grams], ["id", "grams"])
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(a, b - a), pa.array(sizes, pa.int64()), grams], ["id", "size", "grams"])
 
     return run
 
 
 def _meet(percent: int):
-    """For rows that share an n-gram, edges that connect those with like signatures."""
+    """For rows that share an n-gram, sorted by size, edges that connect those with like signatures."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cuts in whole_groups(batches, "block"):
-            ids, sizes = batch["id"].to_numpy(), batch["size"].to_numpy()
-            signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-            near = np.append(False, alike(signs[1:], signs[:-1], sizes[1:], sizes[:-1], percent))
-            near[cuts[:-1]] = True
-            broken = np.add.reduceat(~near, cuts[:-1])
-            root = np.repeat(np.array(cuts[:-1]), np.diff(cuts))
-            for k in np.flatnonzero(broken):
-                a, b = cuts[k], cuts[k + 1]
-                if b - a == 2:
-                    root[a + 1] = a + 1
-                    continue
+            ids, sizes, column = batch["id"].to_numpy(), batch["size"].to_numpy(), batch["signature"].cast(pa.large_binary())
+            places = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+            data, widths = np.frombuffer(column.buffers()[2], dtype=np.uint8), np.diff(places)
+            root = np.arange(len(ids))
+            for a, b in zip(cuts[:-1], cuts[1:]):
                 # search outwards from one row at a time; rows already reached are not compared again
                 rest = np.arange(a, b)
-                while len(rest):
+                while len(rest) > 1:
                     start, reached, rest = rest[0], [rest[0]], rest[1:]
-                    while reached:
+                    while reached and len(rest):
                         row = reached.pop()
-                        root[row] = start
-                        hit = alike(signs[rest], signs[row], sizes[rest], sizes[row], percent)
+                        sign, size, others = data[places[row] : places[row + 1]], sizes[row], sizes[rest]
+                        at = int(np.searchsorted(others, -(-percent * size // 100)))
+                        end = int(np.searchsorted(others, 100 * size // percent, side="right"))
+                        hit = np.zeros(len(rest), dtype=bool)
+                        while at < end:
+                            # larger sets have longer signatures, so that those of one length are neighbours
+                            width, first = widths[rest[at]], rest[at]
+                            to = at + int(np.searchsorted(widths[rest[at:end]], width, side="right"))
+                            signs = data[places[first] : places[rest[to - 1] + 1]].reshape(-1, width)[rest[at:to] - first]
+                            hit[at:to] = alike(signs, sign, others[at:to], size, percent)
+                            at = to
+                        root[rest[hit]] = start
                         reached += rest[hit].tolist()
                         rest = rest[~hit]
             edges = np.unique(np.stack([ids[root], ids])[:, root != np.arange(len(ids))], axis=1)
@@ -145,6 +142,20 @@ def _meet(percent: int):
     return run
 
 
+def _meetings(rare: DataFrame) -> DataFrame:
+    """One n-gram for each group of ids that share any: columns gram, total (weight of the group).
+
+    Groups are told apart by their number, smallest and largest id, and 64 bits of summed hashes.
+    """
+    hashed = F.xxhash64("id")
+    shared = rare.groupBy("gram").agg(
+        F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
+        F.sum(F.shiftright(hashed, 32)).alias("first"), F.sum(hashed.bitwiseAND((1 << 32) - 1)).alias("last"),
+        F.sum(1 + F.col("size") / 8192).alias("total"),
+    )
+    return shared.where("n > 1").groupBy("n", "low", "high", "first", "last").agg(F.min("gram").alias("gram"), F.max("total").alias("total")).select("gram", "total")
+
+
 class PrefixTree:
     """Sets of ranked tokens, each stored as the path of its tokens in ascending order.
 
@@ -304,19 +315,20 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
             described.where("id is not null and size > 0").select("id").join(classes.select("id"), "id", "left_anti"), "ngram-copies"
         )
         firsts, doubtful = surely_unlisted(known, copies, "id"), perhaps_listed(perhaps_listed(known, copies, "id"), classes, "id")
-        firsts, doubtful = (rows.mapInArrow(_rarest(counts, width, percent), "id long, grams array<long>") for rows in (firsts, doubtful))
+        firsts, doubtful = (rows.mapInArrow(_rarest(counts, width, percent), "id long, size long, grams array<long>") for rows in (firsts, doubtful))
         rare = scratch.keep(
-            firsts.unionByName(doubtful.join(classes.select("id"), "id", "left_semi")).select("id", F.explode("grams").alias("gram")),
+            firsts.unionByName(doubtful.join(classes.select("id"), "id", "left_semi")).select("id", "size", F.explode("grams").alias("gram")),
             "ngram-prefixes",
         )
-        shared = scratch.keep(rare.groupBy("gram").agg(F.count("*").alias("total")).where("total > 1"), "shared-ngrams")
+        shared = scratch.keep(rare.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "shared-ngrams")
+        meetings = scratch.keep(_meetings(perhaps_listed(rare, shared, "gram")), "ngram-meetings")
         meeting = (
-            dealt(perhaps_listed(rare, shared, "gram"), shared, "gram", BLOCK_ROWS)
+            dealt(perhaps_listed(rare, meetings, "gram").select("id", "gram"), meetings, "gram", BLOCK_ROWS)
             .join(classes.select("id", "size", "signature"), "id")
             .select("block", "id", "size", "signature")
         )
         groups = connected_components(
-            meeting.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_meet(percent), "a long, b long")
+            meeting.repartition("block").sortWithinPartitions("block", "size", "id").mapInArrow(_meet(percent), "a long, b long")
         )
         candidates = groups.join(classes.select("id", "size", "copies"), "id")
         blocks = dealt(candidates, candidates.groupBy("component").agg(F.sum("size").alias("total")), "component", BLOCK_NGRAMS)

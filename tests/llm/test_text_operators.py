@@ -68,13 +68,29 @@ def test_short_texts_right_at_the_threshold_are_linked(spark):
 
 def test_signatures_keep_similar_sets():
     rng = np.random.default_rng(1)
-    for size in [*range(5, 400, 5)] * 20:
+    for size in [*[*range(5, 400, 5)] * 20, *range(400, 9000, 35), 70_000, 300_000]:
         grams = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
         a, b = np.sort(grams[size // 10 :]), np.sort(grams[: size - (size // 5 - size // 10)])
         signs = [np.frombuffer(ngram_join.signature(s), dtype=np.uint8) for s in (a, b)]
         assert ngram_join.alike(*signs, len(a), len(b), 80)
 
 
+def test_signatures_tell_other_sets_apart():
+    """Sets that share a tenth of their n-grams, as texts with a common passage do."""
+    rng = np.random.default_rng(2)
+    for size in (10, 100, 500, 3000, 30_000, 60_000):
+        a, b = (rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2) for _ in range(2))
+        b[: size // 10] = a[: size // 10]
+        signs = [np.frombuffer(ngram_join.signature(s), dtype=np.uint8) for s in (a, b)]
+        assert not ngram_join.alike(*signs, size, size, 80)
+
+
+def test_classes_that_share_a_passage_meet_once(spark):
+    shared = [(k, 100, gram) for gram in range(50) for k in (1, 2, 3)] + [(k, 100, 77) for k in (1, 3)] + [(4, 100, 88)]
+    met = ngram_join._meetings(spark.createDataFrame(shared, "id long, size long, gram long")).collect()
+    assert sorted(r.gram for r in met) == [0, 77]
+
+
 def test_links_count_once_however_groups_are_dealt(spark, monkeypatch):
     texts = [" ".join([*prose(2000 + k // 2, 104), "other"][k % 2 :]) for k in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
