@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.sources.tables import Scratch
+from contrail.sources.tables import Scratch, materialize
 
 KEY_BITS = 62
 
@@ -76,7 +76,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
         counts = placed.groupBy("shard", "_cell", "_lane").agg(F.count("*").alias("rows"))
         starts = counts.select("shard", "_cell", "_lane", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_start"))
         # at most 2**18 rows and the shards' edges, whatever the input
-        starts = docs.sparkSession.createDataFrame(starts.toArrow(), starts.schema)
+        starts = materialize(starts, "shard-starts")
     within = Window.partitionBy("shard", "_cell", "_lane").orderBy("_key", id_column)
     return (
         rows.withColumn("shard", shard)
