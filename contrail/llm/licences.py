@@ -39,6 +39,25 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
 }
 
+#: Whole texts of short licences, which source files often carry, and their labels.
+TEXTS = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+    "this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "
+    "\"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT "
+    "HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+    "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "
+    "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+    "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+    "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.": "isc",
+}
+
 #: A run counts for a notice from this many words; a notice is found if runs cover this share of it.
 RUN, COVERED = 3, 0.8
 
@@ -46,6 +65,10 @@ RUN, COVERED = 3, 0.8
 BETWEEN = 20
 
 
+#: Where a notice stands in a text.
+SPAN = pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "share": pa.float64()})
+
+
 def _tokens(text: str) -> list[int]:
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     return words.hashed(data, np.array([0, len(data)]), words.ALPHANUMERIC)[0].tolist()
@@ -138,14 +161,19 @@ class LicenceAutomaton:
 
     def scan(self, tokens: np.ndarray) -> tuple[list[tuple[int, str]], dict[str, float]]:
         """Phrases found (first word, label), and for each notice's label the share covered."""
-        phrases, shares = [], {}
-        chains: dict[int, list[tuple[int, int, int]]] = {}  # per notice: word of the text, words of the notice, those covered
+        return self.scan_spans(tokens)[:2]
+
+    def scan_spans(self, tokens: np.ndarray) -> tuple[list[tuple[int, str]], dict[str, float], list[tuple[str, int, int, float]]]:
+        """What ``scan`` finds, and each place of a notice: label, first and last word, share covered."""
+        phrases, shares, spans = [], {}, {}
+        # per notice: word of the text, words of the notice, those covered, and where the chain begins
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
         known = np.searchsorted(self.vocabulary, tokens)
         known[known == len(self.vocabulary)] = 0
         known = np.where(self.vocabulary[known] == tokens, known, len(self.vocabulary))
         joined = np.flatnonzero(self.pairs[known[:-1], known[1:]]) if len(tokens) > 1 else []
         if not len(joined):
-            return phrases, shares
+            return phrases, shares, []
         # only stretches in which all neighbours are neighbours in a template can hold a run of two
         cuts = np.flatnonzero(np.diff(joined) > 1) + 1
         for stretch in np.split(joined, cuts):
@@ -161,12 +189,20 @@ class LicenceAutomaton:
                         continue
                     # the best chain that ends here: this run alone, or after one that ends earlier in both texts
                     near = [c for c in chains.get(number, ()) if here - c[0] <= RUN + BETWEEN]
-                    total = max((c + min(RUN, here - a, done - b) for a, b, c in near if a < here and b < done), default=RUN)
-                    total = max(total, RUN)
-                    chains[number] = [*near, (here, done, total)]
+                    longer = ((c + min(RUN, here - a, done - b), first) for a, b, c, first in near if a < here and b < done)
+                    total, first = max([(RUN, here - RUN + 1), *longer])
+                    chains[number] = [*near, (here, done, total, first)]
                     label = self.labels[number]
-                    shares[label] = max(shares.get(label, 0.0), total / len(self.templates[number]))
-        return phrases, shares
+                    share = total / len(self.templates[number])
+                    shares[label] = max(shares.get(label, 0.0), share)
+                    if share >= COVERED:
+                        # chains end in the order of the text; one that overlaps the last place widens it
+                        of = spans.setdefault(label, [])
+                        while of and of[-1][1] >= first:
+                            begun, _, before = of.pop()
+                            first, share = min(first, begun), max(share, before)
+                        of.append((first, here, share))
+        return phrases, shares, sorted(((label, *span) for label, of in spans.items() for span in of), key=lambda s: (s[1], s[0]))
 
 
 def _scan(phrases: dict[str, str], notices: dict[str, str]):
@@ -177,29 +213,35 @@ def _scan(phrases: dict[str, str], notices: dict[str, str]):
                 hashes, first = words.hashed(data, offsets, words.ALPHANUMERIC)
                 rows = []
                 for i, j in zip(first[:-1].tolist(), first[1:].tolist()):
-                    places, shares = automaton.scan(hashes[i:j])
+                    places, shares, spans = automaton.scan_spans(hashes[i:j])
                     base = {label for _, label in places}
                     labels = base | {label for label, share in shares.items() if share >= COVERED}
                     starts = [at for at, _ in places]
-                    rows.append((j - i, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), 1.0 if base else max(shares.values(), default=0.0)))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64()]
+                    score = 1.0 if base else max(shares.values(), default=0.0)
+                    rows.append((
+                        j - i, len(places), min(starts, default=None), max(starts, default=None),
+                        ",".join(sorted(base)), ",".join(sorted(labels)), score, [dict(zip(SPAN.names, s)) for s in spans],
+                    ))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), pa.list_(SPAN)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(a, b - a), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
-                    ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
+                    ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"],
                 )
 
     return run
 
 
-def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES | TEXTS) -> DataFrame:
     """Licence phrases and notices in every text.
 
     Words are runs of digits, letters and non-ASCII characters, ASCII letters lowered.  Returns
     for every row the id, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word`` and
     ``last_word`` (their smallest and largest first word from 0, null if none), ``base_labels``,
-    ``labels`` (those of notices as well) and ``score`` (1 with a phrase, else the largest share of
-    a notice that the text covers).  A null text counts as empty.
+    ``labels`` (those of notices as well), ``score`` (1 with a phrase, else the largest share of
+    a notice that the text covers) and ``spans``: every place of a notice or whole licence text, with
+    its label, first and last word and the share covered.  A null text counts as empty.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    columns = "id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    columns = "id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+    columns += "spans array<struct<label: string, first_word: long, last_word: long, share: double>>"
     return texts.mapInArrow(_scan(phrases, notices), columns).withColumnRenamed("id", id_column)

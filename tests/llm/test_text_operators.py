@@ -12,7 +12,7 @@ import pytest
 from contrail.llm import ngram_join, toxicity
 from contrail.llm.chat import escape, format_conversations, instruction_template, render_turns, training_digest, unescape
 from contrail.llm.decontaminate import common_words_in_order, find_contamination
-from contrail.llm.licences import NOTICES, PHRASES, LicenceAutomaton, scan_licences
+from contrail.llm.licences import NOTICES, PHRASES, TEXTS, LicenceAutomaton, scan_licences
 from contrail.llm.marks import not_listed, perhaps_listed
 from contrail.llm.mixing import mix_sources, route, source_targets
 from contrail.llm.ngram_join import ngram_jaccard_join
@@ -209,6 +209,17 @@ def test_licence_phrases_stand_where_they_are_found(spark):
     assert found[7].labels == "cc-by-nc" and found[7].base_labels == "" and found[7].score == 1.0
 
 
+def test_places_of_notices_are_returned(spark):
+    """A whole licence text between other words, and one notice twice."""
+    isc, mpl = next(t for t, label in TEXTS.items() if label == "isc"), next(n for n, label in NOTICES.items() if label == "mpl")
+    texts = ["so it goes " * 10 + isc + " and on " * 10, f"{mpl} {'word ' * 50} {mpl}", "no licence", None]
+    found = {r.doc_id: r.spans for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    n, m = (len(re.findall("[0-9A-Za-z]+", t)) for t in (isc, mpl))
+    assert [tuple(s) for s in found[0]] == [("isc", 30, 29 + n, 1.0)]
+    assert [tuple(s) for s in found[1]] == [("mpl", 0, m - 1, 1.0), ("mpl", m + 50, 2 * m + 49, 1.0)]
+    assert found[2] == [] and found[3] == []
+
+
 def test_notices_are_found_whole_and_in_one_place():
     automaton = LicenceAutomaton(PHRASES, NOTICES)
     mpl, bsd = (next(n for n, label in NOTICES.items() if label == wanted) for wanted in ("mpl", "bsd"))
