@@ -342,10 +342,9 @@ def revisions_stream_latest_report(spark: SparkSession, root: str) -> DataFrame:
     from contrail.sources.tables import shared_scratch
     from contrail.streaming.revisions import run_latest_revisions
 
-    return run_latest_revisions(
-        spark, root, shared_scratch(spark, "revisions"), shared_scratch(spark, "revisions-ckpt"),
-        file_glob="ontime_revisions.parque*",
-    )
+    # a pattern, since a stream takes no path of a single file; it names a table of one file and a folder of files
+    table = f"{root.rstrip('/')}/ontime_revisions.parque[t]"
+    return run_latest_revisions(spark, table, shared_scratch(spark, "revisions"), shared_scratch(spark, "revisions-ckpt"))
 
 
 def fleet_utilisation_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 
+from contrail.plans.reports import revisions_stream_latest_report
 from contrail.sources.tables import read_table
 from contrail.streaming.landing import run_daily_counts
 from contrail.streaming.revisions import run_latest_revisions
@@ -66,3 +67,9 @@ def test_latest_revisions_match_brute_force(spark, sf001, tmp_path):
             assert g["State"] == "conflict" and g["ArrDelay"] is None
         else:
             assert g["State"] == "latest" and g["ArrDelay"] == winners[0]["ArrDelay"] and g["Tail_Number"] == winners[0]["Tail_Number"]
+
+
+def test_revisions_are_read_from_a_table_of_one_file_and_from_a_folder_of_files(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "ontime_revisions").repartition(3).write.parquet(str(tmp_path / "ontime_revisions.parquet"))
+    folder, file = (revisions_stream_latest_report(spark, root).collect() for root in (str(tmp_path), sf0001))
+    assert sorted(folder, key=str) == sorted(file, key=str) != []
