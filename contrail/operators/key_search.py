@@ -2,45 +2,79 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
-from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.sources.tables import Scratch
 
+#: Sets are first tried on one of so many parts of the rows, in which most sets that are no key already show it.
+PARTS = 16
 
-def clashing_rows(rows: DataFrame, columns: list[str], sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], tuple[int, int]]:
-    """Per set of columns: rows that share its values with another row, and its distinct values.  One scan for all sets."""
-    groups = rows.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(F.grouping_id().alias("_set"), F.count("*").alias("_n"))
-    found = groups.groupBy("_set").agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("clashing"), F.count("*").alias("values"))
-    # in a grouping id, the bits of the columns left out are set, the first column's highest
-    ids = {sum(1 << (len(columns) - 1 - k) for k, c in enumerate(columns) if c not in s): s for s in sets}
-    return {ids[r["_set"]]: (r["clashing"], r["values"]) for r in found.collect()}
+#: Values that a task counts at once, over all its sets.
+TASK_VALUES = 1 << 21
+
+
+def _dealt(sets: list[tuple[str, ...]], values: dict[str, int]) -> dict[str, list[tuple[str, ...]]]:
+    """The sets by a column that each holds: few columns in all, and such as have many ``values``."""
+    dealt = {}
+    while sets:
+        column = max(values, key=lambda c: (sum(c in s for s in sets) * min(values[c], 1000), values[c]))
+        dealt[column] = [s for s in sets if column in s]
+        sets = [s for s in sets if column not in s]
+    return dealt
+
+
+def clashing_rows(rows: DataFrame, sets: list[tuple[str, ...]], values: dict[str, int], total: int, parts: int = 1) -> DataFrame:
+    """Per set of columns (its place in ``sets``), how many rows share its values with another row; no row if none does.
+
+    Rows with equal values in a set are equal in each of its columns.  So the rows are shuffled once by a
+    column, and all sets that hold it are counted where the rows are.  With ``parts``, only rows whose
+    value of that column falls into the first part are counted: at least so many clash in all.
+    """
+    counts = []
+    for column, held in _dealt(sets, values).items():
+        used = sorted({c for s in held for c in s})
+
+        def digest(seed: int, s: tuple[str, ...]) -> Column:
+            return reduce(Column.bitwiseXOR, [F.col(f"_{seed}_{used.index(c)}") for c in s])
+
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total * len(held) // parts // TASK_VALUES)
+        near = rows.select(*used).where(F.pmod(F.xxhash64(F.lit(0), column), F.lit(parts)) == 0).repartition(tasks, column)
+        hashed = near.select(F.col(column).alias("_at"), *[
+            F.xxhash64(F.lit(seed), F.lit(k), c, F.col(c).isNull()).alias(f"_{seed}_{k}") for seed in (1, 2) for k, c in enumerate(used)
+        ])
+        each = hashed.select("_at", F.inline(F.array(*[
+            F.struct(F.lit(sets.index(s)).alias("_set"), digest(1, s).alias("_a"), digest(2, s).alias("_b")) for s in held
+        ])))
+        counts.append(each.groupBy("_at", "_set", "_a", "_b").agg(F.count("*").alias("_n")).where("_n > 1").select("_set", "_n"))
+    return reduce(DataFrame.unionAll, counts).groupBy("_set").agg(F.sum("_n").alias("_n"))
 
 
 def minimal_keys(rows: DataFrame, columns: list[str], tolerance: float = 0.001) -> DataFrame:
     """Every set of ``columns`` on which at most a share ``tolerance`` of ``rows`` clashes, and no smaller set within it.
 
-    NULL equals NULL.  Sets are tried by size, all sets of a size in one scan.  Left out are sets
-    that hold a key already found, and those whose columns have too few different values together.
-    If even all columns are no key, one scan tells.
+    NULL equals NULL.  If too many rows clash in one part of them, a set is no key, and neither is any set
+    within it.  The others are counted over all rows, smaller ones first, so that no key is taken from a part.
     """
     spark, keys = rows.sparkSession, {}
     with Scratch(spark) as scratch:
         rows = scratch.keep(rows.select(*columns), "key-columns")
-        total, whole = rows.count(), tuple(columns)
-        most = tolerance * total
-        found = clashing_rows(rows, columns, [whole, *[(c,) for c in columns]]) if total else {}
-        if total and found[whole][0] <= most:
-            values = {c: found[(c,)][1] for c in columns}
-            for size in range(1, len(columns) + 1):
-                sets = [
-                    s for s in combinations(columns, size)
-                    if not any(set(k) <= set(s) for k in keys) and total - prod(values[c] for c in s) <= most
-                ]
-                missing = [s for s in sets if s not in found]
-                found |= clashing_rows(rows, columns, missing) if missing else {}
-                keys |= {s: found[s][0] for s in sets if found[s][0] <= most}
-    return spark.createDataFrame([(", ".join(s), len(s), n) for s, n in keys.items()], "KeyColumns string, Size int, ClashingRows long")
+        total, *distinct = rows.agg(F.count("*"), *[F.approx_count_distinct(c) for c in columns]).first()
+        most, values = tolerance * total, dict(zip(columns, distinct))
+        sets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)] if total else []
+
+        def clashing(sets: list[tuple[str, ...]], parts: int = 1) -> dict[tuple[str, ...], int]:
+            return dict.fromkeys(sets, 0) | {sets[r["_set"]]: r["_n"] for r in clashing_rows(rows, sets, values, total, parts).collect()}
+
+        left = clashing(sets, PARTS) if sets else {}
+        refuted = [set(s) for s, n in left.items() if n > most]
+        while left := {s: n for s, n in left.items() if not any(set(s) <= r for r in refuted) and not any(set(k) <= set(s) for k in keys)}:
+            likely = [set(s) for s, n in left.items() if n * PARTS <= most]
+            found = clashing([s for s in left if not any(k < set(s) for k in likely)])
+            keys |= {s: n for s, n in found.items() if n <= most}
+            refuted += [set(s) for s, n in found.items() if n > most]
+    smallest = [(", ".join(s), len(s), n) for s, n in keys.items() if not any(set(k) < set(s) for k in keys)]
+    return spark.createDataFrame(smallest, "KeyColumns string, Size int, ClashingRows long")

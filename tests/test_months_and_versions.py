@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.dimensions import LoadError
 from contrail.operators.forecast import late_arrival_forecast
-from contrail.operators.key_search import minimal_keys
+from contrail.operators.key_search import clashing_rows, minimal_keys
 from contrail.operators.versions import fact_version_diff, flight_airport_history
 from contrail.plans import reports
 from contrail.plans.load import read_warehouse_table, table_path, write_warehouse
@@ -217,6 +217,17 @@ def test_minimal_keys_equal_brute_force(spark):
     assert minimal_keys(one, ["a"]).count() == 0 == minimal_keys(one.limit(0), ["a"]).count()
 
 
+def test_sets_that_share_a_column_are_counted_in_one_shuffle_of_the_rows(spark):
+    """A shuffle for each set of columns would write the rows as often as there are sets."""
+    rows = spark.createDataFrame([("x", None, "1"), ("x", None, "2"), ("y", "1", None), ("y", None, "1")], "a string, b string, c string")
+    sets = [("a",), ("a", "b"), ("a", "c"), ("a", "b", "c")]
+    counts = clashing_rows(rows, sets, {"a": 2, "b": 1, "c": 2}, 4)
+    assert {sets[r["_set"]]: r["_n"] for r in counts.collect()} == {("a",): 4, ("a", "b"): 2}
+    plan = counts._jdf.queryExecution().sparkPlan().toString(), counts._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan[0]
+    assert plan[1].split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(") == 2  # the rows, and the sums of each set
+
+
 def test_rolling_years_from_monthly_summaries(spark, sf001, tmp_path):
     fact, path = reports.loaded_fact(spark, sf001), str(tmp_path / "summaries")
     months = sorted(r.FlightMonth for r in fact.select("FlightMonth").distinct().collect())
