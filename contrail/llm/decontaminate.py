@@ -1,7 +1,7 @@
 """Find documents that hold items of a benchmark, also in changed wording.
 
-Passages (overlapping windows of words) are TF-IDF vectors over hashed words.  A randomised SVD,
-computed from sums over all tasks, gives a latent space in which each passage is compared with
+Passages (overlapping windows of words) are TF-IDF vectors over hashed words.  A randomised SVD of
+all of them, computed from sums over all tasks, gives a latent space in which each passage is compared with
 all items by cosine.  Short items weigh little in a passage, so places where rare words of an item
 stand as far apart as in the item are candidates too, whatever their cosine.  Candidates are then
 checked word by word: the longest common subsequence has to cover most of the item, or half of it if
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import words
 from contrail.llm.arrays import slots, small_batches, summed
-from contrail.sources.tables import Scratch, materialize
+from contrail.sources.tables import materialize
 
 #: Words in half a passage; passages overlap by half.
 HALF = 32
@@ -30,8 +30,8 @@ HALF = 32
 #: log2 of the number of hashed words, and dimensions of the latent space.
 TERM_BITS, RANK = 15, 64
 
-#: Passages that the latent space is fitted on: at most so many of each task, and in all.
-FIT_OF_TASK, FIT_PASSAGES = 1_000, 40_000
+#: Words whose vectors are summed at once.
+SUMMED_WORDS = 1 << 15
 
 #: Words in more than this share of passages are stop words.
 COMMON = 0.1
@@ -66,50 +66,74 @@ def _halves(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * HALF, text
 
 
+def _words_of_halves(terms: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different word of each half passage: the half, the word and how often it stands there."""
+    narrow = np.int32 if len(starts) < 1 << (31 - TERM_BITS) else np.int64  # sorts faster
+    half = np.repeat(np.arange(len(starts), dtype=narrow), np.diff(np.append(starts, len(terms))))
+    keys = np.sort(half << TERM_BITS | terms)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first] >> TERM_BITS, keys[first] & ((1 << TERM_BITS) - 1), np.diff(np.append(first, len(keys)))
+
+
 def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many passages each word occurs, and a sample of passages by hash."""
-    counts, sample = np.zeros((1 << TERM_BITS) + 1, dtype=np.int64), {}
+    """In how many half passages each word occurs, and at the end their number."""
+    counts = np.zeros((1 << TERM_BITS) + 1, dtype=np.int64)
     for batch in batches:
         for _, _, data, offsets in words.pieces(batch["text"]):
             hashes, first = words.hashed(data, offsets, words.ALPHANUMERIC)
-            if not len(hashes):
-                continue
-            terms = _terms(hashes)
-            starts, _ = _halves(first)
-            narrow = np.int32 if len(starts) < 1 << (31 - TERM_BITS) else np.int64  # sorts faster
-            part = np.repeat(np.arange(len(starts), dtype=narrow), np.diff(np.append(starts, len(terms))))
-            once = np.sort(part << TERM_BITS | terms)
-            once = once[np.append(True, once[1:] != once[:-1])]
-            counts[:-1] += np.bincount(once & ((1 << TERM_BITS) - 1), minlength=1 << TERM_BITS)
-            counts[-1] += len(starts)
-            rank = words.mixed(np.add.reduceat(hashes, starts))
-            for k in np.argsort(rank)[:FIT_OF_TASK]:
-                sample[int(rank[k])] = terms[starts[k] : (starts[k + 1] if k + 1 < len(starts) else len(terms))].tobytes()
-            if len(sample) > 4 * FIT_OF_TASK:
-                sample = dict(sorted(sample.items())[:FIT_OF_TASK])
+            if len(hashes):
+                starts, _ = _halves(first)
+                counts[:-1] += np.bincount(_words_of_halves(_terms(hashes), starts)[1], minlength=1 << TERM_BITS)
+                counts[-1] += len(starts)
     keys, parts = slots(counts)
-    chosen = [part for _, part in sorted(sample.items())[:FIT_OF_TASK]]
-    yield pa.RecordBatch.from_arrays([pa.array(keys + [None] * len(chosen), pa.int32()), pa.array(parts + chosen, pa.binary())], ["slot", "part"])
-
-
-def _power(idf: np.ndarray):
-    """One step of the randomised SVD: this task's part of A' A R, for a random matrix R."""
+    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(parts, pa.binary())], ["slot", "part"])
+
+
+class Power:
+    """One step of the randomised SVD: A' A R, for a random matrix R and rows of A added in any order."""
+
+    def __init__(self, idf: np.ndarray):
+        self.idf = idf
+        self.start = np.random.default_rng(7).standard_normal((len(idf), RANK)).astype(np.float32)
+        self.total = np.zeros((len(idf), RANK), dtype=np.float32)
+
+    def add(self, terms: np.ndarray, starts: np.ndarray, weight: float = 1.0) -> None:
+        """Add texts that begin at ``starts``, as vectors of length ``weight``."""
+        row, term, counts = _words_of_halves(terms, starts)
+        heavy = self.idf[term] > 0
+        row, term, values = row[heavy], term[heavy], self.idf[term[heavy]] * counts[heavy].astype(np.float32)
+        if not len(row):
+            return
+        heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        lengths = np.diff(np.append(heads, len(row)))
+        values *= np.repeat(np.float32(weight) / np.sqrt(np.add.reduceat(values * values, heads)), lengths)
+        a = 0
+        while a < len(heads):
+            b = max(a + 1, int(np.searchsorted(heads, heads[a] + SUMMED_WORDS)))
+            x, y = heads[a], heads[b] if b < len(heads) else len(row)
+            products = np.add.reduceat(self.start[term[x:y]] * values[x:y, None], heads[a:b] - x, axis=0)
+            order = np.argsort(term[x:y].astype(np.uint16), kind="stable")
+            sorted_terms = term[x:y][order]
+            begins = np.flatnonzero(np.append(True, sorted_terms[1:] != sorted_terms[:-1]))
+            spread = products[np.repeat(np.arange(b - a), lengths[a:b])[order]] * values[x:y][order, None]
+            self.total[sorted_terms[begins]] += np.add.reduceat(spread, begins, axis=0)
+            a = b
+
+
+def power_of_passages(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """The step for every half passage of all texts, summed over the tasks."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = np.random.default_rng(7).standard_normal((len(idf), RANK)).astype(np.float32)
-        total = np.zeros((len(idf), RANK), dtype=np.float32)
+        power = Power(idf)
         for batch in batches:
-            for part, weight in zip(batch["part"], batch["weight"].to_pylist()):
-                terms, counts = np.unique(np.frombuffer(part.as_buffer(), dtype=np.int32), return_counts=True)
-                values = idf[terms] * counts
-                norm = np.linalg.norm(values)
-                if norm:
-                    values = (values / norm * weight)[:, None]
-                    total[terms] += values * (values * start[terms]).sum(axis=0)
-        keys, parts = slots(total)
+            for _, _, data, offsets in words.pieces(batch["text"]):
+                hashes, first = words.hashed(data, offsets, words.ALPHANUMERIC)
+                if len(hashes):
+                    power.add(_terms(hashes), _halves(first)[0])
+        keys, parts = slots(power.total)
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(parts, pa.binary())], ["slot", "part"])
 
-    return run
+    return summed(texts.select("text").mapInArrow(run, "slot int, part binary"), len(idf) * RANK, "float32").reshape(-1, RANK)
 
 
 def common_words_in_order(item: list[int], passage: Iterable[int]) -> int:
@@ -249,17 +273,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     if not items:
         return spark.createDataFrame([], columns).withColumnRenamed("id", id_column)
-    with Scratch(spark) as scratch, small_batches(spark):
-        survey = scratch.keep(texts.select("text").mapInArrow(_survey, "slot int, part binary"), "passage-words")
-        counts = summed(survey.where("slot is not null"), (1 << TERM_BITS) + 1, "int64")
+    with small_batches(spark):
+        counts = summed(texts.select("text").mapInArrow(_survey, "slot int, part binary"), (1 << TERM_BITS) + 1, "int64")
         passages, seen = max(int(counts[-1]), 1), counts[:-1]
         idf = np.where(seen > COMMON * passages, 0, np.log((passages + 1) / (seen + 1)) + 1).astype(np.float32)
-        sample = survey.where("slot is null").select("part").orderBy(F.xxhash64("part")).limit(FIT_PASSAGES)
         # items weigh as much as all passages, so that the space tells them apart
-        weight = float(np.sqrt(FIT_PASSAGES / len(items)))
-        parts = [(bytearray(_terms(np.array(i.tokens, dtype=np.uint64)).tobytes()), weight) for i in items]
-        fit = sample.withColumn("weight", F.lit(1.0)).unionByName(spark.createDataFrame(parts, "part binary, weight double"))
-        grown = summed(fit.repartition(8).mapInArrow(_power(idf), "slot int, part binary"), (1 << TERM_BITS) * RANK, "float32")
-        axes = np.linalg.qr(grown.reshape(-1, RANK))[0].astype(np.float32)
+        power = Power(idf)
+        sizes = [len(item.tokens) for item in items]
+        tokens = np.array([token for item in items for token in item.tokens], dtype=np.uint64)
+        power.add(_terms(tokens), np.cumsum([0, *sizes[:-1]]), math.sqrt(passages / len(items)))
+        axes = np.linalg.qr(power_of_passages(texts, idf) + power.total)[0].astype(np.float32)
         found = texts.mapInArrow(_search(axes * idf[:, None], items, seen), columns)
         return materialize(found.withColumnRenamed("id", id_column), "contamination")

@@ -11,7 +11,7 @@ import pytest
 
 from contrail.llm import ngram_join, toxicity
 from contrail.llm.chat import escape, format_conversations, instruction_template, render_turns, training_digest, unescape
-from contrail.llm.decontaminate import common_words_in_order, find_contamination
+from contrail.llm.decontaminate import RANK, TERM_BITS, common_words_in_order, find_contamination, power_of_passages
 from contrail.llm.licences import NOTICES, PHRASES, TEXTS, LicenceAutomaton, scan_licences
 from contrail.llm.marks import not_listed, perhaps_listed
 from contrail.llm.mixing import mix_sources, route, source_targets
@@ -167,6 +167,24 @@ def test_short_items_of_a_large_benchmark_are_found(spark):
     assert {(k, k) for k in range(3000)} - found == set()
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark):
+    texts = [" ".join(prose(k, 40)) for k in range(1500)]
+    idf = np.random.default_rng(1).uniform(0, 2, 1 << TERM_BITS).astype(np.float32)
+    idf[::5] = 0
+    start = np.random.default_rng(7).standard_normal((len(idf), RANK))
+    expected = np.zeros_like(start)
+    for text in texts:
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        terms = (hashed(data, np.array([0, len(data)]), ALPHANUMERIC)[0] >> np.uint64(64 - TERM_BITS)).astype(int)
+        for half in (terms[:32], terms[32:]):
+            words, counts = np.unique(half, return_counts=True)
+            row = idf[words].astype(float) * counts
+            row /= np.linalg.norm(row)
+            expected[words] += row[:, None] * (row @ start[words])
+    rows = spark.createDataFrame([(t,) for t in [None, "", *texts]], "text string").coalesce(1)
+    np.testing.assert_allclose(power_of_passages(rows, idf), expected, atol=1e-3)
+
+
 def test_paraphrases_need_the_answer(spark, rows):
     item = prose(700, 40)
     changed = [w if k % 3 else f"other{k}" for k, w in enumerate(item)]
