@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+from contrail.operators.fact import fact_flight_build
 from contrail.operators.quality import check_file_shape
 from contrail.sources.archives import read_zipped_lines
 from contrail.sources.landing import read_lines, stage_lines
@@ -94,3 +95,10 @@ def test_zipped_csv_stages_rows(spark):
     assert sorted(r["line_no"] for r in rows) == [2, 4, 5]
     assert {r["SourceFile"] for r in rows} == {name}
     assert all(r["OriginCityName"] == "New York, NY" for r in rows if r["line_no"] != 5)
+
+
+def test_lines_are_parsed_once_whatever_is_asked_of_their_columns(spark):
+    lines = spark.createDataFrame([("f", "2003,1,1,1,3,2003-01-01"), ("f", "Year,Quarter"), ("f", "")], "file_name string, line string")
+    rows = fact_flight_build(stage_lines(lines)).where("FlightMonth = 200301 and Cancelled is null")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    assert [r.FlightMonth for r in rows.collect()] == [200301]
