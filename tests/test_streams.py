@@ -73,3 +73,17 @@ def test_revisions_are_read_from_a_table_of_one_file_and_from_a_folder_of_files(
     read_table(spark, sf0001, "ontime_revisions").repartition(3).write.parquet(str(tmp_path / "ontime_revisions.parquet"))
     folder, file = (revisions_stream_latest_report(spark, root).collect() for root in (str(tmp_path), sf0001))
     assert sorted(folder, key=str) == sorted(file, key=str) != []
+
+
+def test_daily_counts_keep_their_small_state_in_few_parts(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "otp_2007_01.csv").write_text("2007,1,1,1,1,2007-01-05,JR,20186")
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20")
+    try:
+        found = run_daily_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        assert [r.Flights for r in found.collect()] == [1] and spark.conf.get(name) == "20"
+    finally:
+        spark.conf.set(name, before)
+    assert len([p for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]) == 8
