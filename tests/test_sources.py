@@ -6,10 +6,13 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import DataFrameWriter
+
 from contrail.operators.fact import fact_flight_build
 from contrail.operators.quality import check_file_shape
 from contrail.sources.archives import read_zipped_lines
 from contrail.sources.landing import read_lines, stage_lines
+from contrail.sources.tables import materialize
 
 HEADER = ",".join(f'"{c}"' for c in ["Year", "Quarter", "Month"]) + ","
 
@@ -102,3 +105,11 @@ def test_lines_are_parsed_once_whatever_is_asked_of_their_columns(spark):
     rows = fact_flight_build(stage_lines(lines)).where("FlightMonth = 200301 and Cancelled is null")
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
     assert [r.FlightMonth for r in rows.collect()] == [200301]
+
+
+def test_stored_rows_are_typed_by_compiled_code(spark, monkeypatch):
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, write=DataFrameWriter.parquet: (seen.append(spark.conf.get(name)), write(self, path)))
+    before = spark.conf.get(name)
+    assert materialize(spark.range(3)).count() == 3
+    assert seen == ["8000"] and spark.conf.get(name) == before != "8000"
