@@ -12,7 +12,7 @@ from contrail.operators.fact import fact_flight_build
 from contrail.operators.quality import check_file_shape
 from contrail.sources.archives import read_zipped_lines
 from contrail.sources.landing import read_lines, stage_lines
-from contrail.sources.tables import materialize, replace_table
+from contrail.sources.tables import materialize, replace_partitions, replace_table
 
 HEADER = ",".join(f'"{c}"' for c in ["Year", "Quarter", "Month"]) + ","
 
@@ -104,6 +104,7 @@ def test_a_table_is_written_with_few_files_in_each_partition(spark, tmp_path):
     """Tasks that hold rows of all months would sort them all and leave a file each in every month."""
     rows = spark.range(0, 4000, 1, 8).selectExpr("id", "int(id % 5) month")
     replace_table(rows, str(tmp_path / "t"), ["month"])
+    replace_partitions(rows.where("month > 2"), str(tmp_path / "t"), "month")
     assert [len(list((tmp_path / "t" / f"month={m}").glob("*.parquet"))) for m in range(5)] == [1] * 5
     assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
 
