@@ -211,6 +211,15 @@ def test_severity_of_held_out_texts(spark):
     assert not graded[9998].toxic and not graded[9999].toxic and len(graded) == 602
 
 
+def test_severity_is_fitted_on_every_labelled_text(spark):
+    """The thresholds bear no penalty, so the expected grades of all labelled texts add up to the given ones."""
+    text = "concat_ws(' ', 'w' || id % 97, 'v' || id % 89, if(id % 7 = 0, 'vile', 'mild'), if(id % 11 = 0, 'cruel', 'kind'))"
+    docs = spark.range(30_000).selectExpr("id doc_id", f"{text} text", "if(id % 7 = 0, 1, 0) + if(id % 11 = 0 or id % 101 = 0, 1, 0) grade")
+    graded = toxicity.grade_toxicity(docs, toxicity.train(docs, docs.select("doc_id", "grade")))
+    given = docs.selectExpr("sum(grade)").first()[0]
+    assert graded.selectExpr("sum(severity)").first()[0] == pytest.approx(given, abs=0.01)
+
+
 def test_one_grade_calls_nothing_toxic(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     model = toxicity.train(docs, docs.selectExpr("doc_id", "0 grade"))
