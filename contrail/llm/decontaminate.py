@@ -30,8 +30,11 @@ HALF = 32
 #: log2 of the number of hashed words, and dimensions of the latent space.
 TERM_BITS, RANK = 15, 64
 
-#: Words whose vectors are summed at once.
-SUMMED_WORDS = 1 << 15
+#: Words whose vectors are looked up at once, and words of passages that are kept to be summed word by word.
+LOOKED_UP, SUMMED_WORDS = 1 << 12, 1 << 21
+
+#: Words of candidates that are compared at once, and marks for the words of one candidate's surroundings.
+COMPARED, MARKS = 1 << 18, 1 << 12
 
 #: Words in more than this share of passages are stop words.
 COMMON = 0.1
@@ -54,6 +57,10 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int32)
 
 
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(MARKS)).astype(np.int32)
+
+
 def _tokens(text: str | None) -> np.ndarray:
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
     return words.hashed(data, np.array([0, len(data)]), words.ALPHANUMERIC)[0]
@@ -96,6 +103,8 @@ class Power:
         self.idf = idf
         self.start = np.random.default_rng(7).standard_normal((len(idf), RANK)).astype(np.float32)
         self.total = np.zeros((len(idf), RANK), dtype=np.float32)
+        self.kept: list[tuple[np.ndarray, ...]] = []
+        self.words = 0
 
     def add(self, terms: np.ndarray, starts: np.ndarray, weight: float = 1.0) -> None:
         """Add texts that begin at ``starts``, as vectors of length ``weight``."""
@@ -107,17 +116,34 @@ class Power:
         heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         lengths = np.diff(np.append(heads, len(row)))
         values *= np.repeat(np.float32(weight) / np.sqrt(np.add.reduceat(values * values, heads)), lengths)
-        a = 0
-        while a < len(heads):
-            b = max(a + 1, int(np.searchsorted(heads, heads[a] + SUMMED_WORDS)))
-            x, y = heads[a], heads[b] if b < len(heads) else len(row)
-            products = np.add.reduceat(self.start[term[x:y]] * values[x:y, None], heads[a:b] - x, axis=0)
-            order = np.argsort(term[x:y].astype(np.uint16), kind="stable")
-            sorted_terms = term[x:y][order]
-            begins = np.flatnonzero(np.append(True, sorted_terms[1:] != sorted_terms[:-1]))
-            spread = products[np.repeat(np.arange(b - a), lengths[a:b])[order]] * values[x:y][order, None]
-            self.total[sorted_terms[begins]] += np.add.reduceat(spread, begins, axis=0)
-            a = b
+        products = np.empty((len(heads), 1, RANK), dtype=np.float32)
+        place = np.arange(lengths.max())
+        step = max(1, LOOKED_UP // len(place))
+        for k in range(0, len(heads), step):
+            # texts as rows of equal length, filled up with words that have no weight
+            at = np.minimum(heads[k : k + step, None] + place, len(row) - 1)
+            weights = values[at] * (place < lengths[k : k + step, None])
+            np.matmul(weights[:, None], self.start.take(term[at], axis=0), out=products[k : k + step])
+        self.kept.append((np.repeat(np.arange(len(heads)), lengths), term.astype(np.uint16), values, products[:, 0]))
+        self.words += len(row)
+        if self.words >= SUMMED_WORDS:
+            self.sum()
+
+    def sum(self) -> np.ndarray:
+        """The step for all texts added so far."""
+        if self.kept:
+            rows, terms, values, products = zip(*self.kept)
+            self.kept, self.words = [], 0
+            before = np.cumsum([0, *map(len, products[:-1])])
+            term = np.concatenate(terms)
+            order = np.argsort(term, kind="stable")
+            row, value = np.concatenate([r + b for r, b in zip(rows, before)])[order], np.concatenate(values)[order]
+            product = np.concatenate(products)
+            ends = np.cumsum(np.bincount(term, minlength=len(self.total))).tolist()
+            for word, (a, b) in enumerate(zip([0, *ends], ends)):
+                if a < b:
+                    self.total[word] += value[a:b] @ product.take(row[a:b], axis=0)
+        return self.total
 
 
 def power_of_passages(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
@@ -130,7 +156,7 @@ def power_of_passages(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
                 hashes, first = words.hashed(data, offsets, words.ALPHANUMERIC)
                 if len(hashes):
                     power.add(_terms(hashes), _halves(first)[0])
-        keys, parts = slots(power.total)
+        keys, parts = slots(power.sum())
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(parts, pa.binary())], ["slot", "part"])
 
     return summed(texts.select("text").mapInArrow(run, "slot int, part binary"), len(idf) * RANK, "float32").reshape(-1, RANK)
@@ -153,6 +179,36 @@ def most_in_common(counts: dict[int, int], passage: Iterable[int]) -> int:
     return sum(map(counts.__getitem__, counts.keys() & passage))
 
 
+def _ranges(begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of several ranges one after another, and the range of each."""
+    owner = np.repeat(np.arange(len(begins)), lengths)
+    return np.arange(len(owner)) + (begins - np.cumsum(lengths) + lengths)[owner], owner
+
+
+class Bags:
+    """Words of all items, to tell for many places at once which have too few words of an item in any order."""
+
+    def __init__(self, items: list[Item]):
+        self.sizes = np.array([len(item.tokens) for item in items])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.marks = _marks(np.array([token for item in items for token in item.tokens], dtype=np.uint64))
+        self.least = np.array([FOUND_WITH_ANSWER if item.answer else FOUND for item in items]) * self.sizes
+
+    def perhaps_held(self, marks: np.ndarray, begins: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Which items may stand between ``begins`` and ``ends`` of a text with these ``marks``; none that does is left out."""
+        out = np.empty(len(items), dtype=bool)
+        lengths = ends - begins
+        step = max(1, COMPARED // int((lengths + self.sizes[items]).max(initial=1)))
+        for k in range(0, len(items), step):
+            some = items[k : k + step]
+            seen = np.zeros((len(some), MARKS), dtype=bool)
+            at, owner = _ranges(begins[k : k + step], lengths[k : k + step])
+            seen[owner, marks[at]] = True
+            at, owner = _ranges(self.begins[some], self.sizes[some])
+            out[k : k + step] = np.bincount(owner[seen[owner, self.marks[at]]], minlength=len(some)) >= self.least[some]
+        return out
+
+
 def _holds(passage: list[int], answer: list[int]) -> bool:
     return any(passage[k : k + len(answer)] == answer for k in range(len(passage) - len(answer) + 1))
 
@@ -202,7 +258,7 @@ def _search(space: np.ndarray, items: list[Item], seen: np.ndarray):
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     padded = np.append(space, np.zeros((1, space.shape[1]), dtype=space.dtype), axis=0)
     bags = [Counter(item.tokens) for item in items]
-    anchors = Anchors(items, seen)
+    anchors, all_bags = Anchors(items, seen), Bags(items)
 
     def held(i: int, around: list[int], beside: list[int]) -> float:
         """The share of an item's words found in order, 0 if that isn't enough; its answer may stand beside them."""
@@ -231,13 +287,16 @@ def _search(space: np.ndarray, items: list[Item], seen: np.ndarray):
                 joined = np.append(text[1:] == text[:-1], False)
                 passages = sums[:-1] + sums[1:] * joined[:, None]
                 passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                tokens = hashes.tolist()
+                tokens, marks = hashes.tolist(), _marks(hashes)
                 step = max(1, (1 << 22) // len(items))  # passages compared at once, so that many items need no more memory
                 for base in range(0, len(passages), step):
                     cosines = passages[base : base + step] @ latent.T
-                    for k, i in zip(*(c.tolist() for c in np.nonzero(cosines >= COSINE))):
-                        doc, size, start = int(text[base + k]), len(items[i].tokens), starts[base + k]
-                        around = tokens[max(first[doc], start - size) : min(first[doc + 1], start + 2 * HALF + size)]
+                    near, item = np.nonzero(cosines >= COSINE)
+                    docs, start, size = text[base + near], starts[base + near], all_bags.sizes[item]
+                    begin, end = np.maximum(first[docs], start - size), np.minimum(first[docs + 1], start + 2 * HALF + size)
+                    keep = all_bags.perhaps_held(marks, begin, end, item)
+                    for k, i, doc, a, b in zip(*(c[keep].tolist() for c in (near, item, docs, begin, end))):
+                        around = tokens[a:b]
                         if share := held(i, around, around):
                             found[doc, i] = max(found.get((doc, i), (0.0, -1.0)), (share, float(cosines[k, i])))
                 for doc, i, begin, word in anchors.candidates(hashes, terms, first):
@@ -282,6 +341,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         sizes = [len(item.tokens) for item in items]
         tokens = np.array([token for item in items for token in item.tokens], dtype=np.uint64)
         power.add(_terms(tokens), np.cumsum([0, *sizes[:-1]]), math.sqrt(passages / len(items)))
-        axes = np.linalg.qr(power_of_passages(texts, idf) + power.total)[0].astype(np.float32)
+        axes = np.linalg.qr(power_of_passages(texts, idf) + power.sum())[0].astype(np.float32)
         found = texts.mapInArrow(_search(axes * idf[:, None], items, seen), columns)
         return materialize(found.withColumnRenamed("id", id_column), "contamination")

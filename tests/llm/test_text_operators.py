@@ -9,9 +9,9 @@ import zlib
 import numpy as np
 import pytest
 
-from contrail.llm import ngram_join, toxicity
+from contrail.llm import decontaminate, ngram_join, toxicity
 from contrail.llm.chat import escape, format_conversations, instruction_template, render_turns, training_digest, unescape
-from contrail.llm.decontaminate import RANK, TERM_BITS, common_words_in_order, find_contamination, power_of_passages
+from contrail.llm.decontaminate import RANK, TERM_BITS, Bags, Item, Power, common_words_in_order, find_contamination, most_in_common, power_of_passages
 from contrail.llm.licences import NOTICES, PHRASES, TEXTS, LicenceAutomaton, scan_licences
 from contrail.llm.marks import not_listed, perhaps_listed
 from contrail.llm.mixing import mix_sources, route, source_targets
@@ -185,6 +185,36 @@ def test_the_latent_space_is_fitted_on_every_passage(spark):
     np.testing.assert_allclose(power_of_passages(rows, idf), expected, atol=1e-3)
 
 
+def test_texts_of_any_length_are_summed_in_parts(monkeypatch):
+    rng = np.random.default_rng(5)
+    idf = rng.uniform(0.5, 2, 1 << TERM_BITS).astype(np.float32)
+    texts = [rng.integers(0, 300, size).astype(np.int32) for size in (1, 40, 6000, 3, 32)]
+    monkeypatch.setattr(decontaminate, "SUMMED_WORDS", 50)
+    power = Power(idf)
+    expected = np.zeros((len(idf), RANK))
+    for some, weight in ((texts[:2], 1.0), (texts[2:], 3.0), (texts[:1], 1.0)):
+        power.add(np.concatenate(some), np.cumsum([0, *map(len, some[:-1])]), weight)
+        assert power.words < 50
+        for text in some:
+            row = np.bincount(text, minlength=len(idf)) * idf.astype(float)
+            row *= weight / np.linalg.norm(row)
+            expected += np.outer(row, row @ power.start)
+    np.testing.assert_allclose(power.sum(), expected, atol=1e-3)
+
+
+def test_only_places_with_too_few_words_of_an_item_are_passed_over():
+    rng = np.random.default_rng(6)
+    text = rng.choice(rng.permutation(decontaminate.MARKS)[:60], 5000).astype(np.uint64)  # no two words share a mark
+    items = [Item(k, rng.choice(text, size).tolist(), [1] * (k % 2)) for k, size in enumerate(rng.integers(1, 40, 50))]
+    begins, item = rng.integers(0, 4900, 3000), rng.integers(0, 50, 3000)
+    ends = begins + rng.integers(1, 100, 3000)
+    kept = Bags(items).perhaps_held(decontaminate._marks(text), begins, ends, item)
+    bags = [{t: i.tokens.count(t) for t in i.tokens} for i in items]
+    least = [(0.5 if i.answer else 0.75) * len(i.tokens) for i in items]
+    assert kept.tolist() == [most_in_common(bags[i], text[a:b].tolist()) >= least[i] for i, a, b in zip(item, begins, ends)]
+    assert 0 < kept.sum() < len(kept)
+
+
 def test_paraphrases_need_the_answer(spark, rows):
     item = prose(700, 40)
     changed = [w if k % 3 else f"other{k}" for k, w in enumerate(item)]
